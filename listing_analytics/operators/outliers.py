@@ -2,7 +2,9 @@
 
 The limits always come from the whole ``flats`` table, before any other
 filter.  They form a one-row DataFrame, which is broadcast to the flats (its
-size is fixed at one row whatever the table size).
+size is fixed at one row whatever the table size).  Computing them runs the
+percentile jobs once; the returned limits read only a tiny table of picked
+ranks, so every later use is cheap.
 
 Rules, all strict: ``total_area`` below its p99 (NULL area fails, zero
 passes); ``rooms`` and ``balcony`` below their p99 or NULL; ``ceiling_height``
@@ -33,9 +35,8 @@ def outlier_limits(flats: DataFrame) -> DataFrame:
     """One row with the five limits; NULL where a column has no value."""
     limits = exact_percentiles(flats, LIMITS)
     one_row = flats.sparkSession.range(1).select(F.lit(1).alias("__one"))
-    return (
-        one_row.join(limits, F.lit(True), "left")
-        .select(*[F.col(name).cast("double").alias(name) for name in LIMITS])
+    return one_row.join(limits, F.lit(True), "left").select(
+        *[F.col(name).cast("double").alias(name) for name in LIMITS]
     )
 
 

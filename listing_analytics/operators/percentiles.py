@@ -27,6 +27,14 @@ Definitions (matching SQL's ``percentile_disc`` / ``percentile_cont``):
 * continuous ``p``: linear interpolation at zero-based position ``p*(n-1)``.
 
 Ranks are computed with decimal arithmetic, so ``ceil(0.99*100)`` is 99.
+
+Execution: the narrow (group, column, value) rows are cached for the length
+of the call, so the input's upstream plan runs once for both passes; the
+picked ranks (a few rows per group) are written to the checkpoint folder
+(``operators.checkpoints``) and the cache is released before returning.  The
+call therefore runs Spark jobs, and the DataFrame it returns reads only the
+small rank table.  The fallback pass runs only when a window missed, which a
+count over the rank table reveals.
 """
 
 from __future__ import annotations
@@ -34,9 +42,12 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from listing_analytics.operators.checkpoints import materialize
+
 _C = "__pct_column"
 _V = "__pct_value"
 _S = "__pct_name"
@@ -137,7 +148,14 @@ def exact_percentiles(
     else:
         pairs = [F.struct(F.lit(c).alias(_C), F.col(c).cast("double").alias(_V)) for c in columns]
         long = df.select(*by, F.inline(F.array(*pairs)))
-    long = long.where(F.col(_V).isNotNull())
+    long = long.where(F.col(_V).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _exact_from_values(long, specs, by, accuracy)
+    finally:
+        long.unpersist()
+
+
+def _exact_from_values(long: DataFrame, specs: dict[str, Percentile], by: list[str], accuracy: int) -> DataFrame:
 
     delta = 3.0 / accuracy
     probabilities = sorted(
@@ -193,7 +211,7 @@ def exact_percentiles(
         .groupBy(*group, _R1, _R2, _FR, _CONT, _KEY)
         .agg(F.count(F.lit(1)).alias(_K))
     )
-    picked = _ranked_values(candidates, group)
+    picked = materialize(_ranked_values(candidates, group), "percentile-ranks")
     valid = (
         F.col(_X1).isNotNull()
         & F.col(_X2).isNotNull()
@@ -201,16 +219,17 @@ def exact_percentiles(
     )
     exact = picked.where(valid).select(*group, _interpolated().alias(_OUT))
 
+    values = exact
     missed = picked.where(~valid).select(*group, _R1, _R2, _FR, _CONT)
-    full = (
-        join_on_keys(long, missed, [*by, _C])
-        .withColumn(_KEY, F.col(_V))
-        .groupBy(*group, _R1, _R2, _FR, _CONT, _KEY)
-        .agg(F.count(F.lit(1)).alias(_K))
-    )
-    rescued = _ranked_values(full, group).select(*group, _interpolated().alias(_OUT))
-
-    values = exact.unionByName(rescued)
+    if missed.limit(1).count() > 0:
+        full = (
+            join_on_keys(long, missed, [*by, _C])
+            .withColumn(_KEY, F.col(_V))
+            .groupBy(*group, _R1, _R2, _FR, _CONT, _KEY)
+            .agg(F.count(F.lit(1)).alias(_K))
+        )
+        rescued = _ranked_values(full, group).select(*group, _interpolated().alias(_OUT))
+        values = exact.unionByName(materialize(rescued, "percentile-rescued"))
     return values.groupBy(*by).agg(
         *[F.max(F.when(F.col(_S) == name, F.col(_OUT))).alias(name) for name in specs]
     )

@@ -46,14 +46,27 @@ def spark(scratch):
     yield session
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duckdb_over(folder: str):
+    """An in-process DuckDB connection with one view per table of ``folder``."""
     import duckdb
 
     con = duckdb.connect()
     for name in TABLES:
-        path = os.path.join(location("sf0.01"), f"{name}.parquet")
+        path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck():
+    con = duckdb_over(location("sf0.01"))
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def duck_odd():
+    con = duckdb_over(location("odd"))
     yield con
     con.close()
 

@@ -2,9 +2,9 @@
 
 The limits always come from the whole ``flats`` table, before any other
 filter.  They form a one-row DataFrame, which is broadcast to the flats (its
-size is fixed at one row whatever the table size).  Computing them runs the
-percentile jobs once; the returned limits read only a tiny table of picked
-ranks, so every later use is cheap.
+size is fixed at one row whatever the table size).  They are computed once
+and written as a one-row table to the checkpoint folder, so every later use
+(each clean-listing report reads them) is a scan of one tiny file.
 
 Rules, all strict: ``total_area`` below its p99 (NULL area fails, zero
 passes); ``rooms`` and ``balcony`` below their p99 or NULL; ``ceiling_height``
@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from listing_analytics.operators.checkpoints import materialize
 from listing_analytics.operators.percentiles import Percentile, exact_percentiles
 
 # Output names of the five limits and the percentile that defines each.
@@ -35,9 +36,10 @@ def outlier_limits(flats: DataFrame) -> DataFrame:
     """One row with the five limits; NULL where a column has no value."""
     limits = exact_percentiles(flats, LIMITS)
     one_row = flats.sparkSession.range(1).select(F.lit(1).alias("__one"))
-    return one_row.join(limits, F.lit(True), "left").select(
+    row = one_row.join(limits, F.lit(True), "left").select(
         *[F.col(name).cast("double").alias(name) for name in LIMITS]
     )
+    return materialize(row, "outlier-limits")
 
 
 def _passes(condition: Column) -> Column:

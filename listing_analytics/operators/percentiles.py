@@ -28,7 +28,14 @@ Definitions (matching SQL's ``percentile_disc`` / ``percentile_cont``):
 
 Ranks are computed with decimal arithmetic, so ``ceil(0.99*100)`` is 99.
 
-Execution: the narrow (group, column, value) rows are cached for the length
+Small groups: when every group's estimated number of distinct values
+(HyperLogLog, 2% relative error) is below half of ``small_group_distinct``,
+the answer comes from Spark's built-in exact aggregates in one lazy pass.
+Their buffer holds one entry per distinct value, which that check bounds, and
+a hot value is a single entry however many rows carry it.  Measurements such
+as rooms, balconies, ceilings or durations usually take this path.
+
+Execution of the distributed path: the narrow (group, column, value) rows are cached for the length
 of the call, so the input's upstream plan runs once for both passes; the
 picked ranks (a few rows per group) are written to the checkpoint folder
 (``operators.checkpoints``) and the cache is released before returning.  The
@@ -67,6 +74,10 @@ _OUT = "__pct_out"
 
 _NEG_INF = float("-inf")
 
+# Groups whose estimated number of distinct values stays below half of this use
+# Spark's built-in exact aggregates, whose buffer holds one entry per distinct value.
+SMALL_GROUP_DISTINCT = 100_000
+
 
 @dataclass(frozen=True)
 class Percentile:
@@ -125,11 +136,26 @@ def _interpolated() -> Column:
     return F.when(F.col(_CONT), cont).otherwise(x1)
 
 
+def _builtin_percentiles(df: DataFrame, specs: dict[str, Percentile], by: list[str], columns: list[str]) -> DataFrame:
+    """Spark's exact aggregates; used only for groups with few distinct values."""
+    aggs = []
+    for name, s in specs.items():
+        value = F.col(s.column).cast("double")
+        if s.kind == "cont":
+            aggs.append(F.percentile(value, F.lit(s.p)).alias(name))
+        else:
+            aggs.append(F.expr(f"percentile_disc({s.p!r}) WITHIN GROUP (ORDER BY CAST(`{s.column}` AS DOUBLE))").alias(name))
+    present = df.where(F.coalesce(*[F.col(c) for c in columns]).isNotNull())
+    result = present.groupBy(*by).agg(F.count(F.lit(1)).alias(_N), *aggs)
+    return result.where(F.col(_N) > 0).drop(_N)
+
+
 def exact_percentiles(
     df: DataFrame,
     specs: dict[str, Percentile],
     by=(),
     accuracy: int = 10000,
+    small_group_distinct: int = SMALL_GROUP_DISTINCT,
 ) -> DataFrame:
     """Exact percentiles of one or more columns per group.
 
@@ -148,7 +174,11 @@ def exact_percentiles(
     else:
         pairs = [F.struct(F.lit(c).alias(_C), F.col(c).cast("double").alias(_V)) for c in columns]
         long = df.select(*by, F.inline(F.array(*pairs)))
-    long = long.where(F.col(_V).isNotNull()).persist(StorageLevel.MEMORY_AND_DISK)
+    long = long.where(F.col(_V).isNotNull())
+    distinct = long.groupBy(*by, _C).agg(F.approx_count_distinct(_V, 0.02).alias("__pct_distinct"))
+    if distinct.where(F.col("__pct_distinct") > small_group_distinct // 2).limit(1).count() == 0:
+        return _builtin_percentiles(df, specs, by, columns)
+    long = long.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return _exact_from_values(long, specs, by, accuracy)
     finally:

@@ -31,8 +31,13 @@ def builtin(df, by):
     return df.groupBy(*by).agg(*aggs)
 
 
-def compare(df, by, accuracy=10000):
-    got = {tuple(r[k] for k in by): r for r in exact_percentiles(df, SPECS, by=by, accuracy=accuracy).collect()}
+# Forcing the distributed path: no group counts as small.
+DISTRIBUTED = 0
+
+
+def compare(df, by, accuracy=10000, small_group_distinct=DISTRIBUTED):
+    result = exact_percentiles(df, SPECS, by=by, accuracy=accuracy, small_group_distinct=small_group_distinct)
+    got = {tuple(r[k] for k in by): r for r in result.collect()}
     expected = {tuple(r[k] for k in by): r for r in builtin(df, by).collect()}
     for key, row in expected.items():
         if all(row[name] is None for name in SPECS):
@@ -45,15 +50,17 @@ def compare(df, by, accuracy=10000):
                 assert a == pytest.approx(b, rel=1e-12, abs=1e-12), (key, name, a, b)
 
 
-def test_percentile_kinds_on_small_input(spark):
+@pytest.mark.parametrize("small", [DISTRIBUTED, 100_000])
+def test_percentile_kinds_on_small_input(spark, small):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "v double")
-    row = exact_percentiles(df, SPECS).collect()[0]
+    row = exact_percentiles(df, SPECS, small_group_distinct=small).collect()[0]
     assert row.median == 2.5
     assert row.p99 == pytest.approx(3.97)
     assert (row.d01, row.d99) == (1.0, 4.0)
 
 
-def test_grouped_with_ties_nulls_and_null_keys(spark):
+@pytest.mark.parametrize("small", [DISTRIBUTED, 100_000])
+def test_grouped_with_ties_nulls_and_null_keys(spark, small):
     rng = random.Random(7)
     rows = []
     for _ in range(30000):
@@ -61,7 +68,13 @@ def test_grouped_with_ties_nulls_and_null_keys(spark):
         v = rng.choice([None, 7.0, 7.0, float(rng.randint(0, 5)), rng.random() * 1000])
         rows.append((g, v))
     rows += [("solo", 3.0), ("pair", 1.0), ("pair", 2.0), ("empty", None)]
-    compare(spark.createDataFrame(rows, "g string, v double"), ["g"])
+    compare(spark.createDataFrame(rows, "g string, v double"), ["g"], small_group_distinct=small)
+
+
+def test_global_empty_input_has_no_row(spark):
+    df = spark.createDataFrame([(None,)], "v double")
+    for small in (DISTRIBUTED, 100_000):
+        assert exact_percentiles(df, SPECS, small_group_distinct=small).count() == 0
 
 
 def test_fallback_when_windows_miss(spark):
@@ -88,6 +101,6 @@ def test_matches_builtin_on_generated_rows(spark, rows):
 def test_result_does_not_depend_on_partitioning(spark):
     rng = random.Random(11)
     df = spark.createDataFrame([(rng.choice("pq"), rng.random()) for _ in range(3000)], "g string, v double")
-    one = sorted(exact_percentiles(df.coalesce(1), SPECS, by=["g"]).collect())
-    many = sorted(exact_percentiles(df.repartition(13), SPECS, by=["g"]).collect())
+    one = sorted(exact_percentiles(df.coalesce(1), SPECS, by=["g"], small_group_distinct=DISTRIBUTED).collect())
+    many = sorted(exact_percentiles(df.repartition(13), SPECS, by=["g"], small_group_distinct=DISTRIBUTED).collect())
     assert one == many

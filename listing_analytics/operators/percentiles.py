@@ -136,18 +136,41 @@ def _interpolated() -> Column:
     return F.when(F.col(_CONT), cont).otherwise(x1)
 
 
-def _builtin_percentiles(df: DataFrame, specs: dict[str, Percentile], by: list[str], columns: list[str]) -> DataFrame:
+def _builtin_aggregates(specs: dict[str, Percentile]) -> list[Column]:
     """Spark's exact aggregates; used only for groups with few distinct values."""
     aggs = []
     for name, s in specs.items():
-        value = F.col(s.column).cast("double")
         if s.kind == "cont":
-            aggs.append(F.percentile(value, F.lit(s.p)).alias(name))
+            aggs.append(F.percentile(F.col(s.column).cast("double"), F.lit(s.p)).alias(name))
         else:
-            aggs.append(F.expr(f"percentile_disc({s.p!r}) WITHIN GROUP (ORDER BY CAST(`{s.column}` AS DOUBLE))").alias(name))
-    present = df.where(F.coalesce(*[F.col(c) for c in columns]).isNotNull())
-    result = present.groupBy(*by).agg(F.count(F.lit(1)).alias(_N), *aggs)
-    return result.where(F.col(_N) > 0).drop(_N)
+            order = f"CAST(`{s.column}` AS DOUBLE)"
+            aggs.append(F.expr(f"percentile_disc({s.p!r}) WITHIN GROUP (ORDER BY {order})").alias(name))
+    return aggs
+
+
+def _long_values(df: DataFrame, specs: dict[str, Percentile], by: list[str]) -> DataFrame:
+    """One row per group, requested column and non-NULL value."""
+    columns = sorted({s.column for s in specs.values()})
+    if len(columns) == 1:
+        long = df.select(*by, F.lit(columns[0]).alias(_C), F.col(columns[0]).cast("double").alias(_V))
+    else:
+        pairs = [F.struct(F.lit(c).alias(_C), F.col(c).cast("double").alias(_V)) for c in columns]
+        long = df.select(*by, F.inline(F.array(*pairs)))
+    return long.where(F.col(_V).isNotNull())
+
+
+def _all_groups_small(long: DataFrame, by: list[str], small_group_distinct: int) -> bool:
+    """Whether every group's estimated count of distinct values is below half the bound."""
+    distinct = long.groupBy(*by, _C).agg(F.approx_count_distinct(_V, 0.02).alias("__pct_distinct"))
+    return distinct.where(F.col("__pct_distinct") > small_group_distinct // 2).limit(1).count() == 0
+
+
+def _distributed(long: DataFrame, specs: dict[str, Percentile], by: list[str], accuracy: int) -> DataFrame:
+    long = long.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return _exact_from_values(long, specs, by, accuracy)
+    finally:
+        long.unpersist()
 
 
 def exact_percentiles(
@@ -168,25 +191,39 @@ def exact_percentiles(
     if not specs:
         raise ValueError("no percentile requested")
     by = list(by)
-    columns = sorted({s.column for s in specs.values()})
-    if len(columns) == 1:
-        long = df.select(*by, F.lit(columns[0]).alias(_C), F.col(columns[0]).cast("double").alias(_V))
-    else:
-        pairs = [F.struct(F.lit(c).alias(_C), F.col(c).cast("double").alias(_V)) for c in columns]
-        long = df.select(*by, F.inline(F.array(*pairs)))
-    long = long.where(F.col(_V).isNotNull())
-    distinct = long.groupBy(*by, _C).agg(F.approx_count_distinct(_V, 0.02).alias("__pct_distinct"))
-    if distinct.where(F.col("__pct_distinct") > small_group_distinct // 2).limit(1).count() == 0:
-        return _builtin_percentiles(df, specs, by, columns)
-    long = long.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _exact_from_values(long, specs, by, accuracy)
-    finally:
-        long.unpersist()
+    long = _long_values(df, specs, by)
+    if _all_groups_small(long, by, small_group_distinct):
+        columns = sorted({s.column for s in specs.values()})
+        present = df.where(F.coalesce(*[F.col(c) for c in columns]).isNotNull())
+        result = present.groupBy(*by).agg(F.count(F.lit(1)).alias(_N), *_builtin_aggregates(specs))
+        return result.where(F.col(_N) > 0).drop(_N)
+    return _distributed(long, specs, by, accuracy)
 
 
-def _exact_from_values(long: DataFrame, specs: dict[str, Percentile], by: list[str], accuracy: int) -> DataFrame:
+def aggregate_with_percentiles(
+    df: DataFrame,
+    by,
+    aggregates: list[Column],
+    specs: dict[str, Percentile],
+    accuracy: int = 10000,
+    small_group_distinct: int = SMALL_GROUP_DISTINCT,
+) -> DataFrame:
+    """``df.groupBy(*by).agg(*aggregates)`` plus one exact percentile column per spec.
 
+    When every group is small the percentiles join the other aggregates in a
+    single pass; otherwise the distributed operator computes them and they are
+    joined to the aggregates by group (NULL keys included).  With no ``by`` the
+    result is one row, as for any global aggregate.
+    """
+    by = list(by)
+    if _all_groups_small(_long_values(df, specs, by), by, small_group_distinct):
+        return df.groupBy(*by).agg(*aggregates, *_builtin_aggregates(specs))
+    sums = df.groupBy(*by).agg(*aggregates)
+    values = _distributed(_long_values(df, specs, by), specs, by, accuracy)
+    return join_on_keys(sums, values, by, "left")
+
+
+def _exact_from_values(long: DataFrame, specs: dict[str, Percentile], by: list[str], accuracy: int) -> DataFrame:
     delta = 3.0 / accuracy
     probabilities = sorted(
         {max(0.0, s.p - delta) for s in specs.values()} | {min(1.0, s.p + delta) for s in specs.values()}

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from listing_analytics.functions import expressions as E
 from listing_analytics.operators.listings import DEFAULT_PERIOD, clean_listing_rows
 from listing_analytics.operators.outliers import outlier_flags
-from listing_analytics.operators.percentiles import exact_percentiles, join_on_keys, median
+from listing_analytics.operators.percentiles import aggregate_with_percentiles, median
 from listing_analytics.sources.tables import ListingTables
 
 SEGMENT_COLUMNS = [
@@ -86,19 +86,20 @@ def prepared_listings(tables: ListingTables) -> DataFrame:
 
 def segment_measures(rows: DataFrame, keys: list[str], share_keys: list[str]) -> DataFrame:
     """The ten activity measures per group of ``keys``; shares within ``share_keys``."""
-    sums = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("listing_count"),
-        E.exact_mean("price_per_sqm").alias("_price"),
-        E.exact_mean("total_area").alias("_area"),
-        E.exact_mean("ceiling_height").alias("_ceiling"),
-        F.sum("is_studio").alias("_studio"),
-        F.sum("is_first_floor").alias("_first"),
-        F.sum("is_last_floor").alias("_last"),
-    )
-    medians = exact_percentiles(
-        rows, {"median_rooms": median("rooms"), "median_balconies": median("balcony")}, by=keys
+    joined = aggregate_with_percentiles(
+        rows,
+        keys,
+        [
+            F.count(F.lit(1)).alias("listing_count"),
+            E.exact_mean("price_per_sqm").alias("_price"),
+            E.exact_mean("total_area").alias("_area"),
+            E.exact_mean("ceiling_height").alias("_ceiling"),
+            F.sum("is_studio").alias("_studio"),
+            F.sum("is_first_floor").alias("_first"),
+            F.sum("is_last_floor").alias("_last"),
+        ],
+        {"median_rooms": median("rooms"), "median_balconies": median("balcony")},
     )
-    joined = join_on_keys(sums, medians, keys, "left")
     share_total = F.sum("listing_count").over(Window.partitionBy(*share_keys))
     n = F.col("listing_count")
     return joined.select(
@@ -217,19 +218,18 @@ def room_class_price_stats(tables: ListingTables) -> DataFrame:
     """Unit price and days on market per region and housing class."""
     keys = ["region", "room_class"]
     rows = activity_rows(tables).withColumn("room_class", E.room_class())
-    sums = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("listing_count"),
-        E.exact_mean("price_per_sqm").alias("_price"),
-        F.count_if(F.col("days_exposition").isNull()).alias("_active"),
-    )
-    medians = exact_percentiles(
+    stats = aggregate_with_percentiles(
         rows,
+        keys,
+        [
+            F.count(F.lit(1)).alias("listing_count"),
+            E.exact_mean("price_per_sqm").alias("_price"),
+            F.count_if(F.col("days_exposition").isNull()).alias("_active"),
+        ],
         {"_median_price": median("price_per_sqm"), "median_days": median("days_exposition")},
-        by=keys,
     )
     return (
-        join_on_keys(sums, medians, keys, "left")
-        .select(
+        stats.select(
             *keys,
             "listing_count",
             E.round_half_up("_price", 0).alias("avg_price_per_sqm"),
@@ -247,11 +247,13 @@ def unit_price_by_year(tables: ListingTables) -> DataFrame:
     rows = activity_rows(tables).withColumn(
         "publication_year", F.year("first_day_exposition").cast("long")
     )
-    sums = rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("listing_count"), E.exact_mean("price_per_sqm").alias("_price")
+    stats = aggregate_with_percentiles(
+        rows,
+        keys,
+        [F.count(F.lit(1)).alias("listing_count"), E.exact_mean("price_per_sqm").alias("_price")],
+        {"_median": median("price_per_sqm")},
     )
-    medians = exact_percentiles(rows, {"_median": median("price_per_sqm")}, by=keys)
-    yearly = join_on_keys(sums, medians, keys, "left").select(
+    yearly = stats.select(
         *keys,
         "listing_count",
         E.round_half_up("_price", 0).alias("avg_price_per_sqm"),
@@ -300,13 +302,17 @@ def unit_price_by_settlement(tables: ListingTables) -> DataFrame:
     rows = clean_listing_rows(tables, kind=None, require_kind=False).withColumn(
         "price_per_sqm", E.price_per_sqm()
     )
-    sums = rows.groupBy("city").agg(
-        F.count(F.lit(1)).alias("listing_count"),
-        E.exact_mean("price_per_sqm").alias("_price"),
-        E.exact_mean("total_area").alias("_area"),
+    stats = aggregate_with_percentiles(
+        rows,
+        ["city"],
+        [
+            F.count(F.lit(1)).alias("listing_count"),
+            E.exact_mean("price_per_sqm").alias("_price"),
+            E.exact_mean("total_area").alias("_area"),
+        ],
+        {"_median": median("price_per_sqm")},
     )
-    medians = exact_percentiles(rows, {"_median": median("price_per_sqm")}, by=["city"])
-    return join_on_keys(sums, medians, ["city"], "left").select(
+    return stats.select(
         "city",
         "listing_count",
         E.round_half_up("_price", 0).alias("avg_price_per_sqm"),

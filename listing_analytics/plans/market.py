@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions import expressions as E
 from listing_analytics.operators.listings import with_lookups
-from listing_analytics.operators.percentiles import exact_percentiles, join_on_keys, median
+from listing_analytics.operators.percentiles import aggregate_with_percentiles, median
 from listing_analytics.sources.tables import ListingTables, distinct_listings
 
 SLICE_COLUMNS = [
@@ -69,14 +69,18 @@ def market_slice(
 
 def market_summary(slice_rows: DataFrame, keys: list[str]) -> DataFrame:
     """Listings, active listings, mean unit price, mean area and median days per group."""
-    sums = slice_rows.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("listing_count"),
-        F.count_if("is_active").cast("long").alias("active_count"),
-        E.round_half_up(E.exact_mean("price_per_sqm"), 0).alias("avg_price_per_sqm"),
-        E.round_half_up(E.exact_mean("total_area"), 1).alias("avg_area"),
+    stats = aggregate_with_percentiles(
+        slice_rows,
+        keys,
+        [
+            F.count(F.lit(1)).alias("listing_count"),
+            F.count_if("is_active").cast("long").alias("active_count"),
+            E.round_half_up(E.exact_mean("price_per_sqm"), 0).alias("avg_price_per_sqm"),
+            E.round_half_up(E.exact_mean("total_area"), 1).alias("avg_area"),
+        ],
+        {"median_days": median("days_exposition")},
     )
-    medians = exact_percentiles(slice_rows, {"median_days": median("days_exposition")}, by=keys)
-    return join_on_keys(sums, medians, keys, "left").select(*keys, *SUMMARY_COLUMNS)
+    return stats.select(*keys, *SUMMARY_COLUMNS)
 
 
 def market_summary_by_month(tables: ListingTables, **filters) -> DataFrame:

@@ -7,17 +7,12 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions import expressions as E
 from listing_analytics.operators import outliers as O
-from listing_analytics.operators.percentiles import Percentile, exact_percentiles, median
-from listing_analytics.sources.tables import ListingTables, read_table
+from listing_analytics.operators.percentiles import Percentile, aggregate_with_percentiles, median
+from listing_analytics.sources.tables import ListingTables, distinct_listings, read_table
 
 OVERVIEW_COLUMNS = ["total_count", "null_count", "desc_percent", "max_date", "min_date"]
 
 
-def _one_row(df: DataFrame, extra: DataFrame) -> DataFrame:
-    """Left-joins a (zero- or one-row) global result onto a one-row aggregate."""
-    return df.join(extra, F.lit(True), "left")
-
-
 def _overview(listings: DataFrame) -> DataFrame:
     active = F.col("days_exposition").isNull()
     counts = listings.agg(
@@ -80,13 +75,17 @@ def exposure_stats(tables: ListingTables) -> DataFrame:
     """Max, min, mean and median days listed over all distinct listings."""
     listings = tables.listings
     days = F.col("days_exposition")
-    stats = listings.agg(
-        F.max(days).alias("max_days_exposition"),
-        F.min(days).alias("min_days_exposition"),
-        E.round_half_up(E.exact_mean(days), 2).alias("avg_days_exposition"),
+    stats = aggregate_with_percentiles(
+        listings,
+        [],
+        [
+            F.max(days).alias("max_days_exposition"),
+            F.min(days).alias("min_days_exposition"),
+            E.round_half_up(E.exact_mean(days), 2).alias("avg_days_exposition"),
+        ],
+        {"median_days_exposition": median("days_exposition")},
     )
-    medians = exact_percentiles(listings, {"median_days_exposition": median("days_exposition")})
-    return _one_row(stats, medians).select(
+    return stats.select(
         "max_days_exposition", "min_days_exposition", "avg_days_exposition", "median_days_exposition"
     )
 
@@ -94,17 +93,21 @@ def exposure_stats(tables: ListingTables) -> DataFrame:
 def price_per_sqm_stats(tables: ListingTables) -> DataFrame:
     """Min, max, mean and median price per m² over listings with positive price and area."""
     rows = (
-        tables.listings.where(F.col("last_price") > 0)
+        distinct_listings(tables.advertisement.where(F.col("last_price") > 0))
         .join(tables.flats.where(F.col("total_area") > 0).select("id", "total_area"), "id")
         .select((F.col("last_price") / F.col("total_area")).alias("sqm_price"))
     )
-    stats = rows.agg(
-        E.round_half_up(F.min("sqm_price"), 2).alias("min_sqm_price"),
-        E.round_half_up(F.max("sqm_price"), 2).alias("max_sqm_price"),
-        E.round_half_up(E.exact_mean("sqm_price"), 2).alias("avg_sqm_price"),
+    stats = aggregate_with_percentiles(
+        rows,
+        [],
+        [
+            E.round_half_up(F.min("sqm_price"), 2).alias("min_sqm_price"),
+            E.round_half_up(F.max("sqm_price"), 2).alias("max_sqm_price"),
+            E.round_half_up(E.exact_mean("sqm_price"), 2).alias("avg_sqm_price"),
+        ],
+        {"_median": median("sqm_price")},
     )
-    medians = exact_percentiles(rows, {"_median": median("sqm_price")})
-    return _one_row(stats, medians).select(
+    return stats.select(
         "min_sqm_price",
         "max_sqm_price",
         "avg_sqm_price",
@@ -131,23 +134,20 @@ def numeric_profile(tables: ListingTables) -> DataFrame:
     masked = tables.flats.select(
         *[F.when(valid(F.col(c)), F.col(c)).alias(c) for c, valid in PROFILE_METRICS.items()]
     )
-    stats = masked.agg(
-        *[
-            agg
-            for c in PROFILE_METRICS
-            for agg in (
-                F.min(c).alias(f"{c}__min"),
-                F.max(c).alias(f"{c}__max"),
-                E.exact_mean(c).alias(f"{c}__avg"),
-            )
-        ]
-    )
+    aggregates = [
+        agg
+        for c in PROFILE_METRICS
+        for agg in (
+            F.min(c).alias(f"{c}__min"),
+            F.max(c).alias(f"{c}__max"),
+            E.exact_mean(c).alias(f"{c}__avg"),
+        )
+    ]
     specs = {}
     for c in PROFILE_METRICS:
         specs[f"{c}__median"] = median(c)
         specs[f"{c}__p99"] = Percentile(c, 0.99, "cont")
-    percentiles = exact_percentiles(masked, specs)
-    wide = _one_row(stats, percentiles)
+    wide = aggregate_with_percentiles(masked, [], aggregates, specs)
     rows = F.array(
         *[
             F.struct(

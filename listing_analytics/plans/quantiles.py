@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.functions import expressions as E
-from listing_analytics.operators.percentiles import Percentile, approx_percentiles, exact_percentiles, join_on_keys
-from listing_analytics.sources.tables import ListingTables
+from listing_analytics.operators.percentiles import Percentile, aggregate_with_percentiles, approx_percentiles
+from listing_analytics.sources.tables import ListingTables, distinct_listings
 
 # Probabilities of the exact quantile report, by output column.
 EXACT_QUANTILES = {"p01": 0.01, "p25": 0.25, "p50": 0.5, "p75": 0.75, "p99": 0.99}
@@ -34,10 +34,9 @@ def regional_unit_prices(tables: ListingTables) -> DataFrame:
 def unit_price_quantiles_by_region(tables: ListingTables) -> DataFrame:
     """Exact discrete quartiles and 1st/99th percentiles of unit price per region."""
     rows = regional_unit_prices(tables)
-    counts = rows.groupBy("region").agg(F.count(F.lit(1)).alias("listing_count"))
     specs = {name: Percentile("price_per_sqm", p, "disc") for name, p in EXACT_QUANTILES.items()}
-    values = exact_percentiles(rows, specs, by=["region"])
-    return join_on_keys(counts, values, ["region"], "left").select("region", "listing_count", *EXACT_QUANTILES)
+    stats = aggregate_with_percentiles(rows, ["region"], [F.count(F.lit(1)).alias("listing_count")], specs)
+    return stats.select("region", "listing_count", *EXACT_QUANTILES)
 
 
 def approx_unit_price_quantiles(tables: ListingTables, accuracy: int = 10000) -> DataFrame:
@@ -55,7 +54,7 @@ def approx_median_days_by_region(tables: ListingTables, accuracy: int = 10000) -
         .join(tables.settlement_type, "type_id")
     )
     rows = (
-        tables.listings.where(F.col("days_exposition").isNotNull())
+        distinct_listings(tables.advertisement.where(F.col("days_exposition").isNotNull()))
         .join(flats, "id")
         .select(E.region("city").alias("region"), "type", "days_exposition")
     )

@@ -9,7 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from listing_analytics.operators.percentiles import Percentile, exact_percentiles
+from listing_analytics.operators.percentiles import Percentile, aggregate_with_percentiles, exact_percentiles
 
 SPECS = {
     "median": Percentile("v", 0.5),
@@ -77,6 +77,23 @@ def test_global_empty_input_has_no_row(spark):
         assert exact_percentiles(df, SPECS, small_group_distinct=small).count() == 0
 
 
+@pytest.mark.parametrize("small", [DISTRIBUTED, 100_000])
+def test_aggregate_with_percentiles(spark, small):
+    rows = [("a", 1.0), ("a", 2.0), ("a", 4.0), ("b", None), (None, 5.0)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {
+        r.g: (r.n, r.med)
+        for r in aggregate_with_percentiles(
+            df, ["g"], [F.count(F.lit(1)).alias("n")], {"med": Percentile("v", 0.5)}, small_group_distinct=small
+        ).collect()
+    }
+    assert got == {"a": (3, 2.0), "b": (1, None), None: (1, 5.0)}
+    empty = aggregate_with_percentiles(
+        df.where("false"), [], [F.count(F.lit(1)).alias("n")], {"med": Percentile("v", 0.5)}, small_group_distinct=small
+    ).collect()
+    assert [(r.n, r.med) for r in empty] == [(0, None)]
+
+
 def test_fallback_when_windows_miss(spark):
     rng = random.Random(3)
     rows = [(rng.choice(["x", "y"]), rng.random()) for _ in range(5000)]

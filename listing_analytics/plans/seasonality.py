@@ -52,8 +52,11 @@ def lifecycle_rows(tables: ListingTables, period=DEFAULT_PERIOD, require_city: b
 
 
 def listing_lifecycle(tables: ListingTables) -> DataFrame:
-    """Publication and removal times per clean town listing, as seasonality uses them."""
-    rows = clean_listing_rows(tables)
+    """Publication and removal times per clean town listing, as seasonality uses them.
+
+    Unmatched and NULL settlement keys stay, as in the seasonality report.
+    """
+    rows = clean_listing_rows(tables, require_city=False)
     removal = E.removal_time()
     return rows.select(
         "id",

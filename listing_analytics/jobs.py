@@ -148,6 +148,10 @@ def unit_price_by_settlement(spark, location):
     return activity.unit_price_by_settlement(_tables(spark, location))
 
 
+def days_on_market_by_price_band(spark, location):
+    return activity.days_on_market_by_price_band(_tables(spark, location))
+
+
 def activity_report_row_accounting(spark, location):
     return activity.activity_report_row_accounting(_tables(spark, location))
 

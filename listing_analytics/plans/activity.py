@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from listing_analytics.functions import expressions as E
 from listing_analytics.operators.listings import DEFAULT_PERIOD, clean_listing_rows
 from listing_analytics.operators.outliers import outlier_flags
-from listing_analytics.operators.percentiles import aggregate_with_percentiles, median
+from listing_analytics.operators.percentiles import Percentile, aggregate_with_percentiles, exact_percentiles, median
 from listing_analytics.sources.tables import ListingTables
 
 SEGMENT_COLUMNS = [
@@ -384,3 +384,57 @@ def activity_report_row_accounting(tables: ListingTables, period=DEFAULT_PERIOD)
 def _all_listings(tables: ListingTables) -> DataFrame:
     """All distinct listings (the starting point of the row accounting)."""
     return tables.listings.select("id", "first_day_exposition")
+
+
+# Unit-price band edges: the exact discrete 20th, 40th, 60th and 80th percentiles within the region.
+PRICE_BAND_EDGES = {"_q20": 0.2, "_q40": 0.4, "_q60": 0.6, "_q80": 0.8}
+
+
+def days_on_market_by_price_band(tables: ListingTables) -> DataFrame:
+    """Time on the market by unit-price band: do dearer flats sell slower?
+
+    Clean town listings of 2015-2018 with a defined unit price are split, per
+    region, into five bands at the region's exact discrete 20/40/60/80th
+    unit-price percentiles (band 1 is the cheapest; a value equal to an edge
+    falls in the lower band).  Per region and band: listings, the band's
+    lowest and highest unit price, the continuous median of days on the
+    market of removed listings, and the shares removed within 30 days and
+    still active.  The edges form one row per region (two rows), broadcast
+    to the listings.
+    """
+    rows = activity_rows(tables).where(F.col("price_per_sqm").isNotNull())
+    edges = exact_percentiles(
+        rows, {name: Percentile("price_per_sqm", p, "disc") for name, p in PRICE_BAND_EDGES.items()}, by=["region"]
+    )
+    price = F.col("price_per_sqm")
+    band = (
+        F.when(price <= F.col("_q20"), 1)
+        .when(price <= F.col("_q40"), 2)
+        .when(price <= F.col("_q60"), 3)
+        .when(price <= F.col("_q80"), 4)
+        .otherwise(5)
+    )
+    banded = rows.join(F.broadcast(edges), "region").withColumn("price_band", band.cast("long"))
+    n = F.col("listing_count")
+    stats = aggregate_with_percentiles(
+        banded,
+        ["region", "price_band"],
+        [
+            F.count(F.lit(1)).alias("listing_count"),
+            E.round_half_up(F.min("price_per_sqm"), 0).alias("min_price_per_sqm"),
+            E.round_half_up(F.max("price_per_sqm"), 0).alias("max_price_per_sqm"),
+            F.count_if(F.col("activity_category") == "1-30 days").alias("_fast"),
+            F.count_if(F.col("days_exposition").isNull()).alias("_active"),
+        ],
+        {"median_days": median("days_exposition")},
+    )
+    return stats.select(
+        "region",
+        "price_band",
+        "listing_count",
+        "min_price_per_sqm",
+        "max_price_per_sqm",
+        "median_days",
+        E.percent("_fast", n).alias("fast_pct"),
+        E.percent("_active", n).alias("active_pct"),
+    ).orderBy("region", "price_band")

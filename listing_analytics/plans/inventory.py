@@ -133,7 +133,7 @@ def exposure_survival_curve(tables: ListingTables, extract_end=DEFAULT_EXTRACT_E
     aggregate; the running sums and product then run over those distinct times.
     """
     end = E.as_date(extract_end)
-    listings = tables.listings.where(F.col("first_day_exposition") <= F.lit(end))
+    listings = distinct_listings(tables.advertisement.where(F.col("first_day_exposition") <= F.lit(end)))
     removed = F.col("days_exposition").isNotNull()
     t = F.when(removed, F.col("days_exposition")).otherwise(
         F.datediff(F.lit(end), F.col("first_day_exposition")).cast("double")

@@ -93,10 +93,13 @@ def repeated_listing_rows(tables: ListingTables) -> DataFrame:
 
 
 def flats_without_listing(tables: ListingTables) -> DataFrame:
-    """Flats whose id occurs in no listing row."""
-    return tables.flats.select("id", "city_id", "type_id").join(
-        tables.advertisement.select("id"), "id", "left_anti"
-    )
+    """Flats whose id occurs in no listing row.
+
+    Listing ids are de-duplicated before the anti-join, so copies of one id
+    collapse in the map-side aggregation instead of piling into one task.
+    """
+    listed = tables.advertisement.select("id").distinct()
+    return tables.flats.select("id", "city_id", "type_id").join(listed, "id", "left_anti")
 
 
 def settlement_name_variants(tables: ListingTables) -> DataFrame:

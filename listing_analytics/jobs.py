@@ -171,6 +171,10 @@ def seasonality_by_region(spark, location):
     return seasonality.seasonality_by_region(_tables(spark, location))
 
 
+def seasonality_by_settlement_type(spark, location):
+    return seasonality.seasonality_by_settlement_type(_tables(spark, location))
+
+
 def publication_month_stats(spark, location):
     return seasonality.publication_month_stats(_tables(spark, location))
 
@@ -218,6 +222,10 @@ def exposure_survival_curve(spark, location, extract_end=inventory.DEFAULT_EXTRA
     return inventory.exposure_survival_curve(_tables(spark, location), extract_end)
 
 
+def exposure_survival_by_region(spark, location, extract_end=inventory.DEFAULT_EXTRACT_END):
+    return inventory.exposure_survival_by_region(_tables(spark, location), extract_end)
+
+
 def days_exposition_histogram(spark, location, width: float = 30):
     return inventory.days_exposition_histogram(_tables(spark, location), width)
 

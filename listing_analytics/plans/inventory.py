@@ -157,6 +157,40 @@ def exposure_survival_curve(tables: ListingTables, extract_end=DEFAULT_EXTRACT_E
     ).orderBy("days")
 
 
+def exposure_survival_by_region(tables: ListingTables, extract_end=DEFAULT_EXTRACT_END) -> DataFrame:
+    """The Kaplan-Meier curve of time on the market within each region.
+
+    Listings with a flat in a known settlement, published on or before the
+    extract end; active listings are censored at the extract end.  Windows
+    run per region over the distinct times only.
+    """
+    end = E.as_date(extract_end)
+    listings = distinct_listings(tables.advertisement.where(F.col("first_day_exposition") <= F.lit(end)))
+    flats = tables.flats.select("id", "city_id").join(tables.city, "city_id")
+    rows = listings.join(flats, "id").withColumn("region", E.region("city"))
+    removed = F.col("days_exposition").isNotNull()
+    t = F.when(removed, F.col("days_exposition")).otherwise(
+        F.datediff(F.lit(end), F.col("first_day_exposition")).cast("double")
+    )
+    per_time = (
+        rows.select("region", t.alias("t"), removed.alias("removed"))
+        .where(F.col("t") >= 0)
+        .groupBy("region", "t")
+        .agg(F.count(F.lit(1)).alias("_n"), F.count_if("removed").alias("removals"))
+    )
+    later = Window.partitionBy("region").orderBy(F.desc("t")).rowsBetween(Window.unboundedPreceding, 0)
+    events = per_time.withColumn("at_risk", F.sum("_n").over(later).cast("long")).where(F.col("removals") > 0)
+    factor = F.lit(1.0) - F.col("removals") / F.col("at_risk")
+    upto = Window.partitionBy("region").orderBy("t").rowsBetween(Window.unboundedPreceding, 0)
+    return events.select(
+        "region",
+        F.col("t").alias("days"),
+        "at_risk",
+        F.col("removals").cast("long").alias("removals"),
+        F.product(factor).over(upto).alias("survival"),
+    ).orderBy("region", "days")
+
+
 def days_exposition_histogram(tables: ListingTables, width: float = 30) -> DataFrame:
     """Listings per fixed-width bin of days on the market; active listings in a NULL bin."""
     bin_start = (F.floor(F.col("days_exposition") / F.lit(float(width))) * F.lit(float(width))).cast("double")

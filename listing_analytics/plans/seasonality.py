@@ -37,9 +37,14 @@ SEASONALITY_COLUMNS = [
 ]
 
 
-def lifecycle_rows(tables: ListingTables, period=DEFAULT_PERIOD, require_city: bool = False) -> DataFrame:
-    """Row-level clean listings with publication and removal dates and unit price."""
-    rows = clean_listing_rows(tables, period=period, require_city=require_city)
+def lifecycle_rows(
+    tables: ListingTables, period=DEFAULT_PERIOD, require_city: bool = False, kind: str | None = E.TOWN_KIND
+) -> DataFrame:
+    """Row-level clean listings with publication and removal dates and unit price.
+
+    ``kind=None`` takes every matched settlement kind instead of towns only.
+    """
+    rows = clean_listing_rows(tables, period=period, kind=kind, require_city=require_city)
     return rows.select(
         "id",
         "first_day_exposition",
@@ -48,6 +53,7 @@ def lifecycle_rows(tables: ListingTables, period=DEFAULT_PERIOD, require_city: b
         E.price_per_sqm().alias("price_per_sqm"),
         "total_area",
         E.region("city").alias("region"),
+        "type",
     )
 
 
@@ -146,6 +152,16 @@ def seasonality_by_region(tables: ListingTables) -> DataFrame:
     return _seasonality(lifecycle_rows(tables, require_city=True), ["region"])
 
 
+def seasonality_by_settlement_type(tables: ListingTables) -> DataFrame:
+    """The seasonality report within each settlement kind, kinds compared exactly as stored.
+
+    Clean listings of 2015-2018 of every matched kind (not only towns), with
+    unmatched and NULL settlements kept as in the town report; shares and
+    ranks are taken within the kind.
+    """
+    return _seasonality(lifecycle_rows(tables, kind=None), ["type"])
+
+
 def publication_month_stats(tables: ListingTables) -> DataFrame:
     """Publications per month of year with mean unit price and mean area."""
     rows = lifecycle_rows(tables).withColumn("month_num", F.month("first_day_exposition").cast("long"))

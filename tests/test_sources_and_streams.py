@@ -147,3 +147,18 @@ ODD = os.path.join(data_dir(), "odd")
 def test_reports_run_on_odd_tables(spark, name):
     rows = getattr(jobs, name)(spark, ODD).collect()
     assert rows is not None
+
+
+def test_ingest_saves_clean_listings_flats_and_quarantine(spark, scratch):
+    out = fresh(scratch, "ingest")
+    listings = jobs.ingest_listings(spark, location("sf0.001"), output=out)
+    raw = spark.read.parquet(os.path.join(location("sf0.001"), "advertisement.parquet"))
+    assert listings.count() == raw.select("id").distinct().count()
+    assert_same_rows([tuple(r) for r in listings.collect()], [tuple(r) for r in raw.dropDuplicates(["id"]).collect()])
+    flats = sinks.read_table_snapshot(spark, os.path.join(out, "flats"), read_table(spark, location("sf0.001"), "flats").schema)
+    assert flats.count() == spark.read.parquet(os.path.join(location("sf0.001"), "flats.parquet")).count()
+    issues = sinks.read_table_snapshot(
+        spark, os.path.join(out, "listing_quality_issues"), jobs.listing_quality_issues(spark, location("sf0.001")).schema
+    )
+    expected = jobs.listing_quality_issues(spark, location("sf0.001"))
+    assert_same_rows([tuple(r) for r in issues.collect()], [tuple(r) for r in expected.collect()])

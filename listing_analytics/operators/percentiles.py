@@ -159,8 +159,26 @@ def _long_values(df: DataFrame, specs: dict[str, Percentile], by: list[str]) ->
     return long.where(F.col(_V).isNotNull())
 
 
-def _all_groups_small(long: DataFrame, by: list[str], small_group_distinct: int) -> bool:
+def _source_is_small(source: DataFrame, columns: list[str], small_group_distinct: int) -> bool:
+    """Whether each column has few distinct values in a table holding all its values.
+
+    No group can have more distinct values than the whole column, so this
+    cheap check over one base table bounds every group at once.
+    """
+    counts = source.agg(*[F.approx_count_distinct(c, 0.02).alias(c) for c in columns]).collect()[0]
+    return all(counts[c] <= small_group_distinct // 2 for c in columns)
+
+
+def _all_groups_small(
+    long: DataFrame,
+    by: list[str],
+    small_group_distinct: int,
+    value_source: DataFrame | None = None,
+    columns: list[str] | None = None,
+) -> bool:
     """Whether every group's estimated count of distinct values is below half the bound."""
+    if value_source is not None and _source_is_small(value_source, columns, small_group_distinct):
+        return True
     distinct = long.groupBy(*by, _C).agg(F.approx_count_distinct(_V, 0.02).alias("__pct_distinct"))
     return distinct.where(F.col("__pct_distinct") > small_group_distinct // 2).limit(1).count() == 0
 
@@ -207,6 +225,7 @@ def aggregate_with_percentiles(
     specs: dict[str, Percentile],
     accuracy: int = 10000,
     small_group_distinct: int = SMALL_GROUP_DISTINCT,
+    value_source: DataFrame | None = None,
 ) -> DataFrame:
     """``df.groupBy(*by).agg(*aggregates)`` plus one exact percentile column per spec.
 
@@ -214,9 +233,15 @@ def aggregate_with_percentiles(
     single pass; otherwise the distributed operator computes them and they are
     joined to the aggregates by group (NULL keys included).  With no ``by`` the
     result is one row, as for any global aggregate.
+
+    ``value_source`` is an optional base table holding every value of the
+    percentile columns under the same names (for example ``flats`` for
+    ``rooms``).  Checking its distinct counts is a cheap scan that spares the
+    check a run of ``df``'s own upstream joins.
     """
     by = list(by)
-    if _all_groups_small(_long_values(df, specs, by), by, small_group_distinct):
+    columns = sorted({s.column for s in specs.values()})
+    if _all_groups_small(_long_values(df, specs, by), by, small_group_distinct, value_source, columns):
         return df.groupBy(*by).agg(*aggregates, *_builtin_aggregates(specs))
     sums = df.groupBy(*by).agg(*aggregates)
     values = _distributed(_long_values(df, specs, by), specs, by, accuracy)

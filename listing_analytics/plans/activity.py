@@ -84,8 +84,14 @@ def prepared_listings(tables: ListingTables) -> DataFrame:
     )
 
 
-def segment_measures(rows: DataFrame, keys: list[str], share_keys: list[str]) -> DataFrame:
-    """The ten activity measures per group of ``keys``; shares within ``share_keys``."""
+def segment_measures(
+    rows: DataFrame, keys: list[str], share_keys: list[str], flats: DataFrame | None = None
+) -> DataFrame:
+    """The ten activity measures per group of ``keys``; shares within ``share_keys``.
+
+    ``flats`` (the table the rows' rooms and balconies come from) lets the
+    median step bound distinct values with a scan of that table.
+    """
     joined = aggregate_with_percentiles(
         rows,
         keys,
@@ -99,6 +105,7 @@ def segment_measures(rows: DataFrame, keys: list[str], share_keys: list[str]) ->
             F.sum("is_last_floor").alias("_last"),
         ],
         {"median_rooms": median("rooms"), "median_balconies": median("balcony")},
+        value_source=flats,
     )
     share_total = F.sum("listing_count").over(Window.partitionBy(*share_keys))
     n = F.col("listing_count")
@@ -120,7 +127,7 @@ def segment_measures(rows: DataFrame, keys: list[str], share_keys: list[str]) ->
 def activity_segments(tables: ListingTables) -> DataFrame:
     """Region by time-on-market band: count, share, prices, sizes and floor shares."""
     keys = ["region", "activity_category"]
-    report = segment_measures(activity_rows(tables), keys, ["region"])
+    report = segment_measures(activity_rows(tables), keys, ["region"], tables.flats)
     return report.orderBy("region", E.activity_order()).select(*keys, *SEGMENT_COLUMNS)
 
 
@@ -130,7 +137,7 @@ def yearly_activity_segments(tables: ListingTables) -> DataFrame:
         "publication_year", F.year("first_day_exposition").cast("long")
     )
     keys = ["publication_year", "region", "activity_category"]
-    report = segment_measures(rows, keys, ["publication_year", "region"])
+    report = segment_measures(rows, keys, ["publication_year", "region"], tables.flats)
     return report.orderBy("publication_year", "region", E.activity_order()).select(*keys, *SEGMENT_COLUMNS)
 
 
@@ -138,7 +145,7 @@ def activity_segments_by_settlement_type(tables: ListingTables) -> DataFrame:
     """The activity report for every matched settlement kind, kinds compared exactly."""
     rows = activity_rows(tables, kind=None)
     keys = ["type", "region", "activity_category"]
-    report = segment_measures(rows, keys, ["type", "region"])
+    report = segment_measures(rows, keys, ["type", "region"], tables.flats)
     return report.orderBy("type", "region", E.activity_order()).select(*keys, *SEGMENT_COLUMNS)
 
 

@@ -67,8 +67,12 @@ def market_slice(
     )
 
 
-def market_summary(slice_rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Listings, active listings, mean unit price, mean area and median days per group."""
+def market_summary(slice_rows: DataFrame, keys: list[str], listings: DataFrame | None = None) -> DataFrame:
+    """Listings, active listings, mean unit price, mean area and median days per group.
+
+    ``listings`` (the listing table the days come from) lets the median step
+    bound distinct values with a scan of that table.
+    """
     stats = aggregate_with_percentiles(
         slice_rows,
         keys,
@@ -79,21 +83,22 @@ def market_summary(slice_rows: DataFrame, keys: list[str]) -> DataFrame:
             E.round_half_up(E.exact_mean("total_area"), 1).alias("avg_area"),
         ],
         {"median_days": median("days_exposition")},
+        value_source=listings,
     )
     return stats.select(*keys, *SUMMARY_COLUMNS)
 
 
 def market_summary_by_month(tables: ListingTables, **filters) -> DataFrame:
     rows = market_slice(tables, **filters).withColumn("publish_month", E.month_start("first_day_exposition"))
-    return market_summary(rows, ["publish_month"]).orderBy("publish_month")
+    return market_summary(rows, ["publish_month"], tables.advertisement).orderBy("publish_month")
 
 
 def market_summary_by_room_class(tables: ListingTables, **filters) -> DataFrame:
-    return market_summary(market_slice(tables, **filters), ["room_class"])
+    return market_summary(market_slice(tables, **filters), ["room_class"], tables.advertisement)
 
 
 def market_summary_by_settlement(tables: ListingTables, **filters) -> DataFrame:
-    return market_summary(market_slice(tables, **filters), ["city", "type"])
+    return market_summary(market_slice(tables, **filters), ["city", "type"], tables.advertisement)
 
 
 def housing_type_summary(tables: ListingTables, room_classes=None, date_from=None, date_to=None, cities=None) -> DataFrame:
@@ -107,7 +112,7 @@ def housing_type_summary(tables: ListingTables, room_classes=None, date_from=Non
         tables, date_from=date_from, date_to=date_to, room_classes=room_classes, cities=cities
     ).withColumn("publish_month", E.month_start("first_day_exposition"))
     keys = ["publish_month", "room_class"]
-    summary = market_summary(rows, keys)
+    summary = market_summary(rows, keys, tables.advertisement)
     month_total = F.sum("listing_count").over(Window.partitionBy("publish_month"))
     return summary.select(
         *keys, *SUMMARY_COLUMNS, E.percent("listing_count", month_total).alias("month_share_pct")

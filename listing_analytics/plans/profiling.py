@@ -84,6 +84,7 @@ def exposure_stats(tables: ListingTables) -> DataFrame:
             E.round_half_up(E.exact_mean(days), 2).alias("avg_days_exposition"),
         ],
         {"median_days_exposition": median("days_exposition")},
+        value_source=tables.advertisement,
     )
     return stats.select(
         "max_days_exposition", "min_days_exposition", "avg_days_exposition", "median_days_exposition"
@@ -147,7 +148,7 @@ def numeric_profile(tables: ListingTables) -> DataFrame:
     for c in PROFILE_METRICS:
         specs[f"{c}__median"] = median(c)
         specs[f"{c}__p99"] = Percentile(c, 0.99, "cont")
-    wide = aggregate_with_percentiles(masked, [], aggregates, specs)
+    wide = aggregate_with_percentiles(masked, [], aggregates, specs, value_source=tables.flats)
     rows = F.array(
         *[
             F.struct(

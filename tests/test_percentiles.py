@@ -121,3 +121,13 @@ def test_result_does_not_depend_on_partitioning(spark):
     one = sorted(exact_percentiles(df.coalesce(1), SPECS, by=["g"], small_group_distinct=DISTRIBUTED).collect())
     many = sorted(exact_percentiles(df.repartition(13), SPECS, by=["g"], small_group_distinct=DISTRIBUTED).collect())
     assert one == many
+
+
+def test_value_source_bound_gives_the_same_answer(spark):
+    rng = random.Random(5)
+    df = spark.createDataFrame([(rng.choice("ab"), float(rng.randint(0, 9))) for _ in range(2000)], "g string, v double")
+    aggs = [F.count(F.lit(1)).alias("n")]
+    specs = {"med": Percentile("v", 0.5), "d": Percentile("v", 0.9, "disc")}
+    plain = sorted(aggregate_with_percentiles(df, ["g"], aggs, specs, small_group_distinct=DISTRIBUTED).collect())
+    bounded = sorted(aggregate_with_percentiles(df, ["g"], aggs, specs, value_source=df).collect())
+    assert plain == bounded

@@ -44,7 +44,6 @@ __all__ = [
     "month_name",
     "removal_time",
     "removal_date",
-    "date_range_filter",
     "year_range_filter",
     "normalized_name",
     "as_date",
@@ -223,11 +222,6 @@ def as_date(value) -> _dt.date:
     return _dt.date.fromisoformat(text)
 
 
-def date_range_filter(date, first, last) -> Column:
-    """Inclusive date range as plain comparisons, so Parquet can prune on them."""
-    return (_col(date) >= F.lit(as_date(first))) & (_col(date) <= F.lit(as_date(last)))
-
-
 def year_range_filter(date, first_year: int, last_year: int) -> Column:
     """Years ``first_year`` to ``last_year`` inclusive, written as a pushable date range."""
     return (_col(date) >= F.lit(_dt.date(first_year, 1, 1))) & (

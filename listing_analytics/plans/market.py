@@ -51,20 +51,13 @@ def market_slice(
         flats = flats.where(F.col("room_class").isin(list(room_classes)))
     if cities is not None:
         flats = flats.where(F.col("city").isin(list(cities)))
-    rows = distinct_listings(ads).join(flats, "id")
-    return rows.select(
-        "id",
-        "first_day_exposition",
-        "days_exposition",
-        "last_price",
-        "total_area",
-        "rooms",
-        "room_class",
-        "city",
-        "type",
-        E.price_per_sqm().alias("price_per_sqm"),
-        F.col("days_exposition").isNull().alias("is_active"),
+    rows = (
+        distinct_listings(ads)
+        .join(flats, "id")
+        .withColumn("price_per_sqm", E.price_per_sqm())
+        .withColumn("is_active", F.col("days_exposition").isNull())
     )
+    return rows.select(*SLICE_COLUMNS)
 
 
 def market_summary(slice_rows: DataFrame, keys: list[str], listings: DataFrame | None = None) -> DataFrame:

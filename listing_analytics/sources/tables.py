@@ -52,9 +52,6 @@ TABLE_SCHEMAS: dict[str, T.StructType] = {
     "settlement_type": SETTLEMENT_TYPE_SCHEMA,
 }
 
-FLAT_COLUMNS = [f.name for f in FLATS_SCHEMA.fields]
-LISTING_COLUMNS = [f.name for f in ADVERTISEMENT_SCHEMA.fields]
-
 
 class SchemaMismatchError(ValueError):
     """A declared column is missing from a table."""

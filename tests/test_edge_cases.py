@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from listing_analytics.functions import expressions as E
-from listing_analytics.operators.outliers import outlier_limits
+from listing_analytics.operators.outliers import FLAG_COLUMNS, outlier_limits
 from listing_analytics.plans import activity, inventory, profiling, seasonality
 from tests.helpers import build_tables, day, flat, listing
 
@@ -34,6 +34,11 @@ def rows_by(df, key):
     return {r[key]: r for r in df.collect()}
 
 
+def test_flag_columns(spark):
+    tables = build_tables(spark, [], padding())
+    assert profiling.outlier_flags(tables).columns == ["id", *FLAG_COLUMNS, "kept"]
+
+
 def test_padding_limits(spark):
     tables = build_tables(spark, [], padding())
     limits = outlier_limits(tables.flats).collect()[0]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics import jobs
 from listing_analytics.functions import expressions as E
-from listing_analytics.plans import quantiles
+from listing_analytics.plans import profiling, quantiles, seasonality
 from listing_analytics.plans.reference_sql import statement
 from listing_analytics.sources.tables import load_tables
 from tests.conftest import location
@@ -28,10 +28,18 @@ def test_activity_segments_order(spark):
 
 
 def test_seasonality_order(spark):
-    months = [r.month_num for r in jobs.monthly_seasonality(spark, location("sf0.01")).collect()]
+    report = jobs.monthly_seasonality(spark, location("sf0.01"))
+    assert report.columns == seasonality.SEASONALITY_COLUMNS
+    months = [r.month_num for r in report.collect()]
     assert months == sorted(months)
 
 
+def test_overview_and_room_class_columns(spark):
+    assert jobs.listing_overview(spark, location("sf0.01")).columns == profiling.OVERVIEW_COLUMNS
+    classes = {r.room_class for r in jobs.market_summary_by_room_class(spark, location("sf0.01")).collect()}
+    assert classes <= set(E.ROOM_CLASSES)
+
+
 def _within_rank_bound(values, q, value):
     n = len(values)
     m = math.ceil(0.01 * n)

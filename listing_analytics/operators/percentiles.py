@@ -3,23 +3,26 @@
 Spark's exact ``percentile``/``median`` aggregates keep every distinct value of
 a group in one aggregation buffer, so a large group with many distinct values
 lands in a single task.  This operator computes the same exact answers in
-three distributed steps:
+two passes over the input:
 
-1. One aggregation per group builds a bounded-memory quantile sketch
-   (``percentile_approx``) and the exact count ``n`` of non-NULL values.
+1. The report's own aggregation per group also builds, per requested column,
+   the exact count ``n`` of non-NULL values, a HyperLogLog estimate of their
+   distinct count and a bounded-memory quantile sketch
+   (``percentile_approx``).  This small per-group summary is written to the
+   checkpoint folder (``operators.checkpoints``).
 2. For every requested percentile the sketch gives a value window
    ``[lo, hi]`` a few sketch errors wide around the target rank.  One more
    aggregation counts, per group, the values below ``lo`` as a single row and
    the distinct values inside the window with their multiplicities.  Hot
-   values collapse to one row in the map-side partial aggregation.
-3. A running sum over that small candidate set (one window partition per
-   group and percentile) finds the exact value(s) at the target rank(s).
+   values collapse to one row in the map-side partial aggregation.  A running
+   sum over that small candidate set (one window partition per group and
+   percentile) finds the exact value(s) at the target rank(s).
 
 If a window misses its target rank (the sketch guarantee failing), the group
 falls back to the same ranking over all of its distinct values, so the answer
-is exact in every case.  Candidate partitions hold about
-``6 / accuracy * n`` distinct values, so raise ``accuracy`` for groups of
-billions of rows.
+is exact in every case; only that rare case reads the input a third time.
+Candidate partitions hold about ``6 / accuracy * n`` distinct values, so
+raise ``accuracy`` for groups of billions of rows.
 
 Definitions (matching SQL's ``percentile_disc`` / ``percentile_cont``):
 
@@ -30,18 +33,18 @@ Ranks are computed with decimal arithmetic, so ``ceil(0.99*100)`` is 99.
 
 Small groups: when every group's estimated number of distinct values
 (HyperLogLog, 2% relative error) is below half of ``small_group_distinct``,
-the answer comes from Spark's built-in exact aggregates in one lazy pass.
-Their buffer holds one entry per distinct value, which that check bounds, and
-a hot value is a single entry however many rows carry it.  Measurements such
-as rooms, balconies, ceilings or durations usually take this path.
-
-Execution of the distributed path: the narrow (group, column, value) rows are cached for the length
-of the call, so the input's upstream plan runs once for both passes; the
-picked ranks (a few rows per group) are written to the checkpoint folder
-(``operators.checkpoints``) and the cache is released before returning.  The
-call therefore runs Spark jobs, and the DataFrame it returns reads only the
-small rank table.  The fallback pass runs only when a window missed, which a
-count over the rank table reveals.
+the answer comes from Spark's built-in exact aggregates in one lazy pass that
+also computes the report's other measures.  Their buffer holds one entry per
+distinct value, which that check bounds, and a hot value is a single entry
+however many rows carry it.  Measurements such as rooms, balconies, ceilings
+or durations usually take this path.  When a base table holding every value
+of the columns is known (``value_source``), a cheap distinct count over it
+decides this before any pass over the input.
+
+Nothing is cached: each pass re-reads the input, whose plan Spark prunes to
+the few columns it needs, and a lost executor only costs its own tasks.  The
+call runs the summary job eagerly; the DataFrame it returns reads the small
+summary and rank tables.
 """
 
 from __future__ import annotations
@@ -49,7 +52,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -169,26 +171,28 @@ def _source_is_small(source: DataFrame, columns: list[str], small_group_distinct
     return all(counts[c] <= small_group_distinct // 2 for c in columns)
 
 
-def _all_groups_small(
-    long: DataFrame,
-    by: list[str],
-    small_group_distinct: int,
-    value_source: DataFrame | None = None,
-    columns: list[str] | None = None,
-) -> bool:
-    """Whether every group's estimated count of distinct values is below half the bound."""
-    if value_source is not None and _source_is_small(value_source, columns, small_group_distinct):
-        return True
-    distinct = long.groupBy(*by, _C).agg(F.approx_count_distinct(_V, 0.02).alias("__pct_distinct"))
-    return distinct.where(F.col("__pct_distinct") > small_group_distinct // 2).limit(1).count() == 0
+def _sketch_probabilities(specs: dict[str, Percentile], column: str, delta: float) -> list[float]:
+    """The sketch probabilities bracketing every percentile requested of ``column``."""
+    chosen = [s for s in specs.values() if s.column == column]
+    return sorted({max(0.0, s.p - delta) for s in chosen} | {min(1.0, s.p + delta) for s in chosen})
 
 
-def _distributed(long: DataFrame, specs: dict[str, Percentile], by: list[str], accuracy: int) -> DataFrame:
-    long = long.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _exact_from_values(long, specs, by, accuracy)
-    finally:
-        long.unpersist()
+def _summary_aggregates(specs: dict[str, Percentile], columns: list[str], accuracy: int) -> list[Column]:
+    """Per requested column: non-NULL count, distinct-count estimate and quantile sketch."""
+    delta = 3.0 / accuracy
+    aggs = []
+    for i, column in enumerate(columns):
+        value = F.col(column).cast("double")
+        aggs += [
+            F.count(value).alias(f"{_N}{i}"),
+            F.approx_count_distinct(value, 0.02).alias(f"__pct_distinct{i}"),
+            F.percentile_approx(value, _sketch_probabilities(specs, column, delta), accuracy).alias(f"{_Q}{i}"),
+        ]
+    return aggs
+
+
+def _summary_names(columns: list[str]) -> list[str]:
+    return [name for i in range(len(columns)) for name in (f"{_N}{i}", f"__pct_distinct{i}", f"{_Q}{i}")]
 
 
 def exact_percentiles(
@@ -208,14 +212,17 @@ def exact_percentiles(
     """
     if not specs:
         raise ValueError("no percentile requested")
-    by = list(by)
-    long = _long_values(df, specs, by)
-    if _all_groups_small(long, by, small_group_distinct):
-        columns = sorted({s.column for s in specs.values()})
-        present = df.where(F.coalesce(*[F.col(c) for c in columns]).isNotNull())
-        result = present.groupBy(*by).agg(F.count(F.lit(1)).alias(_N), *_builtin_aggregates(specs))
-        return result.where(F.col(_N) > 0).drop(_N)
-    return _distributed(long, specs, by, accuracy)
+    columns = sorted({s.column for s in specs.values()})
+    present = df.where(F.coalesce(*[F.col(c) for c in columns]).isNotNull())
+    result = aggregate_with_percentiles(
+        present,
+        by,
+        [F.count(F.lit(1)).alias("__pct_rows")],
+        specs,
+        accuracy=accuracy,
+        small_group_distinct=small_group_distinct,
+    )
+    return result.where(F.col("__pct_rows") > 0).drop("__pct_rows")
 
 
 def aggregate_with_percentiles(
@@ -229,63 +236,86 @@ def aggregate_with_percentiles(
 ) -> DataFrame:
     """``df.groupBy(*by).agg(*aggregates)`` plus one exact percentile column per spec.
 
-    When every group is small the percentiles join the other aggregates in a
-    single pass; otherwise the distributed operator computes them and they are
-    joined to the aggregates by group (NULL keys included).  With no ``by`` the
-    result is one row, as for any global aggregate.
+    The first pass computes ``aggregates`` together with each group's
+    per-column summary (count, distinct estimate, sketch).  When every group
+    is small the percentiles join the other aggregates in a single lazy pass
+    instead; otherwise the candidate pass ranks the values near each target
+    and the picked values are joined to the summary by group (NULL keys
+    included).  With no ``by`` the result is one row, as for any global
+    aggregate.
 
     ``value_source`` is an optional base table holding every value of the
     percentile columns under the same names (for example ``flats`` for
-    ``rooms``).  Checking its distinct counts is a cheap scan that spares the
-    check a run of ``df``'s own upstream joins.
+    ``rooms``).  Checking its distinct counts is a cheap scan that, when it
+    shows few distinct values, spares the summary pass altogether.
     """
+    if not specs:
+        raise ValueError("no percentile requested")
     by = list(by)
     columns = sorted({s.column for s in specs.values()})
-    if _all_groups_small(_long_values(df, specs, by), by, small_group_distinct, value_source, columns):
-        return df.groupBy(*by).agg(*aggregates, *_builtin_aggregates(specs))
-    sums = df.groupBy(*by).agg(*aggregates)
-    values = _distributed(_long_values(df, specs, by), specs, by, accuracy)
-    return join_on_keys(sums, values, by, "left")
+    single_pass = df.groupBy(*by).agg(*aggregates, *_builtin_aggregates(specs))
+    if value_source is not None and _source_is_small(value_source, columns, small_group_distinct):
+        return single_pass
+    summary = materialize(
+        df.groupBy(*by).agg(*aggregates, *_summary_aggregates(specs, columns, accuracy)),
+        "percentile-summary",
+    )
+    limit = small_group_distinct // 2
+    too_many = [F.col(f"__pct_distinct{i}") > limit for i in range(len(columns))]
+    large = summary.where(_any_of(too_many))
+    if large.limit(1).count() == 0:
+        return single_pass
+    values = _exact_from_summary(_long_values(df, specs, by), summary, specs, by, columns, accuracy)
+    measures = summary.drop(*_summary_names(columns))
+    return join_on_keys(measures, values, by, "left")
 
 
-def _exact_from_values(long: DataFrame, specs: dict[str, Percentile], by: list[str], accuracy: int) -> DataFrame:
-    delta = 3.0 / accuracy
-    probabilities = sorted(
-        {max(0.0, s.p - delta) for s in specs.values()} | {min(1.0, s.p + delta) for s in specs.values()}
-    )
-    index = {p: i for i, p in enumerate(probabilities)}
-    stats = long.groupBy(*by, _C).agg(
-        F.count(F.lit(1)).alias(_N),
-        F.percentile_approx(_V, probabilities, accuracy).alias(_Q),
-    )
+def _any_of(conditions: list[Column]) -> Column:
+    result = conditions[0]
+    for condition in conditions[1:]:
+        result = result | condition
+    return result
+
 
-    targets = F.array(
-        *[
+def _exact_from_summary(
+    long: DataFrame,
+    summary: DataFrame,
+    specs: dict[str, Percentile],
+    by: list[str],
+    columns: list[str],
+    accuracy: int,
+) -> DataFrame:
+    delta = 3.0 / accuracy
+    index = {c: {p: j for j, p in enumerate(_sketch_probabilities(specs, c, delta))} for c in columns}
+    targets = []
+    for name, s in specs.items():
+        i = columns.index(s.column)
+        sketch = F.col(f"{_Q}{i}")
+        targets.append(
             F.struct(
+                F.lit(s.column).alias(_C),
                 F.lit(name).alias(_S),
-                F.lit(s.column).alias("__pct_spec_column"),
                 F.lit(Decimal(repr(s.p))).alias("__pct_p"),
                 F.lit(s.kind == "cont").alias(_CONT),
-                F.lit(index[max(0.0, s.p - delta)]).alias("__pct_lo_index"),
-                F.lit(index[min(1.0, s.p + delta)]).alias("__pct_hi_index"),
+                F.col(f"{_N}{i}").alias(_N),
+                F.get(sketch, F.lit(index[s.column][max(0.0, s.p - delta)])).alias(_LO),
+                F.get(sketch, F.lit(index[s.column][min(1.0, s.p + delta)])).alias(_HI),
             )
-            for name, s in specs.items()
-        ]
-    )
+        )
     n = F.col(_N)
     p = F.col("__pct_p")
     position = p * (n - 1)
     disc_rank = F.greatest(F.ceil(p * n).cast("long"), F.lit(1).cast("long"))
     bounds = (
-        stats.select(*by, _C, _N, _Q, F.inline(targets))
-        .where(F.col("__pct_spec_column") == F.col(_C))
+        summary.select(*by, F.inline(F.array(*targets)))
+        .where(F.col(_N) > 0)
         .select(
             *by,
             _C,
             _S,
             _CONT,
-            F.get(F.col(_Q), F.col("__pct_lo_index")).alias(_LO),
-            F.get(F.col(_Q), F.col("__pct_hi_index")).alias(_HI),
+            _LO,
+            _HI,
             F.when(F.col(_CONT), F.floor(position).cast("long") + 1).otherwise(disc_rank).alias(_R1),
             F.when(F.col(_CONT), F.ceil(position).cast("long") + 1).otherwise(disc_rank).alias(_R2),
             F.when(F.col(_CONT), (position - F.floor(position)).cast("double"))

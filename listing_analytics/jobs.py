@@ -152,6 +152,10 @@ def days_on_market_by_price_band(spark, location):
     return activity.days_on_market_by_price_band(_tables(spark, location))
 
 
+def unit_price_deciles_by_band(spark, location):
+    return activity.unit_price_deciles_by_band(_tables(spark, location))
+
+
 def activity_report_row_accounting(spark, location):
     return activity.activity_report_row_accounting(_tables(spark, location))
 

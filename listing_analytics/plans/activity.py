@@ -445,3 +445,32 @@ def days_on_market_by_price_band(tables: ListingTables) -> DataFrame:
         E.percent("_fast", n).alias("fast_pct"),
         E.percent("_active", n).alias("active_pct"),
     ).orderBy("region", "price_band")
+
+
+# Unit-price deciles of unit_price_deciles_by_band: output column and probability.
+UNIT_PRICE_DECILES = {f"p{10 * k}": k / 10 for k in range(1, 10)}
+
+
+def unit_price_deciles_by_band(tables: ListingTables) -> DataFrame:
+    """Exact unit-price deciles per region and time-on-market band.
+
+    The activity report gives each band's mean unit price; the deciles show
+    how the whole price distribution shifts between fast and slow sales.
+    Over clean town listings of 2015-2018 with a defined unit price: per
+    region and band, the listing count and the exact discrete 10th to 90th
+    unit-price percentiles (the ``ceil(p*n)``-th smallest value), rounded to
+    whole roubles.  Unit prices have many distinct values, so the
+    percentiles take the distributed ranking path: a sketch per group, then
+    exact ranks among the values near each target.
+    """
+    rows = activity_rows(tables).where(F.col("price_per_sqm").isNotNull())
+    specs = {name: Percentile("price_per_sqm", p, "disc") for name, p in UNIT_PRICE_DECILES.items()}
+    stats = aggregate_with_percentiles(
+        rows, ["region", "activity_category"], [F.count(F.lit(1)).alias("listing_count")], specs
+    )
+    return stats.orderBy("region", E.activity_order()).select(
+        "region",
+        "activity_category",
+        "listing_count",
+        *[E.round_half_up(name, 0).alias(name) for name in UNIT_PRICE_DECILES],
+    )

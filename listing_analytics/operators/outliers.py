@@ -34,7 +34,7 @@ FLAG_COLUMNS = ["fails_area", "fails_rooms", "fails_balcony", "fails_ceiling"]
 
 def outlier_limits(flats: DataFrame) -> DataFrame:
     """One row with the five limits; NULL where a column has no value."""
-    limits = exact_percentiles(flats, LIMITS)
+    limits = exact_percentiles(flats, LIMITS, value_source=flats)
     one_row = flats.sparkSession.range(1).select(F.lit(1).alias("__one"))
     row = one_row.join(limits, F.lit(True), "left").select(
         *[F.col(name).cast("double").alias(name) for name in LIMITS]

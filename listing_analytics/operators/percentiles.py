@@ -201,6 +201,7 @@ def exact_percentiles(
     by=(),
     accuracy: int = 10000,
     small_group_distinct: int = SMALL_GROUP_DISTINCT,
+    value_source: DataFrame | None = None,
 ) -> DataFrame:
     """Exact percentiles of one or more columns per group.
 
@@ -208,7 +209,8 @@ def exact_percentiles(
     row per group that has a non-NULL value in at least one requested column.
     A percentile whose column has no value in a group is NULL; groups with no
     value at all are absent, so left-join the result onto the group list.
-    NULL group keys form a group.
+    NULL group keys form a group.  ``value_source`` is as for
+    ``aggregate_with_percentiles``.
     """
     if not specs:
         raise ValueError("no percentile requested")
@@ -221,6 +223,7 @@ def exact_percentiles(
         specs,
         accuracy=accuracy,
         small_group_distinct=small_group_distinct,
+        value_source=value_source,
     )
     return result.where(F.col("__pct_rows") > 0).drop("__pct_rows")
 

@@ -73,6 +73,7 @@ _K = "__pct_k"
 _X1 = "__pct_x1"
 _X2 = "__pct_x2"
 _OUT = "__pct_out"
+_PID = "__pct_slice_id"
 
 _NEG_INF = float("-inf")
 
@@ -80,6 +81,10 @@ _NEG_INF = float("-inf")
 # Spark's built-in exact aggregates, whose buffer holds one entry per distinct value.
 SMALL_GROUP_DISTINCT = 100_000
 
+# The most candidate values one ranking task may hold before the candidates are
+# ranked in range-partitioned slices (the whole-group fallback always is).
+MAX_WINDOW_ROWS = 2_000_000
+
 
 @dataclass(frozen=True)
 class Percentile:
@@ -122,8 +127,11 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") ->
 def _ranked_values(candidates: DataFrame, group: list[str]) -> DataFrame:
     """Picks, per group, the values at ranks ``r1`` and ``r2`` from (key, multiplicity) rows."""
     running = Window.partitionBy(*group).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, 0)
-    cum = F.sum(_K).over(running)
-    with_cum = candidates.withColumn("__pct_cum", cum)
+    return _picks(candidates.withColumn("__pct_cum", F.sum(_K).over(running)), group)
+
+
+def _picks(with_cum: DataFrame, group: list[str]) -> DataFrame:
+    """Per group, the values whose running count first reaches ranks ``r1`` and ``r2``."""
     prev = F.col("__pct_cum") - F.col(_K)
     hit1 = F.when((prev < F.col(_R1)) & (F.col("__pct_cum") >= F.col(_R1)), F.col(_KEY))
     hit2 = F.when((prev < F.col(_R2)) & (F.col("__pct_cum") >= F.col(_R2)), F.col(_KEY))
@@ -132,6 +140,34 @@ def _ranked_values(candidates: DataFrame, group: list[str]) -> DataFrame:
     )
 
 
+def _ranked_values_balanced(candidates: DataFrame, group: list[str]) -> DataFrame:
+    """The same picks as ``_ranked_values`` with no group held whole by one task.
+
+    Candidates are range-partitioned on (group, value), so every partition
+    holds a contiguous, similarly sized slice of the sorted candidates, even
+    inside a group that holds most rows.  Per-partition totals (a few rows per
+    group) give each slice its rank offset by a running sum in partition
+    order, and the running sum inside a slice adds that offset.  The slices
+    are written to the checkpoint folder so that partition numbers stay fixed
+    between the two reads.
+    """
+    ranged = materialize(
+        candidates.repartitionByRange(*group, _KEY).withColumn(_PID, F.spark_partition_id()),
+        "percentile-slices",
+    )
+    before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy(*group, _PID)
+        .agg(F.sum(_K).alias("__pct_slice"))
+        .select(*group, _PID, F.coalesce(F.sum("__pct_slice").over(before), F.lit(0)).alias("__pct_offset"))
+    )
+    running = Window.partitionBy(*group, _PID).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, 0)
+    with_cum = join_on_keys(ranged, offsets, [*group, _PID]).withColumn(
+        "__pct_cum", F.col("__pct_offset") + F.sum(_K).over(running)
+    )
+    return _picks(with_cum, group)
+
+
 def _interpolated() -> Column:
     x1, x2, frac = F.col(_X1), F.col(_X2), F.col(_FR)
     cont = F.when(x1 == x2, x1).otherwise((F.lit(1.0) - frac) * x1 + frac * x2)
@@ -202,6 +238,7 @@ def exact_percentiles(
     accuracy: int = 10000,
     small_group_distinct: int = SMALL_GROUP_DISTINCT,
     value_source: DataFrame | None = None,
+    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """Exact percentiles of one or more columns per group.
 
@@ -224,6 +261,7 @@ def exact_percentiles(
         accuracy=accuracy,
         small_group_distinct=small_group_distinct,
         value_source=value_source,
+        max_window_rows=max_window_rows,
     )
     return result.where(F.col("__pct_rows") > 0).drop("__pct_rows")
 
@@ -236,6 +274,7 @@ def aggregate_with_percentiles(
     accuracy: int = 10000,
     small_group_distinct: int = SMALL_GROUP_DISTINCT,
     value_source: DataFrame | None = None,
+    max_window_rows: int = MAX_WINDOW_ROWS,
 ) -> DataFrame:
     """``df.groupBy(*by).agg(*aggregates)`` plus one exact percentile column per spec.
 
@@ -251,6 +290,10 @@ def aggregate_with_percentiles(
     percentile columns under the same names (for example ``flats`` for
     ``rooms``).  Checking its distinct counts is a cheap scan that, when it
     shows few distinct values, spares the summary pass altogether.
+
+    ``max_window_rows`` bounds the candidates one ranking task may hold: when
+    some group's windows may hold more (about ``6 * n / accuracy`` values),
+    the candidates are ranked in range-partitioned slices instead.
     """
     if not specs:
         raise ValueError("no percentile requested")
@@ -268,7 +311,10 @@ def aggregate_with_percentiles(
     large = summary.where(_any_of(too_many))
     if large.limit(1).count() == 0:
         return single_pass
-    values = _exact_from_summary(_long_values(df, specs, by), summary, specs, by, columns, accuracy)
+    most = F.lit(int(max_window_rows) * int(accuracy)).cast("long")
+    wide = [F.col(f"{_N}{i}") * 6 > most for i in range(len(columns))]
+    balanced = summary.where(_any_of(wide)).limit(1).count() > 0
+    values = _exact_from_summary(_long_values(df, specs, by), summary, specs, by, columns, accuracy, balanced)
     measures = summary.drop(*_summary_names(columns))
     return join_on_keys(measures, values, by, "left")
 
@@ -287,8 +333,10 @@ def _exact_from_summary(
     by: list[str],
     columns: list[str],
     accuracy: int,
+    balanced: bool,
 ) -> DataFrame:
     delta = 3.0 / accuracy
+    ranking = _ranked_values_balanced if balanced else _ranked_values
     index = {c: {p: j for j, p in enumerate(_sketch_probabilities(specs, c, delta))} for c in columns}
     targets = []
     for name, s in specs.items():
@@ -336,7 +384,7 @@ def _exact_from_summary(
         .groupBy(*group, _R1, _R2, _FR, _CONT, _KEY)
         .agg(F.count(F.lit(1)).alias(_K))
     )
-    picked = materialize(_ranked_values(candidates, group), "percentile-ranks")
+    picked = materialize(ranking(candidates, group), "percentile-ranks")
     valid = (
         F.col(_X1).isNotNull()
         & F.col(_X2).isNotNull()
@@ -353,7 +401,7 @@ def _exact_from_summary(
             .groupBy(*group, _R1, _R2, _FR, _CONT, _KEY)
             .agg(F.count(F.lit(1)).alias(_K))
         )
-        rescued = _ranked_values(full, group).select(*group, _interpolated().alias(_OUT))
+        rescued = _ranked_values_balanced(full, group).select(*group, _interpolated().alias(_OUT))
         values = exact.unionByName(materialize(rescued, "percentile-rescued"))
     return values.groupBy(*by).agg(
         *[F.max(F.when(F.col(_S) == name, F.col(_OUT))).alias(name) for name in specs]

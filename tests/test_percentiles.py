@@ -35,8 +35,10 @@ def builtin(df, by):
 DISTRIBUTED = 0
 
 
-def compare(df, by, accuracy=10000, small_group_distinct=DISTRIBUTED):
-    result = exact_percentiles(df, SPECS, by=by, accuracy=accuracy, small_group_distinct=small_group_distinct)
+def compare(df, by, accuracy=10000, small_group_distinct=DISTRIBUTED, max_window_rows=2_000_000):
+    result = exact_percentiles(
+        df, SPECS, by=by, accuracy=accuracy, small_group_distinct=small_group_distinct, max_window_rows=max_window_rows
+    )
     got = {tuple(r[k] for k in by): r for r in result.collect()}
     expected = {tuple(r[k] for k in by): r for r in builtin(df, by).collect()}
     for key, row in expected.items():
@@ -131,3 +133,38 @@ def test_value_source_bound_gives_the_same_answer(spark):
     plain = sorted(aggregate_with_percentiles(df, ["g"], aggs, specs, small_group_distinct=DISTRIBUTED).collect())
     bounded = sorted(aggregate_with_percentiles(df, ["g"], aggs, specs, value_source=df).collect())
     assert plain == bounded
+
+
+# Forcing the sliced ranking: every group counts as too large for one ranking task.
+SLICED = 0
+
+
+def test_sliced_ranking_with_a_hot_group_ties_and_null_keys(spark):
+    rng = random.Random(17)
+    rows = []
+    for _ in range(20000):
+        g = rng.choice(["hot", "hot", "hot", "hot", "a", None])
+        v = rng.choice([None, 7.0, 7.0, float(rng.randint(0, 5)), rng.random() * 1000])
+        rows.append((g, v))
+    rows += [("solo", 3.0), ("empty", None)]
+    df = spark.createDataFrame(rows, "g string, v double").repartition(5)
+    # Keep every range partition, so the hot group spans several slices.
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        compare(df, ["g"], max_window_rows=SLICED)
+    finally:
+        spark.conf.set(key, before)
+
+
+def test_sliced_ranking_when_windows_miss(spark):
+    rng = random.Random(23)
+    rows = [(rng.choice(["x", "y"]), rng.random()) for _ in range(5000)]
+    compare(spark.createDataFrame(rows, "g string, v double"), ["g"], accuracy=10, max_window_rows=SLICED)
+
+
+def test_sliced_ranking_of_a_global_percentile(spark):
+    rng = random.Random(29)
+    df = spark.createDataFrame([(rng.random() * 50,) for _ in range(4000)], "v double")
+    compare(df, [], max_window_rows=SLICED)

@@ -21,8 +21,12 @@ two passes over the input:
 If a window misses its target rank (the sketch guarantee failing), the group
 falls back to the same ranking over all of its distinct values, so the answer
 is exact in every case; only that rare case reads the input a third time.
-Candidate partitions hold about ``6 / accuracy * n`` distinct values, so
-raise ``accuracy`` for groups of billions of rows.
+A group's candidates number about ``6 / accuracy * n`` distinct values.
+When that could exceed ``max_window_rows`` for some group (a hot group of
+billions of rows), and always in the fallback, the candidates are
+range-partitioned on (group, value) and each slice is ranked on its own,
+offset by the running total of the slices before it, so no task holds a
+group whole.
 
 Definitions (matching SQL's ``percentile_disc`` / ``percentile_cont``):
 

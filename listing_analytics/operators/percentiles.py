@@ -312,12 +312,15 @@ def aggregate_with_percentiles(
     )
     limit = small_group_distinct // 2
     too_many = [F.col(f"__pct_distinct{i}") > limit for i in range(len(columns))]
-    large = summary.where(_any_of(too_many))
-    if large.limit(1).count() == 0:
-        return single_pass
     most = F.lit(int(max_window_rows) * int(accuracy)).cast("long")
     wide = [F.col(f"{_N}{i}") * 6 > most for i in range(len(columns))]
-    balanced = summary.where(_any_of(wide)).limit(1).count() > 0
+    flags = summary.agg(
+        F.max(_any_of(too_many).cast("int")).alias("large"),
+        F.max(_any_of(wide).cast("int")).alias("wide"),
+    ).collect()[0]
+    if not flags["large"]:
+        return single_pass
+    balanced = bool(flags["wide"])
     values = _exact_from_summary(_long_values(df, specs, by), summary, specs, by, columns, accuracy, balanced)
     measures = summary.drop(*_summary_names(columns))
     return join_on_keys(measures, values, by, "left")

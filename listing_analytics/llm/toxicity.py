@@ -16,15 +16,17 @@ from itertools import chain
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType, IntegerType
 from xxhash import xxh3_64_intdigest
 
 from listing_analytics.llm.common import broadcast_if_small
 
 FEATURE_BITS = 18
 BEGINNINGS = (5, 6)
-MAX_TOXIC, MAX_UNLABELLED = 5_000, 15_000
+MAX_TOXIC, MAX_UNLABELLED = 3_000, 9_000
 THRESHOLD = 0.3
 TELLING = 5.0
 _CACHED_WORDS = 300_000
@@ -84,21 +86,19 @@ def train_toxicity_model(
     texts = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
     texts = texts.join(broadcast_if_small(chosen), F.col("id") == F.col("chosen"))
 
-    def features(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, values = zip(*map(text_features, batch["text"])) if len(batch) else ((), ())
-            yield pd.DataFrame(
-                {"id": batch["id"], "positive": batch["positive"], "unlabelled": ~batch["only_positive"],
-                 "ids": [x.astype(np.int32) for x in ids], "vals": list(values)}
-            )
-
-    schema = documents.select(F.col(id_col).alias("id")).schema
-    sample = texts.mapInPandas(features, f"id {schema['id'].dataType.simpleString()}, positive boolean, unlabelled boolean, ids array<int>, vals array<float>")
-    rows = sample.toPandas().sort_values("id", kind="stable")
-    positive, unlabelled = rows[rows["positive"]], rows[rows["unlabelled"]]
-    if not len(positive) or not len(unlabelled):
+            found = _Sparse.of(batch.column("text").to_pylist())
+            lists = [pa.ListArray.from_arrays(pa.array(found.starts, pa.int32()), pa.array(x)) for x in (found.ids, found.values)]
+            yield pa.RecordBatch.from_arrays([*batch.select(["id", "positive", "unlabelled"]).columns, *lists], schema.names)
+
+    texts = texts.select("id", "positive", (~F.col("only_positive")).alias("unlabelled"), "text")
+    schema = texts.drop("text").schema.add("ids", ArrayType(IntegerType())).add("values", ArrayType(FloatType()))
+    sample = texts.mapInArrow(features, schema).toArrow().sort_by("id")
+    positive, unlabelled = (_Sparse.collected(sample.filter(sample[which])) for which in ("positive", "unlabelled"))
+    if len(positive.starts) < 2 or len(unlabelled.starts) < 2:
         return ToxicityModel(np.zeros(1 << FEATURE_BITS, np.float32), -30.0)
-    return _fit(_Sparse.of(positive), _Sparse.of(unlabelled), prior)
+    return _fit(positive, unlabelled, prior)
 
 
 def text_features(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -133,11 +133,18 @@ class _Sparse:
     starts: np.ndarray
 
     @classmethod
-    def of(cls, rows: pd.DataFrame) -> _Sparse:
-        empty = (np.zeros(1, np.int32), np.zeros(1, np.float32))  # reduceat needs an entry for every text
-        pairs = [(i, v) if len(i) else empty for i, v in zip(rows["ids"], rows["vals"])]
-        starts = np.cumsum([0] + [len(i) for i, _ in pairs])
-        return cls(np.concatenate([i for i, _ in pairs]), np.concatenate([v for _, v in pairs]), starts)
+    def of(cls, texts: list[str]) -> _Sparse:
+        empty = (np.zeros(1, np.int64), np.zeros(1, np.float32))  # reduceat needs an entry for every text
+        pairs = [found if len((found := text_features(text))[0]) else empty for text in texts]
+        starts = np.cumsum([0] + [len(ids) for ids, _ in pairs])
+        ids, values = zip(empty, *pairs)
+        return cls(np.concatenate(ids)[1:].astype(np.int32), np.concatenate(values)[1:], starts)
+
+    @classmethod
+    def collected(cls, rows: pa.Table) -> _Sparse:
+        ids, values = (_joined(rows[name]) for name in ("ids", "values"))
+        starts = np.r_[0, np.cumsum(ids.value_lengths().to_numpy(zero_copy_only=False))].astype(np.int64)
+        return cls(ids.flatten().to_numpy(), values.flatten().to_numpy(), starts)
 
     def batch(self, chosen: np.ndarray) -> _Sparse:
         lengths = self.starts[chosen + 1] - self.starts[chosen]
@@ -154,6 +161,10 @@ class _Sparse:
         return np.r_[np.bincount(self.ids, slopes_by_entry, 1 << FEATURE_BITS), slopes.sum()]
 
 
+def _joined(column: pa.ChunkedArray) -> pa.Array:
+    return pa.concat_arrays(column.chunks) if column.num_chunks else pa.array([], column.type)
+
+
 def _telling_features(positive: _Sparse, unlabelled: _Sparse) -> np.ndarray:
     """Whether the share of texts with a feature differs between the two samples by ``TELLING`` standard errors."""
     sizes = np.array([len(positive.starts) - 1, len(unlabelled.starts) - 1])

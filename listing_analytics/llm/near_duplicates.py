@@ -6,12 +6,16 @@
    texts agree in a register with the probability of their similarity (the
    probability Jaccard similarity, which is the usual one for unweighted sets).
 2. Banding: texts that agree in all registers of a band meet in a bucket and are
-   compared with the bucket's smallest member, not with each other.
+   compared with the bucket's most central member, not with each other.  The most
+   central one is that which meets the most texts over all bands: among copies with
+   different edits, the one with the fewest.
 3. Verification: the similarity of every such pair is computed exactly.
-4. In a bucket whose members are still in different groups, two of them may be
-   similar though neither is similar to the smallest.  Texts that are similar
-   share one of their rarest shingles, so only members of different groups that
-   share one are compared (see ``_missed_pairs``).
+4. Members that do not belong to their bucket's central text meet again among
+   themselves, until a round finds no similar pair.
+
+The comparisons thus grow with the number of texts, not with the square of a
+group's size.  A text that is similar only to a less central member of a bucket is
+the one case that this can miss.
 
 Repeated texts are compared once, however many documents have them.
 """
@@ -24,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.llm.common import connected_components, durable
@@ -70,51 +74,34 @@ def drop_near_duplicates(
 
 
 def similar_pairs(texts: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (``a``, ``b``) of contents that connect all similar texts; ``texts`` has ``content`` and ``text``."""
+    """Pairs (``a``, ``b``) of similar contents that connect each group; ``texts`` has ``content`` and ``text``."""
     signed = texts.mapInArrow(_signatures, "content long, bands array<long>")
     signed = durable(signed.groupBy("content").agg(F.first("bands").alias("bands")))
     keys = signed.select("content", F.explode("bands").alias("key"))
-    buckets = keys.groupBy("key").agg(F.min("content").alias("first"), F.count("*").alias("members")).where("members > 1")
+    buckets = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
     meetings = durable(keys.join(buckets, "key"))
-    wanted = meetings.select("content").distinct()
-    candidates = texts.join(wanted, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text"))
-    candidates = durable(candidates)
-
-    stars = meetings.where("content <> first").select(F.col("first").alias("a"), F.col("content").alias("b")).distinct()
-    found = durable(_verified(stars, candidates, similarity))
-    groups = connected_components(found).withColumnRenamed("node", "content")
-    missed = _missed_pairs(meetings.where("members > 2"), groups, candidates, similarity)
-    return found.union(_verified(missed, candidates, similarity))
-
-
-def _missed_pairs(meetings: DataFrame, groups: DataFrame, candidates: DataFrame, similarity: float) -> DataFrame:
-    """Pairs from different groups that meet in a bucket and could still be similar.
-
-    The shares of the shingles that two texts have in common sum to at least
-    their similarity.  With shingles from rare to frequent, those of a text up
-    to a share of 1 - ``similarity`` cannot be all it lacks, so two similar
-    texts share a shingle within these.
-    """
-    members = meetings.join(groups, "content", "left")
-    members = members.select("key", "content", F.coalesce("component", "content").alias("component"))
-    mixed = members.groupBy("key").agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
-    open_ = members.join(mixed, "key", "left_semi").select("content", "component").distinct()
-    shingles = candidates.join(open_, "content").select("content", "component", "text")
-    shingles = shingles.mapInArrow(_shares, "content long, component long, shingles array<struct<shingle:long,share:float>>")
-    shingles = shingles.select("content", "component", F.inline("shingles"))
-    shingles = shingles.withColumn("texts", F.count("*").over(Window.partitionBy("shingle")))
-    rarest = Window.partitionBy("content").orderBy("texts", "shingle").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.coalesce(F.sum("share").over(rarest), F.lit(0.0))
-    rare = shingles.withColumn("before", before).where((F.col("texts") > 1) & (F.col("before") <= 1 - similarity + 1e-4))
-    rare = durable(rare.select("shingle", "content", "component"))
-    # Texts outside a shingle's largest group are compared with all others that have it.
-    sizes = rare.groupBy("shingle", "component").count()
-    largest = sizes.groupBy("shingle").agg(F.max_by("component", "count").alias("largest"), F.count("*").alias("groups"))
-    outside = rare.join(largest.where("groups > 1"), "shingle").where("component <> largest")
-    left, right = outside.alias("l"), rare.alias("r")
-    different = (F.col("l.shingle") == F.col("r.shingle")) & (F.col("l.component") != F.col("r.component"))
-    pairs = left.join(right, different)
-    return pairs.select(F.least("l.content", "r.content").alias("a"), F.greatest("l.content", "r.content").alias("b")).distinct()
+    met = meetings.groupBy("content").agg(F.sum("members").alias("met"))
+    candidates = durable(texts.join(met, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text")))
+
+    members = durable(meetings.join(met, "content").select("key", "content", "met"))
+    found = _verified(_with_central(members), candidates, similarity)
+    pairs = found = durable(found)
+    while not found.isEmpty():
+        groups = connected_components(pairs).withColumnRenamed("node", "content")
+        members = members.join(groups, "content", "left").withColumn("group", F.coalesce("component", "content"))
+        central = members.groupBy("key").agg(F.max(F.struct("met", "content", "group")).alias("central"))
+        members = members.join(central, "key").where("group <> central.group").select("key", "content", "met")
+        members = durable(members)
+        found = durable(_verified(_with_central(members), candidates, similarity))
+        pairs = durable(pairs.union(found))
+    return pairs
+
+
+def _with_central(members: DataFrame) -> DataFrame:
+    """Every text of a bucket with the one that has met the most texts."""
+    central = members.groupBy("key").agg(F.max(F.struct("met", "content")).alias("central"))
+    pairs = members.join(central, "key").where("content <> central.content")
+    return pairs.select(F.col("central.content").alias("a"), F.col("content").alias("b")).distinct()
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
@@ -202,14 +189,3 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         offsets = pa.array(np.arange(0, keys.size + 1, BANDS, dtype=np.int32))
         lists = pa.ListArray.from_arrays(offsets, pa.array(keys.ravel()))
         yield pa.RecordBatch.from_arrays([batch.column("content"), lists], ["content", "bands"])
-
-
-def _shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _slices(batches):
-        found = [weighted_shingles(text) for text in batch.column("text").to_pylist()]
-        offsets = pa.array(np.cumsum([0] + [len(ids) for ids, _ in found]).astype(np.int32))
-        ids = np.concatenate([ids for ids, _ in found]).view(np.int64)
-        shares = np.concatenate([counts / counts.sum() for _, counts in found]).astype(np.float32)
-        values = pa.StructArray.from_arrays([pa.array(ids), pa.array(shares)], ["shingle", "share"])
-        lists = pa.ListArray.from_arrays(offsets, values)
-        yield pa.RecordBatch.from_arrays([batch.column("content"), batch.column("component"), lists], ["content", "component", "shingles"])

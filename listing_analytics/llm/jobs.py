@@ -12,7 +12,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listing_analytics.llm import exact_duplicates, mixing, near_duplicates, tokenization, toxicity
+from listing_analytics.llm import (
+    exact_duplicates,
+    mixing,
+    near_duplicates,
+    pages,
+    personal_data,
+    secrets,
+    tokenization,
+    toxicity,
+    vectors,
+)
 from listing_analytics.llm.common import read_table
 
 #: Documents whose id has this CRC-32 remainder by 4 are held out from training.
@@ -57,3 +67,32 @@ def toxicity_scores(spark: SparkSession, location: str) -> DataFrame:
 def exact_duplicate_groups(spark: SparkSession, location: str) -> DataFrame:
     """For every document, the one that stays of all with the same text apart from white space."""
     return exact_duplicates.exact_duplicates(read_table(spark, location, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, location: str) -> DataFrame:
+    """Counts and places of personal data per document.
+
+    Counts and ``base_sha256`` cover what the fixed patterns find; ``spans`` lists
+    all spans as kind:start:end, by kind and start.
+    """
+    found = personal_data.find_personal_data(read_table(spark, location, "documents"))
+    kinds = F.array(*[F.lit(kind) for kind in personal_data.KINDS])
+    joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(kinds, s["kind"]), s["start"], s["end"])), ",")
+    plain = F.filter("spans", lambda s: s["plain"])
+    counts = [F.size(F.filter(plain, lambda s: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(personal_data.KINDS)]
+    return found.select("doc_id", *counts, F.sha2(joined(plain), 256).alias("base_sha256"), joined(F.sort_array("spans")).alias("spans"))
+
+
+def secret_findings(spark: SparkSession, location: str) -> DataFrame:
+    """Long tokens in the documents, scored by how likely each is a secret."""
+    return secrets.find_secrets(read_table(spark, location, "documents"))
+
+
+def embedding_links(spark: SparkSession, location: str) -> DataFrame:
+    """Links between embeddings with a cosine of at least 0.95, and the groups that they connect."""
+    return vectors.linked_vectors(read_table(spark, location, "embeddings"))
+
+
+def page_texts(spark: SparkSession, location: str) -> DataFrame:
+    """The main text of every page."""
+    return pages.extract_main_text(read_table(spark, location, "pages")).withColumn("n_chars", F.length("text").cast("long"))

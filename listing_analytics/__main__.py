@@ -16,6 +16,16 @@ from listing_analytics import jobs
 from listing_analytics.sources import sinks
 
 
+def parameter(text: str) -> int | float | str:
+    """A job parameter from the command line: a number if it reads as one."""
+    for kind in (int, float):
+        try:
+            return kind(text)
+        except ValueError:
+            pass
+    return text
+
+
 def main(argv=None) -> None:
     parser = argparse.ArgumentParser(prog="listing_analytics", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?")
@@ -30,7 +40,7 @@ def main(argv=None) -> None:
         return
     if not args.location:
         parser.error("a tables folder is required")
-    parameters = dict(p.split("=", 1) for p in args.param)
+    parameters = {name: parameter(value) for name, value in (p.split("=", 1) for p in args.param)}
     spark = SparkSession.builder.appName(f"listing_analytics {args.job}").getOrCreate()
     result = jobs.run(spark, args.job, args.location, **parameters)
     if args.save:

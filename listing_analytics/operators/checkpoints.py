@@ -1,37 +1,37 @@
-"""Cutting lineage by writing intermediate tables to the cluster's checkpoint folder.
+"""Cutting lineage in the cluster's checkpoint folder.
 
 Multi-pass operators (the exact percentiles, for one) read their input more
-than once.  Writing that input once as Parquet under the session's checkpoint
-directory (``spark.checkpoint.dir``, shared storage on a cluster) means the
-upstream joins run once, the later passes scan narrow files, and a lost
-executor only costs the recomputation of its own tasks.  Small results
-written this way also carry exact sizes, so the planner broadcasts them.
-
-Files are written under ``<checkpoint dir>/listing_analytics/`` with a unique
-name per table and left there for the checkpoint folder's own retention.
+than once.  A checkpoint means the upstream joins run once and a lost executor
+only costs the recomputation of its own tasks.  Spark removes checkpoint files
+that nothing uses any more when ``spark.cleaner.referenceTracking.cleanCheckpoints``
+is set.
 """
 
 from __future__ import annotations
 
-import uuid
+import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def scratch_location(spark: SparkSession) -> str:
-    """The session's checkpoint directory, or a folder under the warehouse when none is set."""
-    directory = spark.sparkContext.getCheckpointDir()
-    if not directory:
-        directory = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
-    if not directory:
-        warehouse = spark.conf.get("spark.sql.warehouse.dir")
-        directory = f"{warehouse.rstrip('/')}/_checkpoints"
-    return f"{directory.rstrip('/')}/listing_analytics"
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The session's checkpoint folder, which all executors must share.
 
+    A cluster must name it in ``spark.checkpoint.dir``; only a single-process
+    session without that setting gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if folder is None:
+            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
+                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+            folder = tempfile.mkdtemp(prefix="checkpoint-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
-def materialize(df: DataFrame, label: str) -> DataFrame:
-    """Writes ``df`` once as Parquet under the checkpoint folder and returns it read back."""
-    spark = df.sparkSession
-    path = f"{scratch_location(spark)}/{label}-{uuid.uuid4().hex}"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+
+def materialize(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the checkpoint folder."""
+    checkpoint_folder(df.sparkSession)
+    return df.checkpoint()

@@ -39,7 +39,7 @@ def outlier_limits(flats: DataFrame) -> DataFrame:
     row = one_row.join(limits, F.lit(True), "left").select(
         *[F.col(name).cast("double").alias(name) for name in LIMITS]
     )
-    return materialize(row, "outlier-limits")
+    return materialize(row)
 
 
 def _passes(condition: Column) -> Column:

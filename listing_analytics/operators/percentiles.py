@@ -156,8 +156,7 @@ def _ranked_values_balanced(candidates: DataFrame, group: list[str]) -> DataFram
     between the two reads.
     """
     ranged = materialize(
-        candidates.repartitionByRange(*group, _KEY).withColumn(_PID, F.spark_partition_id()),
-        "percentile-slices",
+        candidates.repartitionByRange(*group, _KEY).withColumn(_PID, F.spark_partition_id())
     )
     before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
     offsets = (
@@ -307,8 +306,7 @@ def aggregate_with_percentiles(
     if value_source is not None and _source_is_small(value_source, columns, small_group_distinct):
         return single_pass
     summary = materialize(
-        df.groupBy(*by).agg(*aggregates, *_summary_aggregates(specs, columns, accuracy)),
-        "percentile-summary",
+        df.groupBy(*by).agg(*aggregates, *_summary_aggregates(specs, columns, accuracy))
     )
     limit = small_group_distinct // 2
     too_many = [F.col(f"__pct_distinct{i}") > limit for i in range(len(columns))]
@@ -391,7 +389,7 @@ def _exact_from_summary(
         .groupBy(*group, _R1, _R2, _FR, _CONT, _KEY)
         .agg(F.count(F.lit(1)).alias(_K))
     )
-    picked = materialize(ranking(candidates, group), "percentile-ranks")
+    picked = materialize(ranking(candidates, group))
     valid = (
         F.col(_X1).isNotNull()
         & F.col(_X2).isNotNull()
@@ -409,7 +407,7 @@ def _exact_from_summary(
             .agg(F.count(F.lit(1)).alias(_K))
         )
         rescued = _ranked_values_balanced(full, group).select(*group, _interpolated().alias(_OUT))
-        values = exact.unionByName(materialize(rescued, "percentile-rescued"))
+        values = exact.unionByName(materialize(rescued))
     return values.groupBy(*by).agg(
         *[F.max(F.when(F.col(_S) == name, F.col(_OUT))).alias(name) for name in specs]
     )

@@ -33,6 +33,12 @@ SLICE_COLUMNS = [
 SUMMARY_COLUMNS = ["listing_count", "active_count", "avg_price_per_sqm", "avg_area", "median_days"]
 
 
+def _names(values) -> list[str]:
+    """A single name or number, or several, as a list of names."""
+    several = isinstance(values, (list, tuple, set, frozenset))
+    return [str(value) for value in (values if several else [values])]
+
+
 def market_slice(
     tables: ListingTables,
     date_from=None,
@@ -48,9 +54,9 @@ def market_slice(
         ads = ads.where(F.col("first_day_exposition") <= F.lit(E.as_date(date_to)))
     flats = with_lookups(tables.flats, tables).withColumn("room_class", E.room_class())
     if room_classes is not None:
-        flats = flats.where(F.col("room_class").isin(list(room_classes)))
+        flats = flats.where(F.col("room_class").isin(_names(room_classes)))
     if cities is not None:
-        flats = flats.where(F.col("city").isin(list(cities)))
+        flats = flats.where(F.col("city").isin(_names(cities)))
     rows = (
         distinct_listings(ads)
         .join(flats, "id")

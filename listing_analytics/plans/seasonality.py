@@ -206,20 +206,21 @@ def supply_demand_gap(seasonality: DataFrame) -> DataFrame:
 
 
 def seasonal_price_spread(seasonality: DataFrame) -> DataFrame:
-    """Spread of the monthly mean unit price over the year: publications, removals, pooled."""
-    values = seasonality.select(
-        F.inline(
-            F.array(
-                F.struct(F.lit("publication").alias("series"), F.col("avg_price_per_sqm_pub").alias("price")),
-                F.struct(F.lit("removal").alias("series"), F.col("avg_price_per_sqm_rem").alias("price")),
-                F.struct(F.lit("pooled").alias("series"), F.col("avg_price_per_sqm_pub").alias("price")),
-                F.struct(F.lit("pooled").alias("series"), F.col("avg_price_per_sqm_rem").alias("price")),
-            )
-        )
-    )
-    per_series = values.groupBy("series").agg(
-        F.min("price").alias("min_price"), F.max("price").alias("max_price")
+    """Spread of the monthly mean unit price over the year: publications, removals, pooled.
+
+    Always three rows; prices are NULL where no month has any.
+    """
+    pub, rem = "avg_price_per_sqm_pub", "avg_price_per_sqm_rem"
+    limits = seasonality.agg(
+        F.min(pub).alias("pub_lo"), F.max(pub).alias("pub_hi"), F.min(rem).alias("rem_lo"), F.max(rem).alias("rem_hi")
     )
+    series = [
+        ("publication", F.col("pub_lo"), F.col("pub_hi")),
+        ("removal", F.col("rem_lo"), F.col("rem_hi")),
+        ("pooled", F.least("pub_lo", "rem_lo"), F.greatest("pub_hi", "rem_hi")),
+    ]
+    rows = [F.struct(F.lit(name).alias("series"), lo.alias("min_price"), hi.alias("max_price")) for name, lo, hi in series]
+    per_series = limits.select(F.inline(F.array(*rows)))
     lo, hi = F.col("min_price"), F.col("max_price")
     spread = E.round_ratio((hi - lo) * 100, lo, 2)
     order = F.when(F.col("series") == "publication", 1).when(F.col("series") == "removal", 2).otherwise(3)

@@ -14,14 +14,12 @@ names, order and types (partition columns included) survive the round trip.
 from __future__ import annotations
 
 import datetime as _dt
-import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 SNAPSHOT_PREFIX = "snapshot="
-_SNAPSHOT = re.compile(r"/snapshot=([^/]+)/")
 
 
 def new_run_id() -> str:
@@ -58,9 +56,15 @@ def read_snapshot(spark: SparkSession, path: str, schema: T.StructType) -> DataF
 
 
 def latest_snapshot(spark: SparkSession, location: str) -> str:
-    """Path of the newest snapshot of the table at ``location``."""
-    files = spark.read.parquet(location).inputFiles()
-    runs = {m.group(1) for m in (_SNAPSHOT.search(f) for f in files) if m}
+    """Path of the newest complete snapshot of the table at ``location``, which may be empty.
+
+    Only the snapshots' folders are listed, not their files.
+    """
+    jvm = spark._jvm.org.apache.hadoop.fs
+    folder = jvm.Path(location)
+    system = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    written = system.globStatus(jvm.Path(folder, f"{SNAPSHOT_PREFIX}*/_SUCCESS")) or []
+    runs = {status.getPath().getParent().getName().removeprefix(SNAPSHOT_PREFIX) for status in written}
     if not runs:
         raise FileNotFoundError(f"no snapshot under {location}")
     return snapshot_path(location, max(runs))

@@ -64,8 +64,8 @@ def table_path(location: str, name: str) -> str:
 def apply_schema(df: DataFrame, schema: T.StructType, name: str = "table") -> DataFrame:
     """Casts the declared columns of ``df`` to ``schema``; extra columns follow unchanged.
 
-    Casting uses Spark's ANSI cast, so an uncastable value raises when the
-    rows are read.  A declared column that is absent raises immediately.
+    An uncastable value raises when the rows are read, whether or not the
+    session uses ANSI mode.  A declared column that is absent raises immediately.
     """
     present = set(df.columns)
     missing = [f.name for f in schema.fields if f.name not in present]
@@ -76,7 +76,10 @@ def apply_schema(df: DataFrame, schema: T.StructType, name: str = "table") -> Da
     for field in schema.fields:
         column = F.col(field.name)
         if df.schema[field.name].dataType != field.dataType:
-            column = column.cast(field.dataType)
+            typed_value = column.try_cast(field.dataType)
+            error = F.raise_error(F.lit(f"{name}: a value of {field.name} is not of type {field.dataType.simpleString()}"))
+            lost = column.isNotNull() & typed_value.isNull()
+            column = F.when(lost, error.cast(field.dataType)).otherwise(typed_value)
         typed.append(column.alias(field.name))
     extra = [F.col(c) for c in df.columns if c not in declared]
     return df.select(*typed, *extra)

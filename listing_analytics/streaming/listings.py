@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions import expressions as E
 from listing_analytics.sources import sinks
-from listing_analytics.sources.tables import ADVERTISEMENT_SCHEMA
+from listing_analytics.sources.tables import ADVERTISEMENT_SCHEMA, apply_schema
 
 MONTHLY_SCHEMA = "month_start date, publish_count bigint, active_count bigint"
 
@@ -30,16 +30,19 @@ def listing_stream(
     max_files_per_trigger: int | None = None,
     file_filter: str | None = None,
 ) -> DataFrame:
-    """Listing rows arriving as Parquet files in the folder ``source``, with the declared schema.
+    """Listing rows arriving as Parquet files in the folder ``source``, typed as the batch intake types them.
 
+    The files already there tell which columns are stored: a missing declared
+    column fails, others are cast, and extra columns follow unchanged.
     ``file_filter`` (a glob on file names) limits the stream to matching files.
     """
-    reader = spark.readStream.schema(ADVERTISEMENT_SCHEMA)
+    files = spark.read.option("pathGlobFilter", file_filter) if file_filter else spark.read
+    reader = spark.readStream.schema(files.parquet(source).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     if file_filter:
         reader = reader.option("pathGlobFilter", file_filter)
-    return reader.parquet(source)
+    return apply_schema(reader.parquet(source), ADVERTISEMENT_SCHEMA, "advertisement")
 
 
 def stream_source(spark: SparkSession, table: str) -> tuple[str, str | None]:
@@ -82,7 +85,7 @@ def ingest_listings_stream(
         .start(output)
     )
     query.awaitTermination()
-    return spark.read.schema(ADVERTISEMENT_SCHEMA).parquet(output)
+    return spark.read.schema(rows.schema).parquet(output)
 
 
 def publication_month_stats_stream(

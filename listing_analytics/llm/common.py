@@ -1,34 +1,17 @@
-"""Helpers shared by the corpus operators: durable intermediates and graph components."""
+"""Helpers shared by the corpus operators: compact intermediates and graph components."""
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-
-def checkpoint_folder(spark: SparkSession) -> str:
-    """The folder for intermediate data, shared by all executors.
-
-    A cluster must name it in ``spark.checkpoint.dir``; only a single-process
-    session without that setting gets a temporary folder.
-    """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if folder is None:
-            if not context.master.startswith("local") or context.master.startswith("local-cluster"):
-                raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
-            folder = tempfile.mkdtemp(prefix="checkpoint-")
-        context.setCheckpointDir(folder)
-    return context.getCheckpointDir()
+from listing_analytics.operators.checkpoints import materialize
 
 
-def durable(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the checkpoint folder."""
-    checkpoint_folder(df.sparkSession)
-    return df.checkpoint()
+def compact(df: DataFrame, rows: int = 50_000) -> DataFrame:
+    """``df`` kept in the checkpoint folder, then read in partitions of about ``rows`` narrow rows, so that small tables cause few files."""
+    df = materialize(df)
+    return df.coalesce(df.count() // rows + 1)
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -46,7 +29,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the number of edges, however many links one node has.
     """
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    links = durable(links.distinct())
+    links = compact(links.distinct())
     state = _fingerprint(links)
     while state[0]:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
@@ -55,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         large = large.where("a <> b").distinct()
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = durable(small.union(lowest.select("a", F.col("low").alias("b"))).distinct())
+        links = compact(small.union(lowest.select("a", F.col("low").alias("b"))).distinct())
         before, state = state, _fingerprint(links)
         if state == before:
             break
@@ -72,6 +55,6 @@ def _fingerprint(links: DataFrame) -> tuple[int, int]:
 def broadcast_if_small(df: DataFrame, rows: int = 50_000) -> DataFrame:
     """``df`` marked for broadcasting when it has at most ``rows`` rows; otherwise Spark picks the join.
 
-    ``df`` should be durable and narrow, since its rows are counted first.
+    ``df`` should be materialized and narrow, since its rows are counted first.
     """
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df

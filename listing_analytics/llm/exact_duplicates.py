@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.common import durable
+from listing_analytics.operators.checkpoints import materialize
 
 FAN_IN = 16
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
@@ -29,7 +29,7 @@ def exact_duplicates(documents: DataFrame, *, id_col: str = "doc_id", text_col:
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = documents.select(F.col(id_col).alias("id"), F.length(text).alias("n_chars"), *_digests(text))
-    rows = durable(rows.withColumn("row", F.monotonically_increasing_id()))
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     best = F.struct((-F.col("n_chars")).alias("chars"), F.col("id").isNull().alias("no_id"), "id", "row")
     # The upper bits of the row number are the number of the partition that read the row.
     runs = rows.select("text_sha256", "check", F.shiftright("row", 33).alias("run"), best.alias("best"), F.lit(1).alias("size"))

@@ -15,7 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.common import broadcast_if_small, durable
+from listing_analytics.llm.common import broadcast_if_small
+from listing_analytics.operators.checkpoints import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 LEVELS, BITS = 5, 12
@@ -43,7 +44,7 @@ def mix_sources(
     Returns (``id_col``, ``size``, ``source_size``, ``target``, ``taken``,
     ``copies``), one row per input row.  A null text has size 0.
     """
-    sized = durable(_sized(documents, id_col, source_col, text_col).select(F.col(id_col).alias("id"), "__source", "__place", "__size"))
+    sized = materialize(_sized(documents, id_col, source_col, text_col).select(F.col(id_col).alias("id"), "__source", "__place", "__size"))
     plan = mixing_plan(sized, weights, total_share, most_copies)
     return _with_copies(sized, plan).select(
         F.col("id").alias(id_col),
@@ -67,7 +68,7 @@ def repeat_to_mix(
 ) -> DataFrame:
     """The rows of ``documents`` as the mix takes them: left out, once or repeated, with all their columns."""
     sized = _sized(documents, id_col, source_col, text_col)
-    plan = mixing_plan(durable(sized.select("__source", "__place", "__size")), weights, total_share, most_copies)
+    plan = mixing_plan(materialize(sized.select("__source", "__place", "__size")), weights, total_share, most_copies)
     copies = _with_copies(sized, plan).withColumn("__copy", F.explode(F.array_repeat(F.lit(1), F.col("__copies").cast("int"))))
     return copies.select(*[F.col(f"`{name}`") for name in documents.columns])
 
@@ -103,14 +104,14 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float], total_share: float,
     target = F.least(F.col("most").cast("double"), F.max("share").over(Window.partitionBy()) * F.col("weight"))
     sources = sources.withColumn("__target", target)
     whole = F.when(F.col("__total") > 0, F.floor(F.col("__target") / F.col("__total"))).otherwise(0)
-    sources = durable(sources.select("__source", "__total", "__target", whole.alias("__whole")))
+    sources = materialize(sources.select("__source", "__total", "__target", whole.alias("__whole")))
 
     edges = sources.select("__source", F.lit(0).cast("long").alias("low"), (F.col("__target") - F.col("__whole") * F.col("__total")).alias("left"))
     for level in range(1, LEVELS + 1):
-        edges = durable(_refined(sized, edges, (LEVELS - level) * BITS))
+        edges = materialize(_refined(sized, edges, (LEVELS - level) * BITS))
     # One place is left per source; its documents are taken if that comes closer to the target.
     threshold = F.col("low") + F.when(F.col("words") - F.col("left") < F.col("left"), 1).otherwise(0)
-    return durable(sources.join(edges.select("__source", threshold.alias("__threshold")), "__source", "left"))
+    return materialize(sources.join(edges.select("__source", threshold.alias("__threshold")), "__source", "left"))
 
 
 def _refined(sized: DataFrame, edges: DataFrame, shift: int) -> DataFrame:

@@ -31,7 +31,8 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.common import connected_components, durable
+from listing_analytics.llm.common import compact, connected_components
+from listing_analytics.operators.checkpoints import materialize
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -76,24 +77,24 @@ def drop_near_duplicates(
 def similar_pairs(texts: DataFrame, similarity: float) -> DataFrame:
     """Pairs (``a``, ``b``) of similar contents that connect each group; ``texts`` has ``content`` and ``text``."""
     signed = texts.mapInArrow(_signatures, "content long, bands array<long>")
-    signed = durable(signed.groupBy("content").agg(F.first("bands").alias("bands")))
+    signed = materialize(signed.groupBy("content").agg(F.first("bands").alias("bands")))
     keys = signed.select("content", F.explode("bands").alias("key"))
     buckets = keys.groupBy("key").agg(F.count("*").alias("members")).where("members > 1")
-    meetings = durable(keys.join(buckets, "key"))
+    meetings = compact(keys.join(buckets, "key"))
     met = meetings.groupBy("content").agg(F.sum("members").alias("met"))
-    candidates = durable(texts.join(met, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text")))
+    candidates = materialize(texts.join(met, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text")))
 
-    members = durable(meetings.join(met, "content").select("key", "content", "met"))
+    members = compact(meetings.join(met, "content").select("key", "content", "met"))
     found = _verified(_with_central(members), candidates, similarity)
-    pairs = found = durable(found)
+    pairs = found = compact(found)
     while not found.isEmpty():
         groups = connected_components(pairs).withColumnRenamed("node", "content")
         members = members.join(groups, "content", "left").withColumn("group", F.coalesce("component", "content"))
         central = members.groupBy("key").agg(F.max(F.struct("met", "content", "group")).alias("central"))
         members = members.join(central, "key").where("group <> central.group").select("key", "content", "met")
-        members = durable(members)
-        found = durable(_verified(_with_central(members), candidates, similarity))
-        pairs = durable(pairs.union(found))
+        members = compact(members)
+        found = compact(_verified(_with_central(members), candidates, similarity))
+        pairs = compact(pairs.union(found))
     return pairs
 
 

@@ -18,7 +18,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.common import broadcast_if_small, durable
+from listing_analytics.llm.common import broadcast_if_small
+from listing_analytics.operators.checkpoints import materialize
 
 CONTAINERS = frozenset("html body main article section div td center".split())
 #: Elements that start a block of text of their own.
@@ -64,7 +65,7 @@ def extract_main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str
     votes = source.select("host", "html").mapInArrow(_best_paths, "host string, path string")
     votes = votes.where("path <> ''").groupBy("host", "path").count()
     first = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), F.desc(F.length("path")), "path"))
-    winners = durable(votes.withColumn("place", first).where("place = 1").select("host", "path"))
+    winners = materialize(votes.withColumn("place", first).where("place = 1").select("host", "path"))
     schema = pages.select(F.col(id_col), F.col(url_col)).schema.add("text", "string")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.common import durable
+from listing_analytics.operators.checkpoints import materialize
 
 SHORTEST = 16
 VALUE = r"[A-Za-z0-9_+/=-]{16,}"
@@ -82,7 +82,7 @@ def train_secret_model(labelled: DataFrame, dictionary: list[str]) -> PipelineMo
     """
     columns = ["value", "path", "before", "earlier", "after", "label"]
     pick = lambda label: labelled.where(F.col("label") == label).select(*columns).orderBy(F.xxhash64(*columns), *columns).limit(MAX_LABELLED)
-    sample = durable(with_features(pick(1.0).union(pick(0.0)), dictionary))
+    sample = materialize(with_features(pick(1.0).union(pick(0.0)), dictionary))
     if sample.select("label").distinct().count() < 2:
         return None
     hasher = FeatureHasher(inputCols=["path", "before", "earlier", "after"], outputCol="context", numFeatures=64)
@@ -99,7 +99,7 @@ def find_secrets(
 
     Without ``labelled`` findings, the documents' own are labelled by ``assigned_to_key``.
     """
-    findings = durable(secret_candidates(documents, id_col=id_col, text_col=text_col, path_col=path_col))
+    findings = materialize(secret_candidates(documents, id_col=id_col, text_col=text_col, path_col=path_col))
     dictionary = frequent_words(documents, text_col=text_col)
     model = train_secret_model(assigned_to_key(findings) if labelled is None else labelled, dictionary)
     scored = findings.withColumn("score", F.lit(0.0))

@@ -18,7 +18,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.common import broadcast_if_small, connected_components, durable
+from listing_analytics.llm.common import broadcast_if_small, connected_components
+from listing_analytics.operators.checkpoints import materialize
 
 COSINE = 0.95
 SAMPLE = 20_000
@@ -73,7 +74,7 @@ def linked_vectors(embeddings: DataFrame, *, cosine: float = COSINE, id_col: str
     length = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
     usable = usable.where(F.size("vector") == (length["length"] if length else 0))
     usable = usable.withColumn("content", F.xxhash64(F.transform("vector", lambda x: x + 0.0)))
-    unique = durable(usable.groupBy("content").agg(F.first("vector").alias("vector"), F.count("*").alias("copies")))
+    unique = materialize(usable.groupBy("content").agg(F.first("vector").alias("vector"), F.count("*").alias("copies")))
     pairs = _searched(unique, cosine) if length else unique.selectExpr("content", "0L links", "content root")
     links = pairs.groupBy("content").agg(F.sum("links").alias("links"))
     components = connected_components(pairs.select(F.col("content").alias("a"), F.col("root").alias("b")))
@@ -83,7 +84,7 @@ def linked_vectors(embeddings: DataFrame, *, cosine: float = COSINE, id_col: str
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
         F.coalesce("component", "content").alias("component"),
     )
-    members = durable(usable.select("id", "content").join(found, "content").select("id", "n_links", "component"))
+    members = materialize(usable.select("id", "content").join(found, "content").select("id", "n_links", "component"))
     smallest = members.groupBy("component").agg(F.min("id").alias("component_id"))
     linked = members.join(smallest, "component").select("id", "n_links", "component_id")
     alone = rows.select("id").join(members.select(F.col("id").alias("found")).distinct(), F.col("id").eqNullSafe(F.col("found")), "left_anti")
@@ -107,11 +108,11 @@ def _searched(unique: DataFrame, cosine: float) -> DataFrame:
             yield batch[["content", "copies", "vector"]].assign(probes=list(probes.astype(np.int32)), codes=[c.tobytes() for c in codes])
 
     schema = "content long, copies long, vector array<double>, probes array<int>, codes binary"
-    placed_ = durable(unique.mapInPandas(placed, schema))
+    placed_ = materialize(unique.mapInPandas(placed, schema))
     stored = placed_.withColumn("list", F.col("probes")[0])
     queries = placed_.select("content", "vector", F.explode("probes").alias("list"))
     blocks = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    sizes = broadcast_if_small(durable(blocks(stored, "stored_blocks").join(blocks(queries, "query_blocks"), "list")))
+    sizes = broadcast_if_small(materialize(blocks(stored, "stored_blocks").join(blocks(queries, "query_blocks"), "list")))
     own = lambda count: F.pmod(F.xxhash64("content"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
     stored = stored.join(sizes, "list").select(
@@ -149,7 +150,7 @@ def _searched(unique: DataFrame, cosine: float) -> DataFrame:
         return pd.concat([counted, pd.DataFrame({"content": nodes, "links": 0, "root": nodes[root]})])
 
     keys = ["list", "s", "q"]
-    return durable(queries.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(compare, "content long, links long, root long"))
+    return materialize(queries.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(compare, "content long, links long, root long"))
 
 
 def _unit(vectors) -> np.ndarray:

@@ -11,9 +11,9 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from listing_analytics.llm import common, exact_duplicates, mixing, near_duplicates, tokenization, toxicity
+from listing_analytics.operators.checkpoints import checkpoint_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,7 +55,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All stages applied to the table ``documents`` of ``sf_dir``."""
     docs = common.read_table(spark, sf_dir, "documents")
-    folder = f"{common.checkpoint_folder(spark)}/corpus-{uuid.uuid4().hex}"
+    folder = f"{checkpoint_folder(spark)}/corpus-{uuid.uuid4().hex}"
     for number, (_, stage) in enumerate(STAGES):
         path = f"{folder}/{number}"
         stage(spark, docs, sf_dir).write.parquet(path)

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from listing_analytics.operators.checkpoints import materialize
 
+LINKS_PER_PARTITION = 50_000
 
-def compact(df: DataFrame, rows: int = 50_000) -> DataFrame:
+
+def compact(df: DataFrame, rows: int = LINKS_PER_PARTITION) -> DataFrame:
     """``df`` kept in the checkpoint folder, then read in partitions of about ``rows`` narrow rows, so that small tables cause few files."""
     df = materialize(df)
     return df.coalesce(df.count() // rows + 1)
@@ -31,14 +33,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     links = compact(links.distinct())
     state = _fingerprint(links)
+    # Later steps of a round read the shuffled links in as few partitions as the round began with.
+    parts = state[0] // LINKS_PER_PARTITION + 1
     while state[0]:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         lowest = both.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
         large = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        large = large.where("a <> b").distinct()
+        large = large.where("a <> b").coalesce(parts).distinct().coalesce(parts)
         lowest = large.groupBy("a").agg(F.min("b").alias("low"))
         small = large.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        links = compact(small.union(lowest.select("a", F.col("low").alias("b"))).distinct())
+        links = compact(small.union(lowest.select("a", F.col("low").alias("b"))).coalesce(2 * parts).distinct())
         before, state = state, _fingerprint(links)
         if state == before:
             break

@@ -5,8 +5,8 @@ The package turns the four listing tables (``advertisement``, ``flats``,
 outlier limits by exact percentiles, time-on-market segments, publication
 and removal seasonality, data-quality quarantines and dashboard extracts.
 
-Every report is a lazy DataFrame built from built-in Spark expressions, so
-the same code runs on a laptop and on a cluster.  ``listing_analytics.jobs``
+Reports are built from built-in Spark expressions, so the same code runs on
+a laptop and on a cluster; those with percentiles run a job when called.  ``listing_analytics.jobs``
 exposes each report as a function of ``(spark, location)``.
 """
 

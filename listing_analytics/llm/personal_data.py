@@ -188,7 +188,7 @@ def fit(examples: list[tuple[str, list[Span]]], epochs: int = 6, rate: float = 0
         for words in stretches(text):
             ends = {min(end, len(text)): (kind, start) for kind, start, end in spans}
             right = {(i, n): ends[stop][0] for i, (_, stop) in enumerate(words, 1) if stop in ends
-                     for n in range(1, min(MAX_WORDS, i) + 1) if abs(words[i - n][0] - ends[stop][1]) <= 1}
+                     for n in range(1, min(MAX_WORDS, i) + 1) if abs(words[i - n][0] - ends[stop][1]) <= 1}
             prepared.append((_segments(text, words), right))
     for _ in range(epochs):
         for segments, right in prepared:

@@ -40,7 +40,7 @@ def secret_candidates(documents: DataFrame, *, id_col: str = "doc_id", text_col:
     return found.select(
         "id", "place", F.regexp_extract(near(0), VALUE, 0).alias("value"), "path",
         near(-1).alias("before"), near(-2).alias("earlier"), near(1).alias("after"),
-    )
+    )
 
 
 def frequent_words(documents: DataFrame, *, text_col: str = "text") -> list[str]:

@@ -34,7 +34,7 @@ def test_learned_spans_and_odd_rows(spark):
     number = lambda: f"({rng.randint(100, 999)}) 555-{rng.randint(1000, 9999)}"
     # Made-up contact details among words and harmless numbers.
     kinds = [lambda: f"+1 {number()}", lambda: f"a.{rng.randint(1, 99)}@mail.example.com", lambda: f"version {rng.randint(1, 9)}.0.",
-             lambda: f"{rng.randint(1, 250)}.7.7.{rng.randint(1, 250)}", lambda: f"token {rng.getrandbits(160):040x}"]
+             lambda: f"{rng.randint(1, 250)}.7.7.{rng.randint(1, 250)}", lambda: f"token {rng.getrandbits(160):040x}"]
     data = [(i, f"some words {rng.choice(kinds)()} and more {rng.choice(kinds)()}", "x") for i in range(1500)]
     homely = {2000 + i: f"call {number()} soon" for i in range(50)}
     clean = {3000 + i: f"chapter {i} of {i + 7}, 19{i + 10}." for i in range(50)}

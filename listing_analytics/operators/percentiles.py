@@ -1,32 +1,22 @@
 """Exact percentiles that scale with the table, not with the size of one task.
 
 Spark's exact ``percentile``/``median`` aggregates keep every distinct value of
-a group in one aggregation buffer, so a large group with many distinct values
-lands in a single task.  This operator computes the same exact answers in
-two passes over the input:
-
-1. The report's own aggregation per group also builds, per requested column,
-   the exact count ``n`` of non-NULL values, a HyperLogLog estimate of their
-   distinct count and a bounded-memory quantile sketch
-   (``percentile_approx``).  This small per-group summary is written to the
-   checkpoint folder (``operators.checkpoints``).
-2. For every requested percentile the sketch gives a value window
-   ``[lo, hi]`` a few sketch errors wide around the target rank.  One more
-   aggregation counts, per group, the values below ``lo`` as a single row and
-   the distinct values inside the window with their multiplicities.  Hot
-   values collapse to one row in the map-side partial aggregation.  A running
-   sum over that small candidate set (one window partition per group and
-   percentile) finds the exact value(s) at the target rank(s).
-
-If a window misses its target rank (the sketch guarantee failing), the group
-falls back to the same ranking over all of its distinct values, so the answer
-is exact in every case; only that rare case reads the input a third time.
-A group's candidates number about ``6 / accuracy * n`` distinct values.
-When that could exceed ``max_window_rows`` for some group (a hot group of
-billions of rows), and always in the fallback, the candidates are
-range-partitioned on (group, value) and each slice is ranked on its own,
-offset by the running total of the slices before it, so no task holds a
-group whole.
+a group in one aggregation buffer.  That suits measurements with few distinct
+values, such as rooms or floors (``FEW_VALUES``), so those use the built-in
+aggregates.  All other columns are ranked in two passes over the input:
+
+1. The report's own aggregation also builds, per column and group, the exact
+   count ``n`` of non-NULL values and a bounded-memory quantile sketch
+   (``percentile_approx``).  The sketch gives every requested percentile a
+   window of values a few sketch errors wide around its target rank.
+2. One more aggregation counts the distinct values inside the windows, about
+   ``6 / accuracy * n`` of them, and how many values lie between the windows'
+   lower ends.  Running sums over these counts find the values at the target
+   ranks.  Each window is cut into ``SLICES`` ranges that are summed on their
+   own, so no task holds a large group whole.
+
+Should a window miss its target rank, the second pass runs again with windows
+that span all values, so the answer is exact in every case.
 
 Definitions (matching SQL's ``percentile_disc`` / ``percentile_cont``):
 
@@ -35,20 +25,9 @@ Definitions (matching SQL's ``percentile_disc`` / ``percentile_cont``):
 
 Ranks are computed with decimal arithmetic, so ``ceil(0.99*100)`` is 99.
 
-Small groups: when every group's estimated number of distinct values
-(HyperLogLog, 2% relative error) is below half of ``small_group_distinct``,
-the answer comes from Spark's built-in exact aggregates in one lazy pass that
-also computes the report's other measures.  Their buffer holds one entry per
-distinct value, which that check bounds, and a hot value is a single entry
-however many rows carry it.  Measurements such as rooms, balconies, ceilings
-or durations usually take this path.  When a base table holding every value
-of the columns is known (``value_source``), a cheap distinct count over it
-decides this before any pass over the input.
-
-Nothing is cached: each pass re-reads the input, whose plan Spark prunes to
-the few columns it needs, and a lost executor only costs its own tasks.  The
-call runs the summary job eagerly; the DataFrame it returns reads the small
-summary and rank tables.
+Nothing is cached: each pass reads the input again, pruned to the few columns
+it needs.  A call that ranks a column runs both passes; the DataFrame it
+returns reads their small results from the checkpoint folder.
 """
 
 from __future__ import annotations
@@ -61,33 +40,19 @@ from pyspark.sql import functions as F
 
 from listing_analytics.operators.checkpoints import materialize
 
+# Measurements with few distinct values however large the table is.
+FEW_VALUES = frozenset({"rooms", "balcony", "floor", "floors_total", "ceiling_height"})
+
+SLICES = 64
+
+# The most groups whose windows are broadcast to the input; more are joined by key.
+BROADCAST_GROUPS = 10_000
+
 _C = "__pct_column"
 _V = "__pct_value"
+_W = "__pct_windows"
 _S = "__pct_name"
-_N = "__pct_n"
-_Q = "__pct_sketch"
-_LO = "__pct_lo"
-_HI = "__pct_hi"
-_R1 = "__pct_r1"
-_R2 = "__pct_r2"
-_FR = "__pct_frac"
-_CONT = "__pct_cont"
-_KEY = "__pct_key"
-_K = "__pct_k"
-_X1 = "__pct_x1"
-_X2 = "__pct_x2"
-_OUT = "__pct_out"
-_PID = "__pct_slice_id"
-
-_NEG_INF = float("-inf")
-
-# Groups whose estimated number of distinct values stays below half of this use
-# Spark's built-in exact aggregates, whose buffer holds one entry per distinct value.
-SMALL_GROUP_DISTINCT = 100_000
-
-# The most candidate values one ranking task may hold before the candidates are
-# ranked in range-partitioned slices (the whole-group fallback always is).
-MAX_WINDOW_ROWS = 2_000_000
+_K = "__pct_count"
 
 
 @dataclass(frozen=True)
@@ -128,289 +93,151 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys, how: str = "inner") ->
     return left.join(right, condition, how).drop(*renamed.values())
 
 
-def _ranked_values(candidates: DataFrame, group: list[str]) -> DataFrame:
-    """Picks, per group, the values at ranks ``r1`` and ``r2`` from (key, multiplicity) rows."""
-    running = Window.partitionBy(*group).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, 0)
-    return _picks(candidates.withColumn("__pct_cum", F.sum(_K).over(running)), group)
-
-
-def _picks(with_cum: DataFrame, group: list[str]) -> DataFrame:
-    """Per group, the values whose running count first reaches ranks ``r1`` and ``r2``."""
-    prev = F.col("__pct_cum") - F.col(_K)
-    hit1 = F.when((prev < F.col(_R1)) & (F.col("__pct_cum") >= F.col(_R1)), F.col(_KEY))
-    hit2 = F.when((prev < F.col(_R2)) & (F.col("__pct_cum") >= F.col(_R2)), F.col(_KEY))
-    return with_cum.groupBy(*group, _R1, _R2, _FR, _CONT).agg(
-        F.max(hit1).alias(_X1), F.max(hit2).alias(_X2)
-    )
-
-
-def _ranked_values_balanced(candidates: DataFrame, group: list[str]) -> DataFrame:
-    """The same picks as ``_ranked_values`` with no group held whole by one task.
-
-    Candidates are range-partitioned on (group, value), so every partition
-    holds a contiguous, similarly sized slice of the sorted candidates, even
-    inside a group that holds most rows.  Per-partition totals (a few rows per
-    group) give each slice its rank offset by a running sum in partition
-    order, and the running sum inside a slice adds that offset.  The slices
-    are written to the checkpoint folder so that partition numbers stay fixed
-    between the two reads.
-    """
-    ranged = materialize(
-        candidates.repartitionByRange(*group, _KEY).withColumn(_PID, F.spark_partition_id())
-    )
-    before = Window.partitionBy(*group).orderBy(_PID).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy(*group, _PID)
-        .agg(F.sum(_K).alias("__pct_slice"))
-        .select(*group, _PID, F.coalesce(F.sum("__pct_slice").over(before), F.lit(0)).alias("__pct_offset"))
-    )
-    running = Window.partitionBy(*group, _PID).orderBy(_KEY).rowsBetween(Window.unboundedPreceding, 0)
-    with_cum = join_on_keys(ranged, offsets, [*group, _PID]).withColumn(
-        "__pct_cum", F.col("__pct_offset") + F.sum(_K).over(running)
-    )
-    return _picks(with_cum, group)
-
-
-def _interpolated() -> Column:
-    x1, x2, frac = F.col(_X1), F.col(_X2), F.col(_FR)
-    cont = F.when(x1 == x2, x1).otherwise((F.lit(1.0) - frac) * x1 + frac * x2)
-    return F.when(F.col(_CONT), cont).otherwise(x1)
-
-
-def _builtin_aggregates(specs: dict[str, Percentile]) -> list[Column]:
-    """Spark's exact aggregates; used only for groups with few distinct values."""
-    aggs = []
-    for name, s in specs.items():
-        if s.kind == "cont":
-            aggs.append(F.percentile(F.col(s.column).cast("double"), F.lit(s.p)).alias(name))
-        else:
-            order = f"CAST(`{s.column}` AS DOUBLE)"
-            aggs.append(F.expr(f"percentile_disc({s.p!r}) WITHIN GROUP (ORDER BY {order})").alias(name))
-    return aggs
-
-
-def _long_values(df: DataFrame, specs: dict[str, Percentile], by: list[str]) -> DataFrame:
-    """One row per group, requested column and non-NULL value."""
-    columns = sorted({s.column for s in specs.values()})
-    if len(columns) == 1:
-        long = df.select(*by, F.lit(columns[0]).alias(_C), F.col(columns[0]).cast("double").alias(_V))
-    else:
-        pairs = [F.struct(F.lit(c).alias(_C), F.col(c).cast("double").alias(_V)) for c in columns]
-        long = df.select(*by, F.inline(F.array(*pairs)))
-    return long.where(F.col(_V).isNotNull())
-
-
-def _source_is_small(source: DataFrame, columns: list[str], small_group_distinct: int) -> bool:
-    """Whether each column has few distinct values in a table holding all its values.
-
-    No group can have more distinct values than the whole column, so this
-    cheap check over one base table bounds every group at once.
-    """
-    counts = source.agg(*[F.approx_count_distinct(c, 0.02).alias(c) for c in columns]).collect()[0]
-    return all(counts[c] <= small_group_distinct // 2 for c in columns)
-
-
-def _sketch_probabilities(specs: dict[str, Percentile], column: str, delta: float) -> list[float]:
-    """The sketch probabilities bracketing every percentile requested of ``column``."""
-    chosen = [s for s in specs.values() if s.column == column]
-    return sorted({max(0.0, s.p - delta) for s in chosen} | {min(1.0, s.p + delta) for s in chosen})
-
-
-def _summary_aggregates(specs: dict[str, Percentile], columns: list[str], accuracy: int) -> list[Column]:
-    """Per requested column: non-NULL count, distinct-count estimate and quantile sketch."""
-    delta = 3.0 / accuracy
-    aggs = []
-    for i, column in enumerate(columns):
-        value = F.col(column).cast("double")
-        aggs += [
-            F.count(value).alias(f"{_N}{i}"),
-            F.approx_count_distinct(value, 0.02).alias(f"__pct_distinct{i}"),
-            F.percentile_approx(value, _sketch_probabilities(specs, column, delta), accuracy).alias(f"{_Q}{i}"),
-        ]
-    return aggs
-
-
-def _summary_names(columns: list[str]) -> list[str]:
-    return [name for i in range(len(columns)) for name in (f"{_N}{i}", f"__pct_distinct{i}", f"{_Q}{i}")]
-
-
-def exact_percentiles(
-    df: DataFrame,
-    specs: dict[str, Percentile],
-    by=(),
-    accuracy: int = 10000,
-    small_group_distinct: int = SMALL_GROUP_DISTINCT,
-    value_source: DataFrame | None = None,
-    max_window_rows: int = MAX_WINDOW_ROWS,
-) -> DataFrame:
+def exact_percentiles(df: DataFrame, specs: dict[str, Percentile], by=(), accuracy: int = 10000) -> DataFrame:
     """Exact percentiles of one or more columns per group.
 
     Returns the ``by`` columns and one column per entry of ``specs``, with one
     row per group that has a non-NULL value in at least one requested column.
     A percentile whose column has no value in a group is NULL; groups with no
     value at all are absent, so left-join the result onto the group list.
-    NULL group keys form a group.  ``value_source`` is as for
-    ``aggregate_with_percentiles``.
+    NULL group keys form a group.
     """
-    if not specs:
-        raise ValueError("no percentile requested")
     columns = sorted({s.column for s in specs.values()})
-    present = df.where(F.coalesce(*[F.col(c) for c in columns]).isNotNull())
-    result = aggregate_with_percentiles(
-        present,
-        by,
-        [F.count(F.lit(1)).alias("__pct_rows")],
-        specs,
-        accuracy=accuracy,
-        small_group_distinct=small_group_distinct,
-        value_source=value_source,
-        max_window_rows=max_window_rows,
-    )
+    present = df.where(F.coalesce(*[F.col(c).cast("double") for c in columns]).isNotNull()) if columns else df
+    rows = F.count(F.lit(1)).alias("__pct_rows")
+    result = aggregate_with_percentiles(present, by, [rows], specs, accuracy)
     return result.where(F.col("__pct_rows") > 0).drop("__pct_rows")
 
 
 def aggregate_with_percentiles(
-    df: DataFrame,
-    by,
-    aggregates: list[Column],
-    specs: dict[str, Percentile],
-    accuracy: int = 10000,
-    small_group_distinct: int = SMALL_GROUP_DISTINCT,
-    value_source: DataFrame | None = None,
-    max_window_rows: int = MAX_WINDOW_ROWS,
+    df: DataFrame, by, aggregates: list[Column], specs: dict[str, Percentile], accuracy: int = 10000
 ) -> DataFrame:
     """``df.groupBy(*by).agg(*aggregates)`` plus one exact percentile column per spec.
 
-    The first pass computes ``aggregates`` together with each group's
-    per-column summary (count, distinct estimate, sketch).  When every group
-    is small the percentiles join the other aggregates in a single lazy pass
-    instead; otherwise the candidate pass ranks the values near each target
-    and the picked values are joined to the summary by group (NULL keys
-    included).  With no ``by`` the result is one row, as for any global
-    aggregate.
-
-    ``value_source`` is an optional base table holding every value of the
-    percentile columns under the same names (for example ``flats`` for
-    ``rooms``).  Checking its distinct counts is a cheap scan that, when it
-    shows few distinct values, spares the summary pass altogether.
-
-    ``max_window_rows`` bounds the candidates one ranking task may hold: when
-    some group's windows may hold more (about ``6 * n / accuracy`` values),
-    the candidates are ranked in range-partitioned slices instead.
+    With no ``by`` the result is one row, as for any global aggregate.  The
+    result is lazy when all percentiles are of ``FEW_VALUES`` columns.
     """
     if not specs:
         raise ValueError("no percentile requested")
     by = list(by)
-    columns = sorted({s.column for s in specs.values()})
-    single_pass = df.groupBy(*by).agg(*aggregates, *_builtin_aggregates(specs))
-    if value_source is not None and _source_is_small(value_source, columns, small_group_distinct):
-        return single_pass
-    summary = materialize(
-        df.groupBy(*by).agg(*aggregates, *_summary_aggregates(specs, columns, accuracy))
-    )
-    limit = small_group_distinct // 2
-    too_many = [F.col(f"__pct_distinct{i}") > limit for i in range(len(columns))]
-    most = F.lit(int(max_window_rows) * int(accuracy)).cast("long")
-    wide = [F.col(f"{_N}{i}") * 6 > most for i in range(len(columns))]
-    flags = summary.agg(
-        F.max(_any_of(too_many).cast("int")).alias("large"),
-        F.max(_any_of(wide).cast("int")).alias("wide"),
-    ).collect()[0]
-    if not flags["large"]:
-        return single_pass
-    balanced = bool(flags["wide"])
-    values = _exact_from_summary(_long_values(df, specs, by), summary, specs, by, columns, accuracy, balanced)
-    measures = summary.drop(*_summary_names(columns))
+    ranked = {name: s for name, s in specs.items() if s.column not in FEW_VALUES}
+    few = [_builtin(s).alias(name) for name, s in specs.items() if name not in ranked]
+    columns = sorted({s.column for s in ranked.values()})
+    sketches = [_sketch(ranked, column, accuracy).alias(f"__pct_sketch{i}") for i, column in enumerate(columns)]
+    summary = df.groupBy(*by).agg(*aggregates, *few, *sketches)
+    if not ranked:
+        return summary
+    summary = materialize(summary)
+    for whole_range in (False, True):
+        windows = _windows(summary, ranked, by, columns, accuracy, whole_range)
+        if summary.count() <= BROADCAST_GROUPS:
+            windows = F.broadcast(windows)
+        found = materialize(_values_at_ranks(_counts(df, windows, by, columns), windows, by))
+        if found.where("x1 IS NULL OR x2 IS NULL").isEmpty():
+            break
+    exact = F.when(F.col("x1") == F.col("x2"), F.col("x1")).otherwise((1 - F.col("part")) * F.col("x1") + F.col("part") * F.col("x2"))
+    values = found.groupBy(*by).agg(*[F.max(F.when(F.col(_S) == name, exact)).alias(name) for name in ranked])
+    measures = summary.drop(*[f"__pct_sketch{i}" for i in range(len(columns))])
     return join_on_keys(measures, values, by, "left")
 
 
-def _any_of(conditions: list[Column]) -> Column:
-    result = conditions[0]
-    for condition in conditions[1:]:
-        result = result | condition
-    return result
+def _builtin(spec: Percentile) -> Column:
+    if spec.kind == "cont":
+        return F.percentile(F.col(spec.column).cast("double"), F.lit(spec.p))
+    return F.expr(f"percentile_disc({spec.p!r}) WITHIN GROUP (ORDER BY CAST(`{spec.column}` AS DOUBLE))")
+
+
+def _bracket(p: float, accuracy: int) -> tuple[float, float]:
+    """The sketch probabilities between which the value at ``p`` lies."""
+    return max(0.0, p - 3 / accuracy), min(1.0, p + 3 / accuracy)
+
 
+def _sketch_probabilities(specs: dict[str, Percentile], column: str, accuracy: int) -> list[float]:
+    return sorted({q for s in specs.values() if s.column == column for q in _bracket(s.p, accuracy)})
+
+
+def _sketch(specs: dict[str, Percentile], column: str, accuracy: int) -> Column:
+    """Count, range and approximate quantiles of a column's non-NULL values."""
+    value = F.col(column).cast("double")
+    quantiles = F.percentile_approx(value, _sketch_probabilities(specs, column, accuracy), accuracy)
+    return F.struct(
+        F.count(value).alias("n"), F.min(value).alias("lowest"), F.max(value).alias("highest"), quantiles.alias("quantiles")
+    )
 
-def _exact_from_summary(
-    long: DataFrame,
-    summary: DataFrame,
-    specs: dict[str, Percentile],
-    by: list[str],
-    columns: list[str],
-    accuracy: int,
-    balanced: bool,
+
+def _windows(
+    summary: DataFrame, specs: dict[str, Percentile], by: list[str], columns: list[str], accuracy: int, whole_range: bool
 ) -> DataFrame:
-    delta = 3.0 / accuracy
-    ranking = _ranked_values_balanced if balanced else _ranked_values
-    index = {c: {p: j for j, p in enumerate(_sketch_probabilities(specs, c, delta))} for c in columns}
-    targets = []
-    for name, s in specs.items():
-        i = columns.index(s.column)
-        sketch = F.col(f"{_Q}{i}")
-        targets.append(
-            F.struct(
-                F.lit(s.column).alias(_C),
-                F.lit(name).alias(_S),
-                F.lit(Decimal(repr(s.p))).alias("__pct_p"),
-                F.lit(s.kind == "cont").alias(_CONT),
-                F.col(f"{_N}{i}").alias(_N),
-                F.get(sketch, F.lit(index[s.column][max(0.0, s.p - delta)])).alias(_LO),
-                F.get(sketch, F.lit(index[s.column][min(1.0, s.p + delta)])).alias(_HI),
+    """One row per group and column with values: an array of the percentiles' value windows and target ranks."""
+    per_column = []
+    for i, column in enumerate(columns):
+        sketch, known = F.col(f"__pct_sketch{i}"), _sketch_probabilities(specs, column, accuracy)
+        windows = []
+        for name, s in specs.items():
+            if s.column != column:
+                continue
+            low, high = (F.get(sketch["quantiles"], F.lit(known.index(q))) for q in _bracket(s.p, accuracy))
+            if whole_range:
+                low, high = sketch["lowest"], sketch["highest"]
+            p = F.lit(Decimal(repr(s.p)))
+            if s.kind == "cont":
+                position = p * (sketch["n"] - 1)
+                ranks = F.floor(position) + 1, F.ceil(position) + 1, position - F.floor(position)
+            else:
+                rank = F.greatest(F.ceil(p * sketch["n"]), F.lit(1))
+                ranks = rank, rank, F.lit(0)
+            r1, r2, part = (rank.cast(kind) for rank, kind in zip(ranks, ("long", "long", "double")))
+            windows.append(
+                F.struct(F.lit(name).alias(_S), low.alias("low"), high.alias("high"), r1.alias("r1"), r2.alias("r2"), part.alias("part"))
             )
-        )
-    n = F.col(_N)
-    p = F.col("__pct_p")
-    position = p * (n - 1)
-    disc_rank = F.greatest(F.ceil(p * n).cast("long"), F.lit(1).cast("long"))
-    bounds = (
-        summary.select(*by, F.inline(F.array(*targets)))
-        .where(F.col(_N) > 0)
+        per_column.append(F.struct(F.lit(column).alias(_C), sketch["n"].alias("n"), F.array(*windows).alias(_W)))
+    return summary.select(*by, F.inline(F.array(*per_column))).where("n > 0").drop("n")
+
+
+def _counts(df: DataFrame, windows: DataFrame, by: list[str], columns: list[str]) -> DataFrame:
+    """How often each value inside a window occurs, and how many values lie above the lower ends of how many windows.
+
+    Rows of the second kind have no window name; their value is that number of windows.
+    """
+    pairs = [F.struct(F.lit(c).alias(_C), F.col(c).cast("double").alias(_V)) for c in columns]
+    values = df.select(*by, F.inline(F.array(*pairs))).where(F.col(_V).isNotNull())
+    value = F.col(_V)
+    inside = F.filter(_W, lambda w: (w["low"] <= value) & (value <= w["high"]))
+    inside = F.transform(inside, lambda w: F.struct(w[_S].alias(_S), value.alias("value")))
+    passed = F.size(F.filter(_W, lambda w: w["low"] <= value)).cast("double")
+    position = F.array(F.struct(F.lit(None).cast("string").alias(_S), passed.alias("value")))
+    placed = join_on_keys(values, windows, [*by, _C]).select(*by, _C, F.inline(F.concat(position, inside)))
+    return materialize(placed.groupBy(*by, _C, _S, "value").agg(F.count(F.lit(1)).alias(_K)))
+
+
+def _values_at_ranks(counts: DataFrame, windows: DataFrame, by: list[str]) -> DataFrame:
+    """Per group and percentile, the values ``x1`` and ``x2`` at its ranks; NULL where its window misses them."""
+    group = [*by, _S]
+    lower = F.size(F.filter(_W, lambda w: w["low"] < F.col("low")))
+    targets = windows.select(*by, _C, _W, F.inline(_W)).select(*by, _C, F.col(_S).alias("target"), "low", "high", "r1", "r2", "part", lower.alias("lower"))
+    width = F.col("high") - F.col("low")
+    piece = F.least(F.floor((F.col("value") - F.col("low")) / width * SLICES), F.lit(SLICES - 1))
+    piece = F.when((width > 0) & (width < float("inf")), piece).otherwise(0)
+    below = F.col(_S).isNull()
+    rows = (
+        join_on_keys(counts, targets, [*by, _C])
+        .where((F.col(_S) == F.col("target")) | (below & (F.col("value") <= F.col("lower"))))
         .select(
             *by,
-            _C,
-            _S,
-            _CONT,
-            _LO,
-            _HI,
-            F.when(F.col(_CONT), F.floor(position).cast("long") + 1).otherwise(disc_rank).alias(_R1),
-            F.when(F.col(_CONT), F.ceil(position).cast("long") + 1).otherwise(disc_rank).alias(_R2),
-            F.when(F.col(_CONT), (position - F.floor(position)).cast("double"))
-            .otherwise(F.lit(0.0))
-            .alias(_FR),
-        )
-    )
-
-    group = [*by, _C, _S]
-    marked = join_on_keys(long, bounds, [*by, _C]).where(F.col(_V) <= F.col(_HI))
-    candidates = (
-        marked.withColumn(
-            _KEY, F.when(F.col(_V) < F.col(_LO), F.lit(_NEG_INF)).otherwise(F.col(_V))
-        )
-        .groupBy(*group, _R1, _R2, _FR, _CONT, _KEY)
-        .agg(F.count(F.lit(1)).alias(_K))
-    )
-    picked = materialize(ranking(candidates, group))
-    valid = (
-        F.col(_X1).isNotNull()
-        & F.col(_X2).isNotNull()
-        & (F.col(_X1) > F.lit(_NEG_INF))
-    )
-    exact = picked.where(valid).select(*group, _interpolated().alias(_OUT))
-
-    values = exact
-    missed = picked.where(~valid).select(*group, _R1, _R2, _FR, _CONT)
-    if missed.limit(1).count() > 0:
-        full = (
-            join_on_keys(long, missed, [*by, _C])
-            .withColumn(_KEY, F.col(_V))
-            .groupBy(*group, _R1, _R2, _FR, _CONT, _KEY)
-            .agg(F.count(F.lit(1)).alias(_K))
+            F.col("target").alias(_S),
+            *["r1", "r2", "part", _K],
+            F.when(below, -1).otherwise(piece).alias("slice"),
+            F.when(~below, F.col("value")).alias("value"),
         )
-        rescued = _ranked_values_balanced(full, group).select(*group, _interpolated().alias(_OUT))
-        values = exact.unionByName(materialize(rescued))
-    return values.groupBy(*by).agg(
-        *[F.max(F.when(F.col(_S) == name, F.col(_OUT))).alias(name) for name in specs]
     )
+    earlier = Window.partitionBy(*group).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    totals = rows.groupBy(*group, "slice").agg(F.sum(_K).alias("total"))
+    offsets = totals.select(*group, "slice", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("offset"))
+    so_far = Window.partitionBy(*group, "slice").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
+    rows = join_on_keys(rows.withColumn("reached", F.sum(_K).over(so_far)), offsets, [*group, "slice"])
+    last = F.col("offset") + F.col("reached")
+    at = lambda rank: F.max(F.when((last - F.col(_K) < F.col(rank)) & (F.col(rank) <= last), F.col("value")))
+    return rows.groupBy(*group, "part").agg(at("r1").alias("x1"), at("r2").alias("x2"))
 
 
 def approx_percentiles(

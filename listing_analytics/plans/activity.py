@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions import expressions as E
 from listing_analytics.operators.listings import DEFAULT_PERIOD, clean_listing_rows
-from listing_analytics.operators.outliers import outlier_flags
+from listing_analytics.operators.outliers import kept_condition, with_limits
 from listing_analytics.operators.percentiles import Percentile, aggregate_with_percentiles, exact_percentiles, median
 from listing_analytics.sources.tables import ListingTables
 
@@ -105,7 +105,6 @@ def segment_measures(
             F.sum("is_last_floor").alias("_last"),
         ],
         {"median_rooms": median("rooms"), "median_balconies": median("balcony")},
-        value_source=flats,
     )
     share_total = F.sum("listing_count").over(Window.partitionBy(*share_keys))
     n = F.col("listing_count")
@@ -342,8 +341,8 @@ ACCOUNTING_STAGES = [
 def activity_report_row_accounting(tables: ListingTables, period=DEFAULT_PERIOD) -> DataFrame:
     """How many listings survive each successive condition of the activity report."""
     flats = (
-        tables.flats.select("id", "city_id", "type_id")
-        .join(outlier_flags(tables.flats).select("id", "kept"), "id")
+        with_limits(tables.flats)
+        .select("id", "city_id", "type_id", kept_condition().alias("kept"))
         .join(tables.city.select("city_id", F.lit(True).alias("_has_city")), "city_id", "left")
         .join(
             tables.settlement_type.select("type_id", "type", F.lit(True).alias("_has_kind")),
@@ -459,9 +458,7 @@ def unit_price_deciles_by_band(tables: ListingTables) -> DataFrame:
     Over clean town listings of 2015-2018 with a defined unit price: per
     region and band, the listing count and the exact discrete 10th to 90th
     unit-price percentiles (the ``ceil(p*n)``-th smallest value), rounded to
-    whole roubles.  Unit prices have many distinct values, so the
-    percentiles take the distributed ranking path: a sketch per group, then
-    exact ranks among the values near each target.
+    whole roubles.
     """
     rows = activity_rows(tables).where(F.col("price_per_sqm").isNotNull())
     specs = {name: Percentile("price_per_sqm", p, "disc") for name, p in UNIT_PRICE_DECILES.items()}

@@ -82,7 +82,6 @@ def market_summary(slice_rows: DataFrame, keys: list[str], listings: DataFrame |
             E.round_half_up(E.exact_mean("total_area"), 1).alias("avg_area"),
         ],
         {"median_days": median("days_exposition")},
-        value_source=listings,
     )
     return stats.select(*keys, *SUMMARY_COLUMNS)
 

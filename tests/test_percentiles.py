@@ -9,6 +9,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from listing_analytics.operators import percentiles
 from listing_analytics.operators.percentiles import Percentile, aggregate_with_percentiles, exact_percentiles
 
 SPECS = {
@@ -31,14 +32,8 @@ def builtin(df, by):
     return df.groupBy(*by).agg(*aggs)
 
 
-# Forcing the distributed path: no group counts as small.
-DISTRIBUTED = 0
-
-
-def compare(df, by, accuracy=10000, small_group_distinct=DISTRIBUTED, max_window_rows=2_000_000):
-    result = exact_percentiles(
-        df, SPECS, by=by, accuracy=accuracy, small_group_distinct=small_group_distinct, max_window_rows=max_window_rows
-    )
+def compare(df, by, accuracy=10000):
+    result = exact_percentiles(df, SPECS, by=by, accuracy=accuracy)
     got = {tuple(r[k] for k in by): r for r in result.collect()}
     expected = {tuple(r[k] for k in by): r for r in builtin(df, by).collect()}
     for key, row in expected.items():
@@ -52,17 +47,15 @@ def compare(df, by, accuracy=10000, small_group_distinct=DISTRIBUTED, max_window
                 assert a == pytest.approx(b, rel=1e-12, abs=1e-12), (key, name, a, b)
 
 
-@pytest.mark.parametrize("small", [DISTRIBUTED, 100_000])
-def test_percentile_kinds_on_small_input(spark, small):
+def test_percentile_kinds_on_small_input(spark):
     df = spark.createDataFrame([(1.0,), (2.0,), (3.0,), (4.0,), (None,)], "v double")
-    row = exact_percentiles(df, SPECS, small_group_distinct=small).collect()[0]
+    row = exact_percentiles(df, SPECS).collect()[0]
     assert row.median == 2.5
     assert row.p99 == pytest.approx(3.97)
     assert (row.d01, row.d99) == (1.0, 4.0)
 
 
-@pytest.mark.parametrize("small", [DISTRIBUTED, 100_000])
-def test_grouped_with_ties_nulls_and_null_keys(spark, small):
+def test_grouped_with_ties_nulls_and_null_keys(spark):
     rng = random.Random(7)
     rows = []
     for _ in range(30000):
@@ -70,28 +63,26 @@ def test_grouped_with_ties_nulls_and_null_keys(spark, small):
         v = rng.choice([None, 7.0, 7.0, float(rng.randint(0, 5)), rng.random() * 1000])
         rows.append((g, v))
     rows += [("solo", 3.0), ("pair", 1.0), ("pair", 2.0), ("empty", None)]
-    compare(spark.createDataFrame(rows, "g string, v double"), ["g"], small_group_distinct=small)
+    compare(spark.createDataFrame(rows, "g string, v double"), ["g"])
 
 
 def test_global_empty_input_has_no_row(spark):
     df = spark.createDataFrame([(None,)], "v double")
-    for small in (DISTRIBUTED, 100_000):
-        assert exact_percentiles(df, SPECS, small_group_distinct=small).count() == 0
+    assert exact_percentiles(df, SPECS).count() == 0
 
 
-@pytest.mark.parametrize("small", [DISTRIBUTED, 100_000])
-def test_aggregate_with_percentiles(spark, small):
+def test_aggregate_with_percentiles(spark):
     rows = [("a", 1.0), ("a", 2.0), ("a", 4.0), ("b", None), (None, 5.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     got = {
         r.g: (r.n, r.med)
         for r in aggregate_with_percentiles(
-            df, ["g"], [F.count(F.lit(1)).alias("n")], {"med": Percentile("v", 0.5)}, small_group_distinct=small
+            df, ["g"], [F.count(F.lit(1)).alias("n")], {"med": Percentile("v", 0.5)}
         ).collect()
     }
     assert got == {"a": (3, 2.0), "b": (1, None), None: (1, 5.0)}
     empty = aggregate_with_percentiles(
-        df.where("false"), [], [F.count(F.lit(1)).alias("n")], {"med": Percentile("v", 0.5)}, small_group_distinct=small
+        df.where("false"), [], [F.count(F.lit(1)).alias("n")], {"med": Percentile("v", 0.5)}
     ).collect()
     assert [(r.n, r.med) for r in empty] == [(0, None)]
 
@@ -120,23 +111,25 @@ def test_matches_builtin_on_generated_rows(spark, rows):
 def test_result_does_not_depend_on_partitioning(spark):
     rng = random.Random(11)
     df = spark.createDataFrame([(rng.choice("pq"), rng.random()) for _ in range(3000)], "g string, v double")
-    one = sorted(exact_percentiles(df.coalesce(1), SPECS, by=["g"], small_group_distinct=DISTRIBUTED).collect())
-    many = sorted(exact_percentiles(df.repartition(13), SPECS, by=["g"], small_group_distinct=DISTRIBUTED).collect())
+    one = sorted(exact_percentiles(df.coalesce(1), SPECS, by=["g"]).collect())
+    many = sorted(exact_percentiles(df.repartition(13), SPECS, by=["g"]).collect())
     assert one == many
 
 
-def test_value_source_bound_gives_the_same_answer(spark):
+def test_few_valued_columns_equal_ranked_ones(spark):
     rng = random.Random(5)
-    df = spark.createDataFrame([(rng.choice("ab"), float(rng.randint(0, 9))) for _ in range(2000)], "g string, v double")
-    aggs = [F.count(F.lit(1)).alias("n")]
-    specs = {"med": Percentile("v", 0.5), "d": Percentile("v", 0.9, "disc")}
-    plain = sorted(aggregate_with_percentiles(df, ["g"], aggs, specs, small_group_distinct=DISTRIBUTED).collect())
-    bounded = sorted(aggregate_with_percentiles(df, ["g"], aggs, specs, value_source=df).collect())
-    assert plain == bounded
+    df = spark.createDataFrame([(rng.choice("ab"), float(rng.randint(0, 9))) for _ in range(2000)], "g string, rooms double")
+    both = {
+        f"{column}{kind}": Percentile(column, 0.9, kind) for column in ("rooms", "v") for kind in ("cont", "disc")
+    }
+    for r in aggregate_with_percentiles(df.withColumn("v", F.col("rooms")), ["g"], [F.count("*").alias("n")], both).collect():
+        assert (r.roomscont, r.roomsdisc) == (r.vcont, r.vdisc)
 
 
-# Forcing the sliced ranking: every group counts as too large for one ranking task.
-SLICED = 0
+def test_windows_that_miss_are_widened(spark, monkeypatch):
+    monkeypatch.setattr(percentiles, "_bracket", lambda p, accuracy: (0.2, 0.3))
+    rng = random.Random(31)
+    compare(spark.createDataFrame([(rng.choice("xy"), rng.random()) for _ in range(3000)], "g string, v double"), ["g"])
 
 
 def test_sliced_ranking_with_a_hot_group_ties_and_null_keys(spark):
@@ -153,7 +146,7 @@ def test_sliced_ranking_with_a_hot_group_ties_and_null_keys(spark):
     before = spark.conf.get(key)
     spark.conf.set(key, "false")
     try:
-        compare(df, ["g"], max_window_rows=SLICED)
+        compare(df, ["g"])
     finally:
         spark.conf.set(key, before)
 
@@ -161,10 +154,10 @@ def test_sliced_ranking_with_a_hot_group_ties_and_null_keys(spark):
 def test_sliced_ranking_when_windows_miss(spark):
     rng = random.Random(23)
     rows = [(rng.choice(["x", "y"]), rng.random()) for _ in range(5000)]
-    compare(spark.createDataFrame(rows, "g string, v double"), ["g"], accuracy=10, max_window_rows=SLICED)
+    compare(spark.createDataFrame(rows, "g string, v double"), ["g"], accuracy=10)
 
 
 def test_sliced_ranking_of_a_global_percentile(spark):
     rng = random.Random(29)
     df = spark.createDataFrame([(rng.random() * 50,) for _ in range(4000)], "v double")
-    compare(df, [], max_window_rows=SLICED)
+    compare(df, [])

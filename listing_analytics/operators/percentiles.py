@@ -130,7 +130,7 @@ def aggregate_with_percentiles(
     summary = materialize(summary)
     for whole_range in (False, True):
         windows = _windows(summary, ranked, by, columns, accuracy, whole_range)
-        if summary.count() <= BROADCAST_GROUPS:
+        if not by or summary.count() <= BROADCAST_GROUPS:
             windows = F.broadcast(windows)
         found = materialize(_values_at_ranks(_counts(df, windows, by, columns), windows, by))
         if found.where("x1 IS NULL OR x2 IS NULL").isEmpty():

@@ -8,6 +8,8 @@ import io
 import pytest
 
 from listing_analytics import jobs
+from listing_analytics.operators import percentiles
+from listing_analytics.operators.checkpoints import materialize
 from listing_analytics.plans import profiling, quality
 from tests.conftest import location
 from tests.helpers import build_tables, flat, listing
@@ -35,9 +37,12 @@ def test_period_reaches_the_listing_scan(spark):
     assert "LessThan(first_day_exposition,2019-01-01)" in text
 
 
-def test_numeric_profile_scans_flats_once(spark):
-    text = plan_text(jobs.numeric_profile(spark, location("sf0.01")))
-    assert text.count("flats.parquet]") == 1
+def test_numeric_profile_scans_flats_twice_for_all_columns(spark, monkeypatch):
+    """One pass for the measures and sketches, one for the values near the ranks; none per column."""
+    plans = []
+    monkeypatch.setattr(percentiles, "materialize", lambda df: plans.append(plan_text(df)) or materialize(df))
+    plans.append(plan_text(jobs.numeric_profile(spark, location("sf0.01"))))
+    assert sum(text.count("flats.parquet]") for text in plans) == 2
 
 
 def test_lookups_are_broadcast(spark):

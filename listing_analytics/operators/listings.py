@@ -70,11 +70,6 @@ def clean_listing_rows(
     return listings.join(flats, "id")
 
 
-def listings_with_flat(tables: ListingTables, period=None) -> DataFrame:
-    """Distinct listings that have a flat, with the flat's columns."""
-    return listings_in_period(tables, period).join(tables.flats, "id")
-
-
 def with_lookups(df: DataFrame, tables: ListingTables) -> DataFrame:
     """Adds settlement name ``city`` and kind name ``type``; NULL for NULL or unmatched keys."""
     return df.join(tables.city, "city_id", "left").join(tables.settlement_type, "type_id", "left")

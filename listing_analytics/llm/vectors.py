@@ -2,11 +2,13 @@
 
 An inverted list holds the vectors nearest to one coarse centre.  A vector is
 stored there as codes: the nearest of 256 centres in each part of its residual.
-Every vector searches the ``PROBES`` lists nearest to it.  Looking up the codes in
-tables of dot products gives each similarity up to the length of the coding error,
-so only vectors that may reach the threshold are compared exactly.
+Every vector searches all lists that can hold one similar enough (see
+``VectorIndex.reached``).  Looking up the codes in tables of dot products gives each
+similarity up to the length of the coding error, so only vectors that may reach the
+threshold are compared exactly.  No link is missed.
 
-Equal vectors are searched once.  Lists are cut into blocks of bounded size.
+Equal vectors are searched once.  Neighbouring lists share a shelf, and shelves are
+cut into blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -23,7 +25,6 @@ from listing_analytics.operators.checkpoints import materialize
 
 COSINE = 0.95
 SAMPLE = 20_000
-PROBES = 24
 PARTS = 8
 BLOCK = 2_000
 
@@ -42,9 +43,27 @@ class VectorIndex:
         residuals = sample - centres[_nearest(sample, centres)]
         return cls(centres, [_centres(part, 256, rng) for part in np.array_split(residuals, PARTS, axis=1)])
 
-    def probes(self, vectors: np.ndarray) -> np.ndarray:
-        """The lists to search for each vector, nearest first."""
-        return np.argsort(_distances(vectors, self.centres), axis=1, kind="stable")[:, :PROBES]
+    def reached(self, vectors: np.ndarray, radii: np.ndarray, cosine: float) -> np.ndarray:
+        """Which lists (columns) can hold a vector of at least ``cosine`` to each of ``vectors`` (rows).
+
+        Such a vector is at most ``reach`` away.  It lies within its list's radius, and
+        nearer to its list's centre than to any other, so the searching vector is at most
+        ``reach`` beyond the plane halfway between that centre and its own nearest one.
+        """
+        reach = max(2 - 2 * cosine, 0.0) ** 0.5
+        squares = np.maximum((vectors**2).sum(axis=1, keepdims=True) + _distances(vectors, self.centres), 0)
+        own = self.centres[squares.argmin(axis=1)]
+        apart = np.sqrt(np.maximum((own**2).sum(axis=1, keepdims=True) + _distances(own, self.centres), 0))
+        near = squares - squares.min(axis=1, keepdims=True) <= 2 * reach * apart + 1e-6
+        return near & (np.sqrt(squares) <= radii + reach + 1e-6)
+
+    def shelves(self, sizes: np.ndarray) -> np.ndarray:
+        """The shelf of every list: neighbouring lists with about ``BLOCK`` vectors together."""
+        groups = _centres(self.centres, min(len(sizes), int(sizes.sum()) // BLOCK + 1), np.random.default_rng(0))
+        order = np.argsort(_nearest(self.centres, groups), kind="stable")
+        shelves = np.empty(len(sizes), np.int32)
+        shelves[order] = (np.cumsum(sizes[order]) - sizes[order]) // BLOCK
+        return shelves
 
     def codes(self, vectors: np.ndarray, lists: np.ndarray) -> np.ndarray:
         residuals = np.array_split(vectors - self.centres[lists], PARTS, axis=1)
@@ -103,20 +122,32 @@ def _searched(unique: DataFrame, cosine: float) -> DataFrame:
     def placed(batches):
         for batch in batches:
             vectors = _unit(batch["vector"])
-            probes = index.value.probes(vectors)
-            codes = index.value.codes(vectors, probes[:, 0])
-            yield batch[["content", "copies", "vector"]].assign(probes=list(probes.astype(np.int32)), codes=[c.tobytes() for c in codes])
-
-    schema = "content long, copies long, vector array<double>, probes array<int>, codes binary"
-    placed_ = materialize(unique.mapInPandas(placed, schema))
-    stored = placed_.withColumn("list", F.col("probes")[0])
-    queries = placed_.select("content", "vector", F.explode("probes").alias("list"))
-    blocks = lambda rows, name: rows.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
-    sizes = broadcast_if_small(materialize(blocks(stored, "stored_blocks").join(blocks(queries, "query_blocks"), "list")))
+            own = _nearest(vectors, index.value.centres)
+            codes = index.value.codes(vectors, own)
+            distance = np.linalg.norm(vectors - index.value.centres[own], axis=1)
+            yield batch[["content", "copies", "vector"]].assign(list=own.astype(np.int32), distance=distance, codes=[c.tobytes() for c in codes])
+
+    stored = materialize(unique.mapInPandas(placed, "content long, copies long, vector array<double>, list int, distance double, codes binary"))
+    filled = stored.groupBy("list").agg(F.count("*").alias("size"), F.max("distance").alias("radius")).toPandas()
+    sizes, radii = np.zeros(len(index.value.centres), np.int64), np.full(len(index.value.centres), -np.inf)
+    sizes[filled["list"]], radii[filled["list"]] = filled["size"], filled["radius"]
+    shelves = index.value.shelves(sizes)
+
+    def searching(batches):
+        for batch in batches:
+            reached = index.value.reached(_unit(batch["vector"]), radii, cosine)
+            yield batch.assign(shelves=[np.unique(shelves[lists]) for lists in reached])
+
+    queries = stored.select("content", "vector").mapInPandas(searching, "content long, vector array<double>, shelves array<int>")
+    queries = materialize(queries).select("content", "vector", F.explode("shelves").alias("shelf"))
+    stored = stored.withColumn("shelf", F.get(F.lit(shelves.tolist()), F.col("list")))
+    blocks = lambda rows, name: rows.groupBy("shelf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias(name))
+    blocks_ = broadcast_if_small(materialize(blocks(stored, "stored_blocks").join(blocks(queries, "query_blocks"), "shelf")))
     own = lambda count: F.pmod(F.xxhash64("content"), F.col(count)).cast("int")
     every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
-    stored = stored.join(sizes, "list").select(
-        F.col("list").alias("list"),
+    stored = stored.join(blocks_, "shelf").select(
+        "shelf",
+        "list",
         own("stored_blocks").alias("s"),
         every("query_blocks").alias("q"),
         F.col("content").alias("stored"),
@@ -124,32 +155,37 @@ def _searched(unique: DataFrame, cosine: float) -> DataFrame:
         F.col("copies").alias("copies"),
         F.col("codes").alias("codes"),
     )
-    queries = queries.join(sizes, "list").select("list", every("stored_blocks").alias("s"), own("query_blocks").alias("q"), "content", "vector")
+    queries = queries.join(blocks_, "shelf").select("shelf", every("stored_blocks").alias("s"), own("query_blocks").alias("q"), "content", "vector")
 
     def compare(key: tuple, x: pd.DataFrame, y: pd.DataFrame) -> pd.DataFrame:
         if not len(x) or not len(y):
             return pd.DataFrame({"content": [], "links": [], "root": []}, dtype="int64")
-        number = int(key[0])
         a, b = _unit(x["vector"]), _unit(y["stored_vector"])
         codes = np.frombuffer(b"".join(y["codes"]), np.uint8).reshape(len(y), PARTS)
-        error = np.linalg.norm(b - index.value.decoded(codes, number), axis=1)
         ids_a, ids_b = x["content"].to_numpy(), y["stored"].to_numpy()
-        i, j = np.nonzero(index.value.estimated_cosines(a, codes, number) >= cosine - error - 1e-9)
+        reached, places = index.value.reached(a, radii, cosine), []
+        for number, members in y.groupby("list").indices.items():
+            searching = np.flatnonzero(reached[:, number])
+            error = np.linalg.norm(b[members] - index.value.decoded(codes[members], number), axis=1)
+            i, j = np.nonzero(index.value.estimated_cosines(a[searching], codes[members], number) >= cosine - error - 1e-9)
+            places.append((searching[i], members[j]))
+        i, j = (np.concatenate(side) for side in zip(*places))
         exact = np.concatenate([np.einsum("ij,ij->i", a[i[k : k + 50_000]], b[j[k : k + 50_000]]) for k in range(0, len(i) + 1, 50_000)])
         same = (exact >= cosine) & (ids_a[i] != ids_b[j])
         i, j = i[same], j[same]
         links = np.bincount(i, y["copies"].to_numpy()[j], len(x)).astype(np.int64)
-        nodes, place = np.unique(np.r_[ids_a[i], ids_b[j]], return_inverse=True)
-        left, right = place[: len(i)], place[len(i) :]
+        nodes, place = np.unique(np.r_[ids_a, ids_b], return_inverse=True)
+        left, right = place[: len(x)][i], place[len(x) :][j]
         root, before = np.arange(len(nodes)), None
         while before is None or (root != before).any():
             before = root.copy()
             np.minimum.at(root, left, root[right])
             np.minimum.at(root, right, root[left])
         counted = pd.DataFrame({"content": ids_a, "links": links, "root": ids_a})[links > 0]
-        return pd.concat([counted, pd.DataFrame({"content": nodes, "links": 0, "root": nodes[root]})])
+        linked = np.bincount(left, minlength=len(nodes)) + np.bincount(right, minlength=len(nodes)) > 0
+        return pd.concat([counted, pd.DataFrame({"content": nodes[linked], "links": 0, "root": nodes[root[linked]]})])
 
-    keys = ["list", "s", "q"]
+    keys = ["shelf", "s", "q"]
     return materialize(queries.groupBy(*keys).cogroup(stored.groupBy(*keys)).applyInPandas(compare, "content long, links long, root long"))
 
 

@@ -1,4 +1,4 @@
-"""Links between embeddings against all pairs, on a small table with odd vectors."""
+"""Links between embeddings against all pairs: odd vectors, and a large group of near copies."""
 
 import numpy as np
 
@@ -23,13 +23,25 @@ def test_links_equal_those_of_all_pairs(spark):
     close = unit @ unit.T >= 0.95
     np.fill_diagonal(close, False)
     links = np.array([out[i].n_links for i in range(len(x))])
-    assert (links <= close.sum(1)).all() and links.sum() >= 0.99 * close.sum()
+    assert (links == close.sum(1)).all()
     group = np.arange(len(x))
     while True:
         lowest = np.minimum(group, np.where(close, group, len(x)).min(1))
         if (lowest == group).all():
             break
         group = lowest
-    assert np.mean([out[i].component_id == group[i] for i in range(len(x))]) > 0.99
+    assert np.mean([out[i].component_id == group[i] for i in range(len(x))]) == 1
     assert all(r.kept == (r.vec_id == r.component_id) for r in out.values())
     assert linked_vectors(frame.where("false")).collect() == []
+
+
+def test_large_group_of_near_copies_is_linked_whole(spark):
+    rng = np.random.default_rng(3)
+    x = rng.normal(size=(21_000, 32))
+    x[:7000] = x[0] + rng.normal(size=(7000, 32)) * 0.13 * np.linalg.norm(x[0]) / 32**0.5
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    out = {r.vec_id: r.n_links for r in linked_vectors(frame).collect()}
+    unit = x / np.linalg.norm(x, axis=1, keepdims=True)
+    expected = np.concatenate([(unit[k : k + 1000] @ unit.T >= 0.95).sum(axis=1) - 1 for k in range(0, len(x), 1000)])
+    assert expected[:7000].min() > 5000
+    assert [out[i] for i in range(len(x))] == expected.tolist()

@@ -1,6 +1,6 @@
 """Secrets in texts: long tokens, with false findings removed by a random forest.
 
-A finding is a word with a run of at least ``SHORTEST`` letters, digits and signs of
+A finding is a run, within a word, of at least ``SHORTEST`` letters, digits and signs of
 common encodings.  Most are ordinary long words.  The forest tells secrets from them
 by length, changes between kinds of characters, the part covered by the corpus's
 frequent words, the path the text comes from and the neighbouring words.  It learns
@@ -26,21 +26,27 @@ KEY_NAMES = r"(?i)token|secret|password|passwd|api_?key|access_?key|credential"
 
 
 def secret_candidates(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """Findings of every whole text: (``id``, ``place`` of the word, ``value``, ``path``, ``before``, ``earlier``, ``after``).
+    """Findings of every whole text: (``id``, ``place`` of the word, ``run`` in it, ``value``, ``path``, ``before``, ``earlier``, ``after``).
 
-    Neighbours are the words around the finding, signs at their ends included; a
-    missing neighbour or path is an empty string.  A null text has no findings.
+    Every run of a word is a finding; ``run`` numbers them from 0.  Neighbours are
+    the words around the finding, signs at their ends included; a missing neighbour
+    or path is an empty string.  A null text has no findings.
     """
     words = F.split(F.coalesce(F.col(text_col), F.lit("")), r"\s+")
     source = documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(path_col).cast("string"), F.lit("")).alias("path"), words.alias("words"))
-    long_enough = lambda i: (F.length(F.get("words", i)) >= SHORTEST) & F.get("words", i).rlike(VALUE)
+    near = lambda place: F.coalesce(F.get("words", place), F.lit(""))
+    long_enough = lambda place: (F.length(near(place)) >= SHORTEST) & near(place).rlike(VALUE)
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), long_enough)
-    found = source.select("id", "path", "words", F.explode(places).alias("place"))
-    near = lambda step: F.coalesce(F.get("words", F.col("place") + step), F.lit(""))
-    return found.select(
-        "id", "place", F.regexp_extract(near(0), VALUE, 0).alias("value"), "path",
-        near(-1).alias("before"), near(-2).alias("earlier"), near(1).alias("after"),
-    )
+
+    def findings(place: Column) -> Column:
+        values = F.regexp_extract_all(near(place), F.lit(VALUE), F.lit(0))
+        return F.transform(values, lambda value, run: F.struct(
+            place.alias("place"), run.alias("run"), value.alias("value"),
+            near(place - 1).alias("before"), near(place - 2).alias("earlier"), near(place + 1).alias("after"),
+        ))
+
+    found = source.select("id", "path", F.inline(F.flatten(F.transform(places, findings))))
+    return found.select("id", "place", "run", "value", "path", "before", "earlier", "after")
 
 
 def frequent_words(documents: DataFrame, *, text_col: str = "text") -> list[str]:
@@ -95,7 +101,7 @@ def train_secret_model(labelled: DataFrame, dictionary: list[str]) -> PipelineMo
 def find_secrets(
     documents: DataFrame, labelled: DataFrame | None = None, *, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source"
 ) -> DataFrame:
-    """Every finding with its score from 0 to 1: (``id_col``, ``place``, ``value``, ``score``, ``is_secret``).
+    """Every finding with its score from 0 to 1: (``id_col``, ``place``, ``run``, ``value``, ``score``, ``is_secret``).
 
     Without ``labelled`` findings, the documents' own are labelled by ``assigned_to_key``.
     """
@@ -106,4 +112,4 @@ def find_secrets(
     if model is not None:
         scored = model.transform(with_features(findings, dictionary))
         scored = scored.withColumn("score", vector_to_array("probability")[1])
-    return scored.select(F.col("id").alias(id_col), "place", "value", "score", (F.col("score") >= 0.5).alias("is_secret"))
+    return scored.select(F.col("id").alias(id_col), "place", "run", "value", "score", (F.col("score") >= 0.5).alias("is_secret"))

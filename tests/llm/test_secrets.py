@@ -27,3 +27,11 @@ def test_held_out_accuracy_and_odd_rows(spark):
     assert sum(r.is_secret == expected[r.doc_id] for r in out) >= 595
     assert find_secrets(test.where("doc_id < 0")).collect()[0].is_secret is False
     assert find_secrets(test.where("false")).collect() == []
+
+
+def test_every_run_of_a_word_is_a_finding(spark):
+    # Made-up credentials.
+    a, b = "0a1b2c3d4e" * 4, "9f8e7d6c5b" * 4
+    text = f'see {{"token":"{a}","secret":"{b}"}} and {b}'
+    found = secret_candidates(spark.createDataFrame([(1, text, "x")], "doc_id long, text string, source string"))
+    assert sorted((r.place, r.run, r.value) for r in found.collect()) == [(1, 0, a), (1, 1, b), (3, 0, b)]

@@ -3,7 +3,7 @@
 Pages of one host share a layout.  Every page names the innermost container that
 holds most of its running text, as a path of tags and classes in which numbers
 are left out.  The path that most pages of a host name is used for all of them; a
-page without it uses its own.  Menus, headers, footers, sidebars, notices,
+page without it uses its own, which is the whole page if it has no containers.  Menus, headers, footers, sidebars, notices,
 adverts, forms, scripts and comments are left out wherever they stand.
 """
 
@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 from listing_analytics.llm.common import broadcast_if_small
 from listing_analytics.operators.checkpoints import materialize
 
+#: The path of the page itself, which holds every block.
+PAGE = "page"
 CONTAINERS = frozenset("html body main article section div td center".split())
 #: Elements that start a block of text of their own.
 BLOCKS = CONTAINERS | frozenset(
@@ -63,7 +65,7 @@ def extract_main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str
     source = pages.select(F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.coalesce(F.col(html_col), F.lit("")).alias("html"))
     source = source.withColumn("host", F.coalesce(F.lower(F.regexp_extract("url", r"^\w+://([^/?#]*)", 1)), F.lit("")))
     votes = source.select("host", "html").mapInArrow(_best_paths, "host string, path string")
-    votes = votes.where("path <> ''").groupBy("host", "path").count()
+    votes = votes.where(~F.col("path").isin("", PAGE)).groupBy("host", "path").count()
     first = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("count"), F.desc(F.length("path")), "path"))
     winners = materialize(votes.withColumn("place", first).where("place = 1").select("host", "path"))
     schema = pages.select(F.col(id_col), F.col(url_col)).schema.add("text", "string")
@@ -103,7 +105,7 @@ def best_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> str:
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     """Blocks of text in page order: the paths of the containers around each, its text, and how much of it is linked."""
     blocks: list[tuple[tuple[str, ...], str, int]] = []
-    open_: list[tuple[str, bool, tuple[str, ...]]] = [("", False, ())]  # tag, left out, paths of containers
+    open_: list[tuple[str, bool, tuple[str, ...]]] = [("", False, (PAGE,))]  # tag, left out, paths of containers
     parts: list[str] = []
     links = linked = position = 0
 
@@ -154,7 +156,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         _, left_out, paths = open_[-1]
         if tag in CONTAINERS and len(paths) < DEEPEST:
             classes = ".".join(sorted({re.sub(r"\d+", "", name) for name in names.get("class", "").lower().split()} - {""}))
-            paths = (*paths, f"{paths[-1] if paths else ''}>{tag}.{classes}")
+            paths = (*paths, f"{paths[-1]}>{tag}.{classes}")
         links += tag == "a"
         open_.append((tag, left_out or marked or tag in LEFT_OUT, paths))
     add(page[position:])

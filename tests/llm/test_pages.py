@@ -28,11 +28,11 @@ def test_articles_are_extracted_whole(spark):
         data.append((i, f"http://{name}{i % 3}.example.com/{i}", layouts(f"Title {i}", raw)[name], "x"))
         expected[i] = "\n\n".join([f"Title {i}", "One <b> two three bolder éé", *[" ".join(block.split()) for block in raw[1:]]])
     data += [(200, None, None, "x"), (201, "no url", "", "x"), (202, "", "plain  text", "x"), (203, "http://a/", "<p>a<p>b</div></p><", "x")]
-    expected |= {200: "", 201: "", 202: "", 203: ""}
+    data += [(204, "http://b/", "<!DOCTYPE html><title>T</title><h1>A</h1><p>B", "x")]
+    expected |= {200: "", 201: "", 202: "plain text", 203: "a\n\nb\n\n<", 204: "A\n\nB"}
     pages = spark.createDataFrame(data, "page_id long, url string, html string, text string").repartition(5)
     out = {r.page_id: r.text for r in extract_main_text(pages).collect()}
-    assert {i: out[i] for i in range(120)} == {i: expected[i] for i in range(120)}
-    assert out[200] == out[201] == ""
+    assert out == expected
     assert extract_main_text(pages.where("false")).collect() == []
 
 

@@ -3,7 +3,8 @@
 A finding is a run, within a word, of at least ``SHORTEST`` letters, digits and signs of
 common encodings.  Most are ordinary long words.  The forest tells secrets from them
 by length, changes between kinds of characters, the part covered by the corpus's
-frequent words, the path the text comes from and the neighbouring words.  It learns
+frequent words, the name they are assigned to, the path the text comes from and the
+neighbouring words.  It learns
 from labelled findings.  All steps are Spark expressions and Spark's own learners.
 """
 
@@ -20,15 +21,21 @@ from listing_analytics.operators.checkpoints import materialize
 
 SHORTEST = 16
 VALUE = r"[A-Za-z0-9_+/=-]{16,}"
+#: A name and the sign after it at the start of a run, as in API_KEY=..., with enough left for a value.
+NAME_IN_RUN = r"^(.*=)[^=]{16,}={0,2}$"
+#: The name at the end of a text that assigns what follows, in code, settings, JSON or URLs.
+ASSIGNING = r"""(?<![\w.$-])([\w.$-]++)["'\\\])]*\s*(?:=>|:=|=+|:)\s*["'`(\[\\]*$"""
 MAX_LABELLED = 10_000
 DICTIONARY_WORDS = 300
 KEY_NAMES = r"(?i)token|secret|password|passwd|api_?key|access_?key|credential"
 
 
 def secret_candidates(documents: DataFrame, *, id_col: str = "doc_id", text_col: str = "text", path_col: str = "source") -> DataFrame:
-    """Findings of every whole text: (``id``, ``place`` of the word, ``run`` in it, ``value``, ``path``, ``before``, ``earlier``, ``after``).
+    """Findings of every whole text: (``id``, ``place`` of the word, ``run`` in it, ``value``, ``path``, ``key``, ``before``, ``earlier``, ``after``).
 
-    Every run of a word is a finding; ``run`` numbers them from 0.  Neighbours are
+    Every run of a word is a finding; ``run`` numbers them from 0.  ``key`` is the
+    name that the value is assigned to, in the same word or before it, or an empty
+    string; it is not part of ``value``.  Neighbours are
     the words around the finding, signs at their ends included; a missing neighbour
     or path is an empty string.  A null text has no findings.
     """
@@ -39,14 +46,20 @@ def secret_candidates(documents: DataFrame, *, id_col: str = "doc_id", text_col:
     places = F.filter(F.sequence(F.lit(0), F.size("words") - 1), long_enough)
 
     def findings(place: Column) -> Column:
-        values = F.regexp_extract_all(near(place), F.lit(VALUE), F.lit(0))
-        return F.transform(values, lambda value, run: F.struct(
-            place.alias("place"), run.alias("run"), value.alias("value"),
+        runs = F.regexp_extract_all(near(place), F.lit(VALUE), F.lit(0))
+        leads = F.zip_with(F.concat(F.array(F.lit("")), runs), F.split(near(place), VALUE), lambda run, gap: F.concat(F.right(run, F.lit(100)), gap))
+        both = F.zip_with(runs, F.slice(leads, 1, F.size(runs)), lambda run, lead: F.struct(run.alias("value"), lead.alias("lead")))
+        return F.transform(both, lambda found, run: F.struct(
+            place.alias("place"), run.alias("run"), found["value"].alias("value"), found["lead"].alias("lead"),
             near(place - 1).alias("before"), near(place - 2).alias("earlier"), near(place + 1).alias("after"),
         ))
 
     found = source.select("id", "path", F.inline(F.flatten(F.transform(places, findings))))
-    return found.select("id", "place", "run", "value", "path", "before", "earlier", "after")
+    name = F.regexp_extract("value", NAME_IN_RUN, 1)
+    lead = F.when(F.col("run") == 0, F.concat_ws(" ", "earlier", "before", "lead")).otherwise(F.col("lead"))
+    key = F.regexp_extract(F.right(F.concat(lead, name), F.lit(200)), ASSIGNING, 1)
+    value = F.substr("value", F.length(name) + 1)
+    return found.select("id", "place", "run", value.alias("value"), "path", key.alias("key"), "before", "earlier", "after")
 
 
 def frequent_words(documents: DataFrame, *, text_col: str = "text") -> list[str]:
@@ -59,8 +72,7 @@ def frequent_words(documents: DataFrame, *, text_col: str = "text") -> list[str]
 def assigned_to_key(findings: DataFrame) -> DataFrame:
     """``findings`` with a ``label``: 1 for values with letters and digits assigned to a name such as token, else 0."""
     mixed = F.col("value").rlike("[0-9]") & F.col("value").rlike("[A-Za-z]")
-    assigned = F.col("before").rlike("[=:]$") & F.concat("earlier", "before").rlike(KEY_NAMES)
-    return findings.withColumn("label", (mixed & assigned).cast("double"))
+    return findings.withColumn("label", (mixed & F.col("key").rlike(KEY_NAMES)).cast("double"))
 
 
 def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -77,6 +89,7 @@ def with_features(findings: DataFrame, dictionary: list[str]) -> DataFrame:
             "digits": share(F.regexp_count(value, F.lit("[0-9]"))),
             "changes": share(F.regexp_count(value, F.lit(changes))),
             "covered": share(covered),
+            "named": F.col("key").rlike(KEY_NAMES).cast("double"),
         }
     )
 
@@ -86,13 +99,13 @@ def train_secret_model(labelled: DataFrame, dictionary: list[str]) -> PipelineMo
 
     ``labelled`` has the columns of ``secret_candidates`` and ``label`` (1 secret, 0 not).
     """
-    columns = ["value", "path", "before", "earlier", "after", "label"]
+    columns = ["value", "path", "key", "before", "earlier", "after", "label"]
     pick = lambda label: labelled.where(F.col("label") == label).select(*columns).orderBy(F.xxhash64(*columns), *columns).limit(MAX_LABELLED)
     sample = materialize(with_features(pick(1.0).union(pick(0.0)), dictionary))
     if sample.select("label").distinct().count() < 2:
         return None
-    hasher = FeatureHasher(inputCols=["path", "before", "earlier", "after"], outputCol="context", numFeatures=64)
-    assembler = VectorAssembler(inputCols=["length", "digits", "changes", "covered", "context"], outputCol="features")
+    hasher = FeatureHasher(inputCols=["path", "key", "before", "earlier", "after"], outputCol="context", numFeatures=64)
+    assembler = VectorAssembler(inputCols=["length", "digits", "changes", "covered", "named", "context"], outputCol="features")
     forest = RandomForestClassifier(numTrees=30, maxDepth=6, featureSubsetStrategy="0.4", seed=1)
     fitted = forest.fit(assembler.transform(hasher.transform(sample)))
     return PipelineModel([hasher, assembler, fitted])

@@ -35,3 +35,18 @@ def test_every_run_of_a_word_is_a_finding(spark):
     text = f'see {{"token":"{a}","secret":"{b}"}} and {b}'
     found = secret_candidates(spark.createDataFrame([(1, text, "x")], "doc_id long, text string, source string"))
     assert sorted((r.place, r.run, r.value) for r in found.collect()) == [(1, 0, a), (1, 1, b), (3, 0, b)]
+
+
+def test_assigned_values_are_secrets_with_and_without_spaces(spark):
+    rng = random.Random(4)
+    # Made-up credentials in the usual forms, and ordinary checksums.
+    forms = ['token = "{}"', 'token="{}"', "API_KEY={}", "AWS_SECRET_ACCESS_KEY={}", 'x {{"id":1,"password":"{}"}}', "http://a.b/?n=1&token={}&m=2"]
+    forms += ["commit {}", "sha1={}", '{{"token":"short","etag":"{}"}}']
+    values = [f"{rng.getrandbits(160):040x}" for _ in range(900)]
+    data = [(i, f"some text {forms[i % 9].format(value)} goes on", "x") for i, value in enumerate(values)]
+    frame = spark.createDataFrame(data, "doc_id long, text string, source string")
+    labels = {(r.id, r.value): r.label for r in assigned_to_key(secret_candidates(frame)).collect()}
+    assert all(labels[i, value] == (i % 9 < 6) for i, value in enumerate(values))
+    compact = frame.where("doc_id % 9 not in (0, 4, 5)")
+    scored = {(r.doc_id, r.value): r.is_secret for r in find_secrets(compact).collect()}
+    assert all(scored[i, value] == (i % 9 < 6) for i, value in enumerate(values) if i % 9 not in (0, 4, 5))

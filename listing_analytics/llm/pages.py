@@ -3,7 +3,7 @@
 Pages of one host share a layout.  Every page names the innermost container that
 holds most of its running text, as a path of tags and classes in which numbers
 are left out.  The path that most pages of a host name is used for all of them; a
-page without it uses its own, which is the whole page if it has no containers.  Menus, headers, footers, sidebars, notices,
+which is the whole page if it has no containers., headers, footers, sidebars, notices,
 adverts, forms, scripts and comments are left out wherever they stand.
 """
 
@@ -13,6 +13,7 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -39,6 +40,15 @@ MARKS = frozenset(
     "breadcrumbs sidebar aside header masthead footer cookie cookies consent notice alert popup modal newsletter subscribe "
     "share sharing social related comment comments disqus replies login search form pagination pager complementary contentinfo".split()
 )
+#: Marks of what readers wrote, which can be longer than the article.
+THREADS = frozenset("comment comments disqus replies".split())
+#: Ends of names that say how a marked element is built: share-buttons, header-wrapper.
+FORMS = frozenset(
+    "area bar block box button buttons container content inner item items left link links list posts articles right section "
+    "slot top bottom unit widget widgets wrap wrapper".split()
+)
+#: Beginnings of names that tell what an element has beside it or inside: has-sidebar.
+TRAITS = frozenset("has no not with without".split())
 #: Elements that an opening tag of the same group ends.
 ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 MOST_OF_TEXT = 0.7
@@ -55,6 +65,21 @@ _WORD = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
 
+@lru_cache(maxsize=10_000)
+def mark(names: str) -> str:
+    """The word that marks an element of these names as something other than the article, or an empty string."""
+    found = ""
+    for name in names.lower().split():
+        words = _WORD.findall(name)
+        while len(words) > 1 and words[-1] in FORMS:
+            words.pop()
+        if words and words[-1] in MARKS and words[0] not in TRAITS:
+            found = words[-1]
+            if found in THREADS:
+                break
+    return found
+
+
 def extract_main_text(pages: DataFrame, *, id_col: str = "page_id", url_col: str = "url", html_col: str = "html") -> DataFrame:
     """Returns (``id_col``, ``url_col``, ``text``), one row per input row.
 
@@ -103,32 +128,32 @@ def best_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> str:
 
 
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
-    """Blocks of text in page order: the paths of the containers around each, its text, and how much of it is linked."""
-    blocks: list[tuple[tuple[str, ...], str, int]] = []
-    open_: list[tuple[str, bool, tuple[str, ...]]] = [("", False, (PAGE,))]  # tag, left out, paths of containers
-    parts: list[str] = []
-    links = linked = position = 0
+    """Blocks of text in page order: the paths of the containers around each, its text, and how much of it is linked.
+
+    Marked elements are left out, but for those that hold most of the running text.
+    """
+    raw: list[tuple[tuple[str, ...], list[tuple[str, int, bool]]]] = []
+    open_: list[tuple[str, bool, tuple[str, ...], int]] = [("", False, (PAGE,), 0)]  # tag, left out, paths of containers, marked element
+    marked: list[tuple[int, str]] = [(0, "")]  # marked element around it, mark
+    parts: list[tuple[str, int, bool]] = []  # text, marked element, linked
+    links = position = 0
 
     def end_block() -> None:
-        nonlocal linked
-        text = _SPACE.sub(" ", html.unescape("".join(parts))).strip()
-        if text:
-            blocks.append((open_[-1][2], text, min(linked, len(text))))
-        parts.clear()
-        linked = 0
+        nonlocal parts
+        if parts:
+            raw.append((open_[-1][2], parts))
+            parts = []
 
     def close(index: int) -> None:
         nonlocal links
-        if any(tag in BLOCKS for tag, _, _ in open_[index:]):
+        if any(entry[0] in BLOCKS for entry in open_[index:]):
             end_block()
-        links -= sum(tag == "a" for tag, _, _ in open_[index:])
+        links -= sum(entry[0] == "a" for entry in open_[index:])
         del open_[index:]
 
     def add(text: str) -> None:
-        nonlocal linked
         if text and not open_[-1][1]:
-            parts.append(text)
-            linked += len(text) if links else 0
+            parts.append((text, open_[-1][3], links > 0))
 
     for part in _PART.finditer(page):
         add(page[position : part.start()])
@@ -152,13 +177,42 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
         if tag in VOID or part[4].endswith("/") and tag not in BLOCKS:
             continue
         names = {key.lower(): a or b or c for key, a, b, c in _NAMES.findall(part[4])} if part[4] else {}
-        marked = tag not in ("html", "body") and not MARKS.isdisjoint(_WORD.findall(" ".join(names.values()).lower()))
-        _, left_out, paths = open_[-1]
+        _, left_out, paths, around = open_[-1]
+        word = mark(" ".join(names.values())) if names and tag not in ("html", "body") else ""
+        if word:
+            marked.append((around, word))
+            around = len(marked) - 1
         if tag in CONTAINERS and len(paths) < DEEPEST:
             classes = ".".join(sorted({re.sub(r"\d+", "", name) for name in names.get("class", "").lower().split()} - {""}))
             paths = (*paths, f"{paths[-1]}>{tag}.{classes}")
         links += tag == "a"
-        open_.append((tag, left_out or marked or tag in LEFT_OUT, paths))
+        open_.append((tag, left_out or tag in LEFT_OUT, paths, around))
     add(page[position:])
     end_block()
+    dropped = _dropped(marked, raw)
+    blocks = []
+    for paths, parts in raw:
+        kept = [(text, linked) for text, element, linked in parts if not dropped[element]]
+        text = _SPACE.sub(" ", html.unescape("".join(text for text, _ in kept))).strip()
+        if text:
+            blocks.append((paths, text, min(sum(len(text) for text, linked in kept if linked), len(text))))
     return blocks
+
+
+def _dropped(marked: list[tuple[int, str]], raw: list[tuple[tuple[str, ...], list[tuple[str, int, bool]]]]) -> list[bool]:
+    """For every marked element, whether it is left out."""
+    thread = [False] * len(marked)
+    for element, (around, word) in enumerate(marked):
+        thread[element] = thread[around] or word in THREADS
+    running = [0] * len(marked)
+    for _, parts in raw:
+        for text, element, linked in parts:
+            if not linked and not thread[element]:
+                running[element] += len(text.strip())
+    for element in range(len(marked) - 1, 0, -1):
+        running[marked[element][0]] += running[element]
+    dropped = [False] * len(marked)
+    for element in range(1, len(marked)):
+        most = running[element] > 0 and running[element] >= MOST_OF_TEXT * running[0]
+        dropped[element] = dropped[marked[element][0]] or thread[element] or not most
+    return dropped

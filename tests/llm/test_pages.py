@@ -40,3 +40,12 @@ def test_broken_and_long_pages_end():
     assert main_text("<div>" * 3000 + "deep" + "</div>" * 10, None) == "deep"
     assert main_text("<body><p>a &am", None) == "a &am"
     assert len(main_text("<body><p>" + "<b>x " * 20000, None)) == 39999
+
+
+def test_wrappers_named_after_what_stands_beside_the_article_are_kept():
+    article = "<h1>Title</h1><p>" + "long text " * 50
+    expected = "Title\n\n" + ("long text " * 50).strip()
+    beside = '<div class="sidebar-left"><p>Side</div><div class="share-buttons">Share</div>'
+    for name in ("content has-sidebar", "no-sidebar", "layout-sidebar", "header"):
+        assert main_text(f'<body>{beside}<div class="{name}">{article}</div><div id="comments">{"Nice! " * 900}</div>', None) == expected
+    assert main_text(f'<body><div class="related-work">{"Earlier work. " * 9}</div>{article}', None).startswith("Earlier work.")

@@ -6,16 +6,14 @@
    texts agree in a register with the probability of their similarity (the
    probability Jaccard similarity, which is the usual one for unweighted sets).
 2. Banding: texts that agree in all registers of a band meet in a bucket and are
-   compared with the bucket's most central member, not with each other.  The most
+   compared with the bucket's most central member first.  The most
    central one is that which meets the most texts over all bands: among copies with
    different edits, the one with the fewest.
 3. Verification: the similarity of every such pair is computed exactly.
-4. Members that do not belong to their bucket's central text meet again among
-   themselves, until a round finds no similar pair.
-
-The comparisons thus grow with the number of texts, not with the square of a
-group's size.  A text that is similar only to a less central member of a bucket is
-the one case that this can miss.
+4. Members of a bucket that are still in different groups are compared with each
+   other, since two of them can be similar though neither is similar to the central
+   one.  Products of matrices of their shingles rule out most pairs (see
+   ``similar_places``).  Every pair that meets in a bucket is thus decided.
 
 Repeated texts are compared once, however many documents have them.
 """
@@ -37,6 +35,8 @@ from listing_analytics.operators.checkpoints import materialize
 WORDS = 5
 SIMILARITY = 0.8
 BANDS, ROWS = 24, 5
+#: Members of a bucket that are compared with as many others at a time.
+BLOCK = 500
 
 
 def near_duplicates(
@@ -85,17 +85,56 @@ def similar_pairs(texts: DataFrame, similarity: float) -> DataFrame:
     candidates = materialize(texts.join(met, "content", "left_semi").groupBy("content").agg(F.first("text").alias("text")))
 
     members = compact(meetings.join(met, "content").select("key", "content", "met"))
-    found = _verified(_with_central(members), candidates, similarity)
-    pairs = found = compact(found)
-    while not found.isEmpty():
-        groups = connected_components(pairs).withColumnRenamed("node", "content")
-        members = members.join(groups, "content", "left").withColumn("group", F.coalesce("component", "content"))
-        central = members.groupBy("key").agg(F.max(F.struct("met", "content", "group")).alias("central"))
-        members = members.join(central, "key").where("group <> central.group").select("key", "content", "met")
-        members = compact(members)
-        found = compact(_verified(_with_central(members), candidates, similarity))
-        pairs = compact(pairs.union(found))
-    return pairs
+    found = compact(_verified(_with_central(members), candidates, similarity))
+    return found.union(_between_groups(members, found, candidates, similarity))
+
+
+def _between_groups(members: DataFrame, found: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
+    """Similar pairs of a bucket's members that the pairs ``found`` leave in different groups."""
+    groups = connected_components(found).withColumnRenamed("node", "content")
+    members = members.join(groups, "content", "left").select("key", "content", F.coalesce("component", "content").alias("group"))
+    open_ = members.groupBy("key").agg(F.count("*").alias("members"), (F.min("group") < F.max("group")).alias("mixed"))
+    open_ = open_.where("mixed and members > 2").select("key", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
+    members = members.join(open_, "key").withColumn("own", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = compact(members.select("key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "content", "group"))
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        i, j = similar_places(rows["text"].tolist(), rows["group"].to_numpy(), similarity)
+        contents = rows["content"].to_numpy()
+        return pd.DataFrame({"a": contents[i], "b": contents[j]})
+
+    return compact(members.join(texts, "content").groupBy("key", "x", "y").applyInPandas(compare, "a long, b long").distinct())
+
+
+def similar_places(texts: list[str], groups: np.ndarray, similarity: float, width: int = 4096) -> tuple[np.ndarray, np.ndarray]:
+    """Places of all similar pairs of ``texts`` from different groups.
+
+    The share of a text's shingles that another one has is at least their
+    similarity, and gives it exactly where no shingle repeats.
+    """
+    shingles = [weighted_shingles(text) for text in texts]
+    owner = np.repeat(np.arange(len(texts)), [len(ids) for ids, _ in shingles])
+    share = np.concatenate([counts / counts.sum() for _, counts in shingles])
+    _, column, holders = np.unique(np.concatenate([ids for ids, _ in shingles]), return_inverse=True, return_counts=True)
+    shared = holders[column] > 1
+    owner, share, column = owner[shared], share[shared], np.unique(column[shared], return_inverse=True)[1]
+    order = np.argsort(column, kind="stable")
+    owner, share, column = owner[order], share[order], column[order]
+    common = np.zeros((len(texts), len(texts)))
+    for start in range(0, int(column.max(initial=-1)) + 1, width):
+        part = slice(*np.searchsorted(column, [start, start + width]))
+        weights = np.zeros((len(texts), width), np.float32)
+        weights[owner[part], column[part] - start] = share[part]
+        common += weights @ (weights > 0).astype(np.float32).T
+    single = np.array([counts.max() == 1 for _, counts in shingles])
+    most = np.minimum(common, common.T)
+    with np.errstate(divide="ignore"):
+        exact = 1 / (1 / common + 1 / common.T - 1)
+    most = np.where(single[:, None] & single, exact, most)
+    i, j = np.nonzero(np.triu((most >= similarity - 1e-3) & (groups[:, None] != groups), 1))
+    similar = np.array([shingle_similarity(shingles[a], shingles[b]) >= similarity - 1e-9 for a, b in zip(i, j)], bool)
+    return i[similar], j[similar]
 
 
 def _with_central(members: DataFrame) -> DataFrame:
@@ -119,7 +158,12 @@ def _verified(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFram
 
 def text_similarity(a: str, b: str) -> float:
     """Probability Jaccard similarity of two texts' shingles, weighted by their counts."""
-    (ids_a, counts_a), (ids_b, counts_b) = weighted_shingles(a), weighted_shingles(b)
+    return shingle_similarity(weighted_shingles(a), weighted_shingles(b))
+
+
+def shingle_similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """The same for shingles as ``weighted_shingles`` returns them."""
+    (ids_a, counts_a), (ids_b, counts_b) = a, b
     ids = np.union1d(ids_a, ids_b)
     x, y = np.zeros(len(ids)), np.zeros(len(ids))
     x[np.searchsorted(ids, ids_a)] = counts_a

@@ -58,3 +58,18 @@ def test_groups_equal_those_of_all_pairs(spark):
     assert left.columns == documents.columns
     assert {r.doc_id for r in left.collect()} - {None} == set(smallest.values())
     assert near_duplicates(documents.where("false")).collect() == []
+
+
+def family(seed):
+    """Made-up texts: copies of one that differ in the first word, one that is similar to the last of these only, and that one."""
+    words = random.Random(seed).sample(WORDS, 100)
+    changed = lambda *places: " ".join(f"new{place}" if place in places else word for place, word in enumerate(words))
+    copies = [" ".join([f"copy{i}", *changed().split()[1:]]) for i in range(12)]
+    return [*copies, changed(98), changed(98, 30, 60)]
+
+
+def test_text_similar_only_to_a_less_central_one_is_grouped(spark):
+    texts = family(8)
+    assert [text_similarity(text, texts[-1]) >= 0.8 for text in texts] == [False] * 12 + [True] * 2
+    out = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {r.group_id for r in out} == {0}

@@ -12,8 +12,19 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listing_analytics.plans import activity, inventory, market, profiling, quality, quantiles, seasonality
-from listing_analytics.sources import ingest, sinks
+from listing_analytics.plans import (
+    activity,
+    drivers,
+    inventory,
+    market,
+    offers,
+    price_levels,
+    profiling,
+    quality,
+    quantiles,
+    seasonality,
+)
+from listing_analytics.sources import ingest, merging, refresh, sinks
 from listing_analytics.sources.tables import load_tables, table_path
 from listing_analytics.streaming import listings as streams
 
@@ -335,6 +346,41 @@ def price_outlier_listings(spark, location):
     return quality.price_outlier_listings(_tables(spark, location))
 
 
+def settlement_name_typos(spark, location, max_edits: int = 1):
+    return quality.settlement_name_typos(_tables(spark, location), max_edits)
+
+
+# Single listings against others, drivers of the time on the market, price levels.
+
+
+def relisting_periods(spark, location, gap_days: float = 30):
+    return offers.relisting_periods(_tables(spark, location), gap_days)
+
+
+def active_listing_price_check(spark, location, since="2017-01-01"):
+    return offers.active_listing_price_check(_tables(spark, location), since)
+
+
+def time_on_market_drivers(spark, location):
+    return drivers.time_on_market_drivers(_tables(spark, location))
+
+
+def removal_hazard_ratios(spark, location, extract_end=inventory.DEFAULT_EXTRACT_END):
+    return drivers.removal_hazard_ratios(_tables(spark, location), extract_end)
+
+
+def mix_adjusted_price_index(spark, location):
+    return price_levels.mix_adjusted_price_index(_tables(spark, location))
+
+
+def price_change_points(spark, location, strength: float = 10):
+    return price_levels.price_change_points(_tables(spark, location), strength)
+
+
+def unit_price_model(spark, location, test_from="2018-01-01"):
+    return price_levels.unit_price_model(_tables(spark, location), test_from)
+
+
 # Quantiles.
 
 
@@ -358,6 +404,17 @@ def ingest_listings(spark, location, output: str | None = None):
     return ingest.ingest_listings(spark, location, _output(spark, "ingest_listings", location, output))
 
 
+def merge_listing_extract(spark, location, output: str | None = None, as_of="2018-12-31"):
+    """Stores the listings as of a day, then merges the whole extract into them; returns the merged table."""
+    out = _output(spark, "merge_listing_extract", location, output)
+    return merging.merge_listing_extract(spark, location, out, as_of)
+
+
+def refresh_reports(spark, location, output: str | None = None):
+    """The scheduled run: clean tables, quarantines, both reports and the dashboard table; returns their row counts."""
+    return refresh.refresh_reports(spark, location, _output(spark, "refresh_reports", location, output))
+
+
 def ingest_listings_stream(spark, location, output: str | None = None, checkpoint: str | None = None):
     """Streaming intake of the listing rows under ``location``; returns the listing table."""
     out = _output(spark, "ingest_listings_stream", location, output)

@@ -2,8 +2,8 @@
 
 Spark's exact ``percentile``/``median`` aggregates keep every distinct value of
 a group in one aggregation buffer.  That suits measurements with few distinct
-values, such as rooms or floors (``FEW_VALUES``), so those use the built-in
-aggregates.  All other columns are ranked in two passes over the input:
+values, such as rooms, areas or durations (``FEW_VALUES``), so those use the
+built-in aggregates.  All other columns are ranked in two passes over the input:
 
 1. The report's own aggregation also builds, per column and group, the exact
    count ``n`` of non-NULL values and a bounded-memory quantile sketch
@@ -40,8 +40,9 @@ from pyspark.sql import functions as F
 
 from listing_analytics.operators.checkpoints import materialize
 
-# Measurements with few distinct values however large the table is.
-FEW_VALUES = frozenset({"rooms", "balcony", "floor", "floors_total", "ceiling_height"})
+# Measurements with few distinct values however large the table is: counts, floors, and areas and
+# durations, which are recorded in tenths of a square metre and half days.
+FEW_VALUES = frozenset({"rooms", "balcony", "floor", "floors_total", "ceiling_height", "total_area", "days_exposition"})
 
 SLICES = 64
 

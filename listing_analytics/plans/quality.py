@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.functions import expressions as E
+from listing_analytics.operators.name_matching import similar_names
 from listing_analytics.operators.outliers import kept_condition, with_limits
 from listing_analytics.operators.percentiles import Percentile, exact_percentiles
 from listing_analytics.plans.inventory import DEFAULT_EXTRACT_END
@@ -114,6 +115,37 @@ def settlement_name_variants(tables: ListingTables) -> DataFrame:
     )
 
 
+def settlement_name_typos(tables: ListingTables, max_edits: int = 1) -> DataFrame:
+    """Pairs of settlements whose normalized names are one to ``max_edits`` edits apart, with their flats.
+
+    The row with fewer flats comes first as the likely typo; of equal ones, the
+    greater key.  Settlements without a name are similar to none.
+    """
+    flats = tables.flats.groupBy("city_id").agg(F.count(F.lit(1)).alias("flat_count"))
+    cities = (
+        tables.city.join(flats, "city_id", "left")
+        .withColumn("name", E.normalized_name("city"))
+        .select("name", F.struct(F.coalesce("flat_count", F.lit(0)).alias("flat_count"), "city_id", "city").alias("row"))
+    )
+    pairs = (
+        similar_names(cities, max_edits)
+        .join(cities.select(F.col("name").alias("shorter"), F.col("row").alias("a")), "shorter")
+        .join(cities.select(F.col("name").alias("longer"), F.col("row").alias("b")), "longer")
+    )
+    fewer = F.col("a.flat_count") < F.col("b.flat_count")
+    tie = (F.col("a.flat_count") == F.col("b.flat_count")) & (F.col("a.city_id") > F.col("b.city_id"))
+    typo, other = F.when(fewer | tie, F.col("a")).otherwise(F.col("b")), F.when(fewer | tie, F.col("b")).otherwise(F.col("a"))
+    return pairs.select(typo.alias("typo"), other.alias("other"), "edits").select(
+        "typo.city_id",
+        "typo.city",
+        "typo.flat_count",
+        F.col("other.city_id").alias("similar_city_id"),
+        F.col("other.city").alias("similar_city"),
+        F.col("other.flat_count").alias("similar_flat_count"),
+        "edits",
+    )
+
+
 def price_outlier_listings(tables: ListingTables) -> DataFrame:
     """Listings whose unit price is at or beyond the exact 1st or 99th percentile."""
     rows = (

@@ -110,8 +110,10 @@ def publication_month_stats_stream(
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        path = sinks.snapshot_path(output, f"batch{batch_id:012d}")
-        batch.select("month_start", "publish_count", "active_count").write.mode("append").parquet(path)
+        run_id = f"batch{batch_id:012d}"
+        counts = batch.select("month_start", "publish_count", "active_count")
+        counts.write.mode("append").parquet(sinks.snapshot_path(output, run_id))
+        sinks.hide_snapshots(spark, output, keep=run_id)
 
     query = (
         monthly.writeStream.outputMode("complete")

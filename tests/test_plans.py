@@ -37,12 +37,12 @@ def test_period_reaches_the_listing_scan(spark):
     assert "LessThan(first_day_exposition,2019-01-01)" in text
 
 
-def test_numeric_profile_scans_flats_twice_for_all_columns(spark, monkeypatch):
-    """One pass for the measures and sketches, one for the values near the ranks; none per column."""
+def test_numeric_profile_scans_flats_once_for_all_columns(spark, monkeypatch):
+    """All measures and percentiles come from one aggregation."""
     plans = []
     monkeypatch.setattr(percentiles, "materialize", lambda df: plans.append(plan_text(df)) or materialize(df))
     plans.append(plan_text(jobs.numeric_profile(spark, location("sf0.01"))))
-    assert sum(text.count("flats.parquet]") for text in plans) == 2
+    assert sum(text.count("flats.parquet]") for text in plans) == 1
 
 
 def test_lookups_are_broadcast(spark):

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics.operators.checkpoints import materialize
@@ -62,3 +62,9 @@ def broadcast_if_small(df: DataFrame, rows: int = 50_000) -> DataFrame:
     ``df`` should be materialized and narrow, since its rows are counted first.
     """
     return F.broadcast(df) if df.limit(rows + 1).count() <= rows else df
+
+
+def lower_ascii(text: Column) -> Column:
+    """``text`` with A-Z in lower case and all other letters as they are."""
+    upper, lower = (F.lit("".join(chr(start + i) for i in range(26))) for start in (65, 97))
+    return F.when(F.octet_length(text) == F.char_length(text), F.lower(text)).otherwise(F.call_function("translate", text, upper, lower))

@@ -18,6 +18,8 @@ from listing_analytics.llm import (
     near_duplicates,
     pages,
     personal_data,
+    phrases,
+    repeated_lines,
     secrets,
     tokenization,
     toxicity,
@@ -96,3 +98,14 @@ def embedding_links(spark: SparkSession, location: str) -> DataFrame:
 def page_texts(spark: SparkSession, location: str) -> DataFrame:
     """The main text of every page."""
     return pages.extract_main_text(read_table(spark, location, "pages")).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def documents_without_repeated_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Lines of every document, how many of them go because other documents repeat them, and a digest of the rest."""
+    kept = repeated_lines.drop_repeated_lines(read_table(spark, location, "documents"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def collocations(spark: SparkSession, location: str) -> DataFrame:
+    """The leading phrases of two to four words of each language."""
+    return phrases.collocations(read_table(spark, location, "documents"))

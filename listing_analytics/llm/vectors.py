@@ -2,10 +2,10 @@
 
 An inverted list holds the vectors nearest to one coarse centre.  A vector is
 stored there as codes: the nearest of 256 centres in each part of its residual.
-Every vector searches all lists that can hold one similar enough (see
-``VectorIndex.reached``).  Looking up the codes in tables of dot products gives each
-similarity up to the length of the coding error, so only vectors that may reach the
-threshold are compared exactly.  No link is missed.
+Every vector searches the lists that are likely to hold one similar enough (see
+``VectorIndex.reached``), or with ``certainty=None`` all that can.  Looking up the codes in
+tables of dot products gives each similarity up to the length of the coding error, so only
+vectors that may reach the threshold are compared exactly.
 
 Equal vectors are searched once.  Neighbouring lists share a shelf, and shelves are
 cut into blocks of bounded size.
@@ -27,6 +27,7 @@ COSINE = 0.95
 SAMPLE = 20_000
 PARTS = 8
 BLOCK = 2_000
+CERTAINTY = 2.5
 
 
 @dataclass(frozen=True)
@@ -43,19 +44,26 @@ class VectorIndex:
         residuals = sample - centres[_nearest(sample, centres)]
         return cls(centres, [_centres(part, 256, rng) for part in np.array_split(residuals, PARTS, axis=1)])
 
-    def reached(self, vectors: np.ndarray, radii: np.ndarray, cosine: float) -> np.ndarray:
+    def reached(self, vectors: np.ndarray, radii: np.ndarray, cosine: float, certainty: float | None = None) -> np.ndarray:
         """Which lists (columns) can hold a vector of at least ``cosine`` to each of ``vectors`` (rows).
 
         Such a vector is at most ``reach`` away.  It lies within its list's radius, and
         nearer to its list's centre than to any other, so the searching vector is at most
         ``reach`` beyond the plane halfway between that centre and its own nearest one.
+        It is that far only if the two vectors differ in no other direction.  ``certainty`` counts
+        the standard deviations, over all directions, of the distance that is searched instead.
         """
         reach = max(2 - 2 * cosine, 0.0) ** 0.5
-        squares = np.maximum((vectors**2).sum(axis=1, keepdims=True) + _distances(vectors, self.centres), 0)
-        own = self.centres[squares.argmin(axis=1)]
-        apart = np.sqrt(np.maximum((own**2).sum(axis=1, keepdims=True) + _distances(own, self.centres), 0))
-        near = squares - squares.min(axis=1, keepdims=True) <= 2 * reach * apart + 1e-6
-        return near & (np.sqrt(squares) <= radii + reach + 1e-6)
+        beyond = reach if certainty is None else reach * min(1.0, certainty / vectors.shape[1] ** 0.5)
+        rows = []
+        for k in range(0, max(len(vectors), 1), 1000):
+            part = vectors[k : k + 1000]
+            squares = np.maximum((part**2).sum(axis=1, keepdims=True) + _distances(part, self.centres), 0)
+            own = self.centres[squares.argmin(axis=1)]
+            apart = np.sqrt(np.maximum((own**2).sum(axis=1, keepdims=True) + _distances(own, self.centres), 0))
+            near = squares - squares.min(axis=1, keepdims=True) <= 2 * beyond * apart + 1e-6
+            rows.append(near & (np.sqrt(squares) <= radii + reach + 1e-6))
+        return np.concatenate(rows)
 
     def shelves(self, sizes: np.ndarray) -> np.ndarray:
         """The shelf of every list: neighbouring lists with about ``BLOCK`` vectors together."""
@@ -80,21 +88,32 @@ class VectorIndex:
         return total
 
 
-def linked_vectors(embeddings: DataFrame, *, cosine: float = COSINE, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
+def linked_vectors(
+    embeddings: DataFrame,
+    *,
+    cosine: float = COSINE,
+    certainty: float | None = CERTAINTY,
+    id_col: str = "vec_id",
+    vector_col: str = "embedding",
+) -> DataFrame:
     """Links between vectors of at least ``cosine``, counted, and what they connect.
 
+    ``certainty`` sets how far beyond its own list a vector searches (see
+    ``VectorIndex.reached``); with None no link is missed, and most lists are searched.
+
     Returns (``id_col``, ``n_links``, ``component_id``, ``kept``), one row per input
-    row.  Vectors that are null, empty, zero, of an unusual length or hold null or
-    non-finite numbers link with nothing.  A row with a null id has no component.
+    row.  Vectors that are null, empty, zero or hold null or non-finite numbers link with
+    nothing, others only with vectors of their own length.  A row with a null id has no component.
     """
     rows = embeddings.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(F.col("vector").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
-    length = usable.groupBy(F.size("vector").alias("length")).count().orderBy(F.desc("count"), "length").first()
-    usable = usable.where(F.size("vector") == (length["length"] if length else 0))
     usable = usable.withColumn("content", F.xxhash64(F.transform("vector", lambda x: x + 0.0)))
     unique = materialize(usable.groupBy("content").agg(F.first("vector").alias("vector"), F.count("*").alias("copies")))
-    pairs = _searched(unique, cosine) if length else unique.selectExpr("content", "0L links", "content root")
+    lengths = unique.groupBy(F.size("vector").alias("length")).count().where(F.col("count") > 1).orderBy("length").collect()
+    pairs = unique.where("false").selectExpr("content", "0L links", "content root")
+    for length in lengths:  # usually one
+        pairs = pairs.union(_searched(unique.where(F.size("vector") == length["length"]), cosine, certainty))
     links = pairs.groupBy("content").agg(F.sum("links").alias("links"))
     components = connected_components(pairs.select(F.col("content").alias("a"), F.col("root").alias("b")))
     found = unique.select("content", "copies").join(links, "content", "left")
@@ -113,7 +132,7 @@ def linked_vectors(embeddings: DataFrame, *, cosine: float = COSINE, id_col: str
     )
 
 
-def _searched(unique: DataFrame, cosine: float) -> DataFrame:
+def _searched(unique: DataFrame, cosine: float, certainty: float | None) -> DataFrame:
     """Rows (``content``, ``links``, ``root``): linked rows that a block of a list adds, and a vector it connects to."""
     sample = unique.orderBy(F.xxhash64("content"), "content").limit(SAMPLE).select("vector").toArrow()["vector"].to_pylist()
     lists = max(1, round(unique.count() ** 0.5))
@@ -135,7 +154,7 @@ def _searched(unique: DataFrame, cosine: float) -> DataFrame:
 
     def searching(batches):
         for batch in batches:
-            reached = index.value.reached(_unit(batch["vector"]), radii, cosine)
+            reached = index.value.reached(_unit(batch["vector"]), radii, cosine, certainty)
             yield batch.assign(shelves=[np.unique(shelves[lists]) for lists in reached])
 
     queries = stored.select("content", "vector").mapInPandas(searching, "content long, vector array<double>, shelves array<int>")
@@ -163,7 +182,7 @@ def _searched(unique: DataFrame, cosine: float) -> DataFrame:
         a, b = _unit(x["vector"]), _unit(y["stored_vector"])
         codes = np.frombuffer(b"".join(y["codes"]), np.uint8).reshape(len(y), PARTS)
         ids_a, ids_b = x["content"].to_numpy(), y["stored"].to_numpy()
-        reached, places = index.value.reached(a, radii, cosine), []
+        reached, places = index.value.reached(a, radii, cosine, certainty), []
         for number, members in y.groupby("list").indices.items():
             searching = np.flatnonzero(reached[:, number])
             error = np.linalg.norm(b[members] - index.value.decoded(codes[members], number), axis=1)
@@ -209,6 +228,8 @@ def _centres(x: np.ndarray, count: int, rng: np.random.Generator, rounds: int =
     for _ in range(rounds):
         nearest = _nearest(x, centres)
         sizes = np.bincount(nearest, minlength=len(centres))
-        sums = np.stack([np.bincount(nearest, column, len(centres)) for column in x.T], axis=1)
+        sums = np.empty_like(centres)
+        for i, column in enumerate(x.T):
+            sums[:, i] = np.bincount(nearest, column, len(centres))
         centres[sizes > 0] = sums[sizes > 0] / sizes[sizes > 0, None]
     return centres

@@ -1,10 +1,11 @@
 """Main text of web pages by a vote of each host's pages.
 
 Pages of one host share a layout.  Every page names the innermost container that
-holds most of its running text, as a path of tags and classes in which numbers
-are left out.  The path that most pages of a host name is used for all of them; a
-which is the whole page if it has no containers., headers, footers, sidebars, notices,
-adverts, forms, scripts and comments are left out wherever they stand.
+holds most of its running text, with the title and lead that may stand before it, as a
+path of tags and classes in which numbers are left out.  The path that most pages of a
+host name is used for all of them; a page without it uses its own, which is the whole page
+if it has no containers.  Menus, headers, footers, sidebars, notices, adverts, forms,
+scripts and comments are left out wherever they stand.
 """
 
 from __future__ import annotations
@@ -32,7 +33,7 @@ BLOCKS = CONTAINERS | frozenset(
 )
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 LEFT_OUT = frozenset(
-    "head title nav header footer aside form button select option dialog menu noscript template iframe object svg canvas".split()
+    "head title nav header footer aside button select option dialog menu noscript template iframe object svg canvas".split()
 )
 #: Words in a class, id or role that mark something other than the article.
 MARKS = frozenset(
@@ -49,6 +50,11 @@ FORMS = frozenset(
 )
 #: Beginnings of names that tell what an element has beside it or inside: has-sidebar.
 TRAITS = frozenset("has no not with without".split())
+#: Beginnings of names of headers that belong to the article: section-header.
+OWN_HEADERS = frozenset("article content entry post section story".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Elements whose classes colour program code: <span class="comment">.
+CODE = frozenset("pre code".split())
 #: Elements that an opening tag of the same group ends.
 ENDS_OPEN = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 MOST_OF_TEXT = 0.7
@@ -60,6 +66,7 @@ _PART = re.compile(
     r"""|<(/?)([a-z][^\s/>]*+)((?:[^>"']++|"[^"]*+"|'[^']*+')*+)>|<[!?/][^>]*+>|<[a-z][^>]*+(?:>|\Z)""",
     re.IGNORECASE | re.DOTALL,
 )
+WHOLE_PAGE = re.compile(r"^page(>html\.[^>]*)?(>body\.[^>]*)?$")
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _WORD = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
@@ -73,6 +80,8 @@ def mark(names: str) -> str:
         words = _WORD.findall(name)
         while len(words) > 1 and words[-1] in FORMS:
             words.pop()
+        if words and words[-1] == "header" and words[0] in OWN_HEADERS:
+            continue
         if words and words[-1] in MARKS and words[0] not in TRAITS:
             found = words[-1]
             if found in THREADS:
@@ -118,13 +127,24 @@ def main_text(page: str, path: str | None) -> str:
 
 
 def best_path(blocks: list[tuple[tuple[str, ...], str, int]]) -> str:
-    """The innermost container with most of the text that is not in links."""
+    """The innermost container with most of the text that is not in links, or one around it that adds only running text."""
     score: Counter[str] = Counter()
+    size: Counter[str] = Counter()
+    parents: dict[str, str] = {}
     for containers, text, linked in blocks:
+        parents.update(zip(containers[1:], containers))
         for path in set(containers):
             score[path] += max(len(text) - 2 * linked, 0)
+            size[path] += len(text)
     most = max(score.values(), default=0)
-    return max((path for path in score if score[path] >= MOST_OF_TEXT * most), key=lambda path: (path.count(">"), score[path], path), default="")
+    best = max((path for path in score if score[path] >= MOST_OF_TEXT * most), key=lambda path: (path.count(">"), score[path], path), default="")
+    around = best
+    while around in parents and not WHOLE_PAGE.search(parents[around]):
+        around = parents[around]
+        if size[around] - size[best] > score[around] - score[best]:  # links stand beside the text
+            break
+        best = around
+    return best
 
 
 def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
@@ -136,7 +156,7 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
     open_: list[tuple[str, bool, tuple[str, ...], int]] = [("", False, (PAGE,), 0)]  # tag, left out, paths of containers, marked element
     marked: list[tuple[int, str]] = [(0, "")]  # marked element around it, mark
     parts: list[tuple[str, int, bool]] = []  # text, marked element, linked
-    links = position = 0
+    links = code = position = 0
 
     def end_block() -> None:
         nonlocal parts
@@ -145,10 +165,11 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             parts = []
 
     def close(index: int) -> None:
-        nonlocal links
+        nonlocal links, code
         if any(entry[0] in BLOCKS for entry in open_[index:]):
             end_block()
         links -= sum(entry[0] == "a" for entry in open_[index:])
+        code -= sum(entry[0] in CODE for entry in open_[index:])
         del open_[index:]
 
     def add(text: str) -> None:
@@ -178,7 +199,10 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             continue
         names = {key.lower(): a or b or c for key, a, b, c in _NAMES.findall(part[4])} if part[4] else {}
         _, left_out, paths, around = open_[-1]
-        word = mark(" ".join(names.values())) if names and tag not in ("html", "body") else ""
+        word = mark(" ".join(names.values())) if names and tag not in ("html", "body") and not code else ""
+        if tag in HEADINGS and word == "header":
+            word = ""
+        word = word or (tag if tag == "form" else "")  # some pages are one form
         if word:
             marked.append((around, word))
             around = len(marked) - 1
@@ -186,7 +210,9 @@ def text_blocks(page: str) -> list[tuple[tuple[str, ...], str, int]]:
             classes = ".".join(sorted({re.sub(r"\d+", "", name) for name in names.get("class", "").lower().split()} - {""}))
             paths = (*paths, f"{paths[-1]}>{tag}.{classes}")
         links += tag == "a"
-        open_.append((tag, left_out or tag in LEFT_OUT, paths, around))
+        code += tag in CODE
+        own_header = tag == "header" and ">article." in paths[-1]  # holds the title
+        open_.append((tag, left_out or tag in LEFT_OUT and not own_header, paths, around))
     add(page[position:])
     end_block()
     dropped = _dropped(marked, raw)

@@ -49,3 +49,39 @@ def test_wrappers_named_after_what_stands_beside_the_article_are_kept():
     for name in ("content has-sidebar", "no-sidebar", "layout-sidebar", "header"):
         assert main_text(f'<body>{beside}<div class="{name}">{article}</div><div id="comments">{"Nice! " * 900}</div>', None) == expected
     assert main_text(f'<body><div class="related-work">{"Earlier work. " * 9}</div>{article}', None).startswith("Earlier work.")
+
+
+LONG = "<p>" + "long text " * 50 + "</p>"
+TEXT = ("long text " * 50).strip()
+#: Made-up layouts whose article is easily cut short, with the article.
+WHOLE_ARTICLES = {
+    "title before the text": (
+        f'<body>{SIDE}<div class="page"><article><h1>Title</h1><p>Lead</p><div class="entry-content">{LONG}</div></article><div class="more"><a href="/">More</a></div></div>',
+        f"Title\n\nLead\n\n{TEXT}",
+    ),
+    "title in a header": (
+        f'<body><header>Site</header><article><header class="entry-header"><h1>Title</h1></header><div>{LONG}</div><footer>Tags</footer></article>',
+        f"Title\n\n{TEXT}",
+    ),
+    "one form": (f'<body><form id="aspnetForm" action="/">{SIDE.replace("<form>Name <input></form>", "")}<div class="text"><h1>Title</h1>{LONG}</div></form>', f"Title\n\n{TEXT}"),
+    "marked headings": (
+        f'<body><div><h1>Title</h1>{LONG}<h2 class="section-header">Part</h2><div class="section-header">Two</div>{LONG}</div><div class="page-header">Site</div>',
+        f"Title\n\n{TEXT}\n\nPart\n\nTwo\n\n{TEXT}",
+    ),
+    "coloured code": (
+        f'<body><article>{LONG}<pre><code>x = 1 <span class="token comment"># one</span></code></pre><div class="comment">Nice!</div></article>',
+        f"{TEXT}\n\nx = 1 # one",
+    ),
+}
+
+
+def test_single_pages_keep_their_whole_article():
+    for name, (page, article) in WHOLE_ARTICLES.items():
+        assert main_text(page, None) == article, name
+
+
+def test_hosts_keep_their_whole_articles(spark):
+    data = [(i, f"http://{name.replace(' ', '-')}/{i}", page) for name, (page, _) in WHOLE_ARTICLES.items() for i in range(12)]
+    found = extract_main_text(spark.createDataFrame(data, "page_id long, url string, html string")).collect()
+    expected = {f"http://{name.replace(' ', '-')}/": article for name, (_, article) in WHOLE_ARTICLES.items()}
+    assert len(found) == len(data) and all(r.text == expected[r.url.rstrip("0123456789")] for r in found)

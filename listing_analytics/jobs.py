@@ -22,10 +22,11 @@ from listing_analytics.plans import (
     profiling,
     quality,
     quantiles,
+    sales,
     seasonality,
 )
 from listing_analytics.sources import ingest, merging, refresh, sinks
-from listing_analytics.sources.tables import load_tables, table_path
+from listing_analytics.sources.tables import load_tables, read_table, table_path
 from listing_analytics.streaming import listings as streams
 
 
@@ -361,6 +362,18 @@ def active_listing_price_check(spark, location, since="2017-01-01"):
     return offers.active_listing_price_check(_tables(spark, location), since)
 
 
+def active_listing_outlook(spark, location, extract_end=inventory.DEFAULT_EXTRACT_END, horizon: float = 90):
+    return offers.active_listing_outlook(_tables(spark, location), extract_end, horizon)
+
+
+def match_sales_to_listings(spark, location, max_days: int = 90):
+    return sales.match_sales_to_listings(read_table(spark, location, "sale_registry"), _tables(spark, location), max_days)
+
+
+def realised_price_by_band(spark, location):
+    return sales.realised_price_by_band(read_table(spark, location, "sale_registry"), _tables(spark, location))
+
+
 def time_on_market_drivers(spark, location):
     return drivers.time_on_market_drivers(_tables(spark, location))
 
@@ -410,6 +423,12 @@ def merge_listing_extract(spark, location, output: str | None = None, as_of="201
     return merging.merge_listing_extract(spark, location, out, as_of)
 
 
+def refresh_dashboard_months(spark, location, output: str | None = None, as_of="2018-12-31"):
+    """Saves the dashboard table as of a day, then rewrites the months that the whole extract changes; returns all months."""
+    out = _output(spark, "refresh_dashboard_months", location, output)
+    return merging.refresh_dashboard_months(spark, location, out, as_of)
+
+
 def refresh_reports(spark, location, output: str | None = None):
     """The scheduled run: clean tables, quarantines, both reports and the dashboard table; returns their row counts."""
     return refresh.refresh_reports(spark, location, _output(spark, "refresh_reports", location, output))

@@ -7,14 +7,17 @@ then meet in one full outer join.
 
 from __future__ import annotations
 
+import dataclasses
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listing_analytics.functions import expressions as E
+from listing_analytics.operators.checkpoints import materialize
+from listing_analytics.plans.market import dashboard_table
 from listing_analytics.sources import sinks
-from listing_analytics.sources.tables import ADVERTISEMENT_SCHEMA, distinct_listings, read_table
+from listing_analytics.sources.tables import ADVERTISEMENT_SCHEMA, ListingTables, distinct_listings, load_tables, read_table
 
 LISTING_COLUMNS = ADVERTISEMENT_SCHEMA.fieldNames()
 
@@ -60,3 +63,34 @@ def merge_listing_extract(spark: SparkSession, source: str, output: str, as_of="
     advertisement = read_table(spark, source, "advertisement")
     sinks.publish_table(listings_as_of(advertisement, as_of), output)
     return update_stored_listings(spark, output, advertisement)
+
+
+def update_dashboard_months(spark: SparkSession, location: str, tables: ListingTables) -> DataFrame:
+    """Brings the dashboard table saved at ``location`` up to date by rewriting only the months that changed.
+
+    A publication month changed if it has a listing that was not saved before or one that was active
+    and no longer is.  Returns, per month of the updated table, ``listing_count``,
+    ``new_count``, ``changed_count`` and whether it was ``rewritten``.
+    """
+    current = dashboard_table(tables)
+    path = sinks.latest_snapshot(spark, location)
+    saved = sinks.read_snapshot(spark, path, current.schema).select("id", F.col("is_active").alias("was_active"))
+    new, changed = F.col("was_active").isNull(), F.col("was_active") & ~F.col("is_active")
+    months = current.join(saved, "id", "left").groupBy("publish_month")
+    months = months.agg(F.count_if(new).alias("new_count"), F.count_if(changed).alias("changed_count"))
+    months = materialize(months.withColumn("rewritten", (F.col("new_count") > 0) | (F.col("changed_count") > 0)))
+    rewritten = [row.publish_month for row in months.where("rewritten").select("publish_month").collect()]
+    rows = current.where(F.col("publish_month").isin(rewritten)).repartitionByRange("publish_month", "id")
+    sinks.replace_partitions(rows, path, "publish_month", rewritten)
+    updated = sinks.read_snapshot(spark, path, current.schema)
+    counts = updated.groupBy("publish_month").agg(F.count("*").alias("listing_count"))
+    return counts.join(months, "publish_month").select("publish_month", "listing_count", "new_count", "changed_count", "rewritten")
+
+
+def refresh_dashboard_months(spark: SparkSession, source: str, output: str, as_of="2018-12-31") -> DataFrame:
+    """Saves the dashboard table as of a day at ``output``, then updates the months that the whole extract changes."""
+    tables = load_tables(spark, source)
+    stored = dataclasses.replace(tables, advertisement=listings_as_of(tables.advertisement, as_of))
+    before = dashboard_table(stored).repartitionByRange("publish_month", "id")
+    sinks.publish_table(before, output, partition_by=["publish_month"])
+    return update_dashboard_months(spark, output, tables)

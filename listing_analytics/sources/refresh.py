@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics.plans import activity, market, quality, seasonality
 from listing_analytics.sources import sinks
-from listing_analytics.sources.tables import TABLE_SCHEMAS, load_tables, read_table, table_path
+from listing_analytics.sources.tables import LISTING_TABLE_SCHEMAS, load_tables, read_table, table_path
 
 PARTITIONS = {"activity_segments": ["region"], "dashboard_extract": ["publish_month"]}
 
@@ -21,7 +21,7 @@ def check_source(spark: SparkSession, source: str) -> None:
 
     Only columns stored with another type are read.
     """
-    for name, schema in TABLE_SCHEMAS.items():
+    for name, schema in LISTING_TABLE_SCHEMAS.items():
         typed = read_table(spark, source, name)
         stored = spark.read.parquet(table_path(source, name)).schema
         cast = [field.name for field in schema.fields if stored[field.name].dataType != field.dataType]

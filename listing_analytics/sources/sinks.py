@@ -112,3 +112,22 @@ def _rename(spark: SparkSession, old: str, new: str) -> None:
     path, system = _file_system(spark, old)
     if not system.rename(path, _file_system(spark, new)[0]):
         raise OSError(f"could not rename {old} to {new}")
+
+
+def replace_partitions(df: DataFrame, snapshot: str, column: str, values: list) -> None:
+    """Replaces the partitions ``column`` = each of ``values`` of a saved table by the rows of ``df``.
+
+    ``snapshot`` is the folder of the table's visible version, partitioned by ``column``; ``df`` holds
+    the rows of those partitions.  All other folders stay untouched, and the earlier content of
+    the replaced ones stays out of sight.
+    """
+    if not values:
+        return
+    spark, run_id = df.sparkSession, new_run_id()
+    staged = f"{snapshot}/{STAGED_PREFIX}{run_id}"
+    df.write.partitionBy(column).parquet(staged)
+    saved = _snapshots(spark, snapshot, f"{column}=", "")
+    for value in map(str, values):
+        if value in saved:
+            _rename(spark, f"{snapshot}/{column}={value}", f"{snapshot}/{REPLACED_PREFIX}{run_id}-{value}")
+        _rename(spark, f"{staged}/{column}={value}", f"{snapshot}/{column}={value}")

@@ -45,12 +45,26 @@ SETTLEMENT_TYPE_SCHEMA = T.StructType(
     [T.StructField("type_id", T.StringType()), T.StructField("type", T.StringType())]
 )
 
-TABLE_SCHEMAS: dict[str, T.StructType] = {
+SALE_REGISTRY_SCHEMA = T.StructType(
+    [
+        T.StructField("sale_id", T.LongType()),
+        T.StructField("sale_date", T.DateType()),
+        T.StructField("sale_price", T.DoubleType()),
+        T.StructField("city_id", T.StringType()),
+        T.StructField("total_area", T.DoubleType()),
+        T.StructField("rooms", T.IntegerType()),
+        T.StructField("floor", T.IntegerType()),
+        T.StructField("floors_total", T.IntegerType()),
+    ]
+)
+
+LISTING_TABLE_SCHEMAS: dict[str, T.StructType] = {
     "advertisement": ADVERTISEMENT_SCHEMA,
     "flats": FLATS_SCHEMA,
     "city": CITY_SCHEMA,
     "settlement_type": SETTLEMENT_TYPE_SCHEMA,
 }
+TABLE_SCHEMAS = LISTING_TABLE_SCHEMAS | {"sale_registry": SALE_REGISTRY_SCHEMA}
 
 
 class SchemaMismatchError(ValueError):
@@ -86,7 +100,7 @@ def apply_schema(df: DataFrame, schema: T.StructType, name: str = "table") -> Da
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """Reads one listing table with its declared column types."""
+    """Reads one table with its declared column types."""
     if name not in TABLE_SCHEMAS:
         raise ValueError(f"unknown table {name!r}; expected one of {sorted(TABLE_SCHEMAS)}")
     raw = spark.read.parquet(table_path(location, name))

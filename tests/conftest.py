@@ -13,7 +13,7 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["advertisement", "flats", "city", "settlement_type"]
+TABLES = ["advertisement", "flats", "city", "settlement_type", "sale_registry"]
 
 
 def data_dir() -> str:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from listing_analytics import jobs
 from listing_analytics.plans import offers
 from listing_analytics.sources import merging, sinks
-from listing_analytics.sources.tables import TABLE_SCHEMAS, read_table
+from listing_analytics.sources.tables import LISTING_TABLE_SCHEMAS, load_tables, read_table
 from tests.conftest import assert_same_rows, location
 from tests.helpers import build_tables, flat, listing
 
@@ -106,7 +106,7 @@ def test_a_refresh_replaces_seven_tables(spark, scratch):
 def test_a_failed_refresh_leaves_earlier_tables_alone(spark, scratch):
     output, source = tempfile.mkdtemp(dir=scratch), tempfile.mkdtemp(dir=scratch)
     before = jobs.refresh_reports(spark, location("odd"), output).collect()
-    for name in TABLE_SCHEMAS:
+    for name in LISTING_TABLE_SCHEMAS:
         table = read_table(spark, location("odd"), name)
         if name == "flats":
             table = table.withColumn("floor", F.when(F.col("id") % 2 == 0, "ground").otherwise("1"))
@@ -132,3 +132,45 @@ def test_readers_find_the_earlier_version_while_it_is_being_replaced(spark, scra
     sinks.hide_snapshots(spark, output, keep="b")
     assert sinks.read_table_snapshot(spark, output, table.schema).count() == 3
     assert sinks.show_staged(spark, output, "b", table.schema).count() == 9 == spark.read.parquet(output).count()
+
+
+def test_only_changed_months_are_written_again(spark, scratch):
+    output = tempfile.mkdtemp(dir=scratch)
+    months = jobs.refresh_dashboard_months(spark, location("odd"), output, "2018-01-31").collect()
+    expected = jobs.dashboard_extract(spark, location("odd"), tempfile.mkdtemp(dir=scratch))
+    assert_same_rows(spark.read.parquet(output).select(*expected.columns).collect(), expected.collect())
+    assert 0 < sum(r.rewritten for r in months) < len(months)
+    files = lambda: {row[0] for row in spark.read.parquet(output).select(F.input_file_name()).distinct().collect()}
+    before = files()
+    again = merging.update_dashboard_months(spark, output, load_tables(spark, location("odd"))).collect()
+    assert len(again) == len(months) and not any(r.rewritten or r.new_count or r.changed_count for r in again)
+    assert files() == before
+
+
+def test_outlook_of_active_listings(spark):
+    end = "2016-04-10"
+    removed = [listing(i, "2016-01-01", days) for i, days in enumerate([10, 20, 30, 40.5, 60, 100])]
+    active = [listing(10, "2016-04-01", None), listing(11, "2016-03-11", None), listing(12, "2016-01-01", None), listing(13, "2016-05-01", None)]
+    rows = offers.active_listing_outlook(build_tables(spark, removed + active, [flat(i) for i in range(14)]), end, 15).collect()
+    rows = {r.id: (r.age_days, r.removal_pct, r.median_days_left) for r in rows}
+    times = sorted([10, 20, 30, 40.5, 60, 100, 9, 30, 100])
+
+    def survival(at):
+        result = 1.0
+        for time in [10, 20, 30, 40.5, 60, 100]:
+            if time <= at:
+                result *= 1 - 1 / sum(t >= time for t in times)
+        return result
+
+    def left(age):
+        steps = [t - age for t in [10, 20, 30, 40.5, 60, 100] if t > age and survival(t) <= survival(age) / 2 * (1 + 1e-9)]
+        return min(steps, default=None)
+
+    assert rows == {i: (age, pytest.approx((1 - survival(age + 15) / survival(age)) * 100), left(age)) for i, age in ((10, 9), (11, 30), (12, 100))}
+    # Of the nine listings, survival falls to 7/8, 6/8, 5/8 and, after 40.5 days, 15/32.
+    assert rows[12][2] is None and rows[10][2] == 31.5
+
+
+def test_no_listing_matches_two_sales(spark):
+    rows = jobs.match_sales_to_listings(spark, location("sf0.01"), 10_000).where("id IS NOT NULL")
+    assert rows.count() == rows.select("id").distinct().count() > 0

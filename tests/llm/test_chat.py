@@ -17,6 +17,7 @@ def test_round_trip_and_loss_mask(spark):
         for conv in [*range(60), None]
         for turn in range(rng.randint(1, 9))
     ]
+    data += [(70, turn, "user" if turn % 900 < 600 or turn % 2 else "assistant", f"turn {turn}", "x") for turn in range(3000)]  # a long conversation
     data += [(5, 1, "user", "twice", "x")] * 2 + [(6, None, "assistant", "long " * 20000, "x")]
     frame = spark.createDataFrame(data, "conv_id long, turn long, role string, text string, formatted string").repartition(4)
     out = {r.conv_id: r for r in conversation_digests(frame).collect()}

@@ -175,22 +175,33 @@ class BytePairTokenizer:
         return tuple([symbol for symbol in symbols if symbol >= 0])
 
 
+#: Letters and numbers that Unicode 16 added, as first and last code points; Python's own tables may be older.
+NEW_LETTERS = [
+    (0x1C89, 0x1C8A), (0xA7CB, 0xA7CD), (0xA7DA, 0xA7DC), (0x105C0, 0x105F3), (0x10D4A, 0x10D65), (0x10D6F, 0x10D85), (0x10EC2, 0x10EC4),
+    (0x11380, 0x11389), (0x1138B, 0x1138B), (0x1138E, 0x1138E), (0x11390, 0x113B5), (0x113B7, 0x113B7), (0x113D1, 0x113D1), (0x113D3, 0x113D3),
+    (0x11BC0, 0x11BE0), (0x13460, 0x143FA), (0x16100, 0x1611D), (0x16D40, 0x16D6C), (0x18CFF, 0x18CFF), (0x1E5D0, 0x1E5ED), (0x1E5F0, 0x1E5F0),
+]
+NEW_NUMBERS = [
+    (0x10D40, 0x10D49), (0x116D0, 0x116E3), (0x11BF0, 0x11BF9), (0x16130, 0x16139), (0x16D70, 0x16D79), (0x1CCF0, 0x1CCF9), (0x1E5F1, 0x1E5FA),
+]
+
 _SPACE_RUN = re.compile(rf" (?:[{WHITE_SPACE}]|\Z)")
 
 
 @lru_cache(maxsize=1)
 def word_pattern() -> re.Pattern[str]:
     """Contractions, then runs of letters, numbers or other signs with at most one space before them, then white space."""
-    letters, numbers = _category("L"), _category("N")
+    letters, numbers = _category("L", NEW_LETTERS), _category("N", NEW_NUMBERS)
     return re.compile(
         rf"'(?:[stmd]|re|ve|ll)| ?[{letters}]+| ?[{numbers}]+| ?[^{WHITE_SPACE}{letters}{numbers}]+"
         rf"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+"
     )
 
 
-def _category(major: str) -> str:
-    """The code points of a major Unicode category, as the inside of a regex class."""
-    codes = np.array([code for code in range(0x110000) if unicodedata.category(chr(code))[0] == major])
+def _category(major: str, added: list[tuple[int, int]]) -> str:
+    """The code points of a major Unicode category and those ``added``, as the inside of a regex class."""
+    known = {code for code in range(0x110000) if unicodedata.category(chr(code))[0] == major}
+    codes = np.array(sorted(known.union(*(range(first, last + 1) for first, last in added))))
     ends = np.flatnonzero(np.diff(codes) > 1)
     starts, stops = codes[np.r_[0, ends + 1]], codes[np.r_[ends, len(codes) - 1]]
     return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, stops))

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from listing_analytics.llm.tokenization import BytePairTokenizer, encode_documents, read_vocabulary
+from listing_analytics.llm.tokenization import BytePairTokenizer, encode_documents, read_vocabulary, word_pattern
 
 tokenizers = pytest.importorskip("tokenizers")
 PATH = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
@@ -41,3 +41,13 @@ def test_operator_keeps_every_row(spark):
     out = encode_documents(documents, read_vocabulary(PATH)).collect()
     assert sorted((r.doc_id or -1, r.decoded) for r in out) == sorted((i or -1, t or "") for i, t, _ in rows)
     assert encode_documents(documents.where(F.lit(False)), read_vocabulary(PATH)).collect() == []
+
+
+def test_every_character_splits_words_as_the_tokenizers_library_does():
+    library = tokenizers.pre_tokenizers.ByteLevel(add_prefix_space=False)
+    characters = [chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000]
+    ours, theirs = (
+        [[len(split(first + character)) for first in "a1!"] for character in characters]
+        for split in (word_pattern().findall, library.pre_tokenize_str)
+    )
+    assert [hex(ord(c)) for c, a, b in zip(characters, ours, theirs) if a != b] == []

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-MAX_WORDS = 4
+MAX_WORDS = 8
 MAX_STRETCHES = 2_000
 Span = tuple[int, int, int]  # number of the kind, start, end
 
@@ -31,6 +31,7 @@ _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SEED = re.compile(r"[0-9@]")
 _WORD = re.compile(r"\S+")
+_REPEATED = re.compile(r"([^9 ])\1+")
 _EDGE = ".,;:!?#$%&*\"'=<>|"
 
 
@@ -112,8 +113,8 @@ def stretches(text: str) -> Iterator[list[tuple[int, int]]]:
 def features(segment: str, words: int) -> list[str]:
     """What a whole segment looks like."""
     digits = _digits(segment)
-    shape = re.sub("[0-9]+", "9", re.sub(r"[^\W\d_]+", "a", segment[:200]))
-    out = [f"shape {shape[:30]}", f"digits {min(digits, 20)}", f"words {words}", f"letters {'a' in shape}", f"at {segment.count('@')}"]
+    shape = re.sub("[0-9]+", "9", re.sub(r"[^\W\d_]+", "a", segment))
+    out = [f"shape {_REPEATED.sub(r'\1', shape)}", f"digits {min(digits, 20)}", f"words {words}", f"letters {'a' in shape}", f"at {segment.count('@')}"]
     if digits >= 13:
         out.append(f"luhn {_luhn(segment)}")
     if segment.count(".") == 3 and "a" not in shape:
@@ -173,7 +174,8 @@ def _train(texts: DataFrame) -> dict[tuple[int, str], float]:
         examples.append((text, plain))
         if len(plain) == 1 and plain[0][0] == 3:  # the same number as people write it at home
             number = text[plain[0][1] : plain[0][2]].split(" ", 1)[-1].lstrip("+")
-            for copy in (number, number.replace("(", "").replace(")", ""), re.sub(r"[() -]+", ".", number).strip(".")):
+            pairs = " ".join(re.findall("..?", "0" + "".join(re.findall("[0-9]", number))[1:]))
+            for copy in (number, number.replace("(", "").replace(")", ""), re.sub(r"[() -]+", ".", number).strip("."), pairs):
                 if not plain_spans(copy) and _digits(copy) >= 9:
                     examples.append((copy, [(3, 0, len(copy))]))
     return fit(examples)

@@ -93,7 +93,7 @@ class BytePairTokenizer:
         self.strings = {i: token for token, i in ids.items()} | {i: text.encode() for text, i in self.special.items()}
         longest_first = sorted(self.special, key=len, reverse=True)
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, longest_first)) + ")") if self.special else None
-        self.words = word_pattern()
+        self.words, self.basic_words = word_pattern(), word_pattern(0xFFFF)
         self.known_words: dict[str, tuple[int, ...]] = {}
         self.known_pieces: dict[str, tuple[int, ...]] = {}
 
@@ -139,7 +139,7 @@ class BytePairTokenizer:
         known = self.known_words
         if len(known) > CACHED_WORDS:
             known.clear()
-        for word in self.words.findall(text):
+        for word in (self.words if _BEYOND_BASIC.search(text) else self.basic_words).findall(text):
             found = known.get(word)
             if found is None:
                 found = self._merge(word)
@@ -188,20 +188,27 @@ NEW_NUMBERS = [
 _SPACE_RUN = re.compile(rf" (?:[{WHITE_SPACE}]|\Z)")
 
 
-@lru_cache(maxsize=1)
-def word_pattern() -> re.Pattern[str]:
-    """Contractions, then runs of letters, numbers or other signs with at most one space before them, then white space."""
-    letters, numbers = _category("L", NEW_LETTERS), _category("N", NEW_NUMBERS)
+#: Code points for which a regex class is searched range by range; all others are looked up.
+_BEYOND_BASIC = re.compile("[\U00010000-\U0010ffff]")
+
+
+@lru_cache(maxsize=2)
+def word_pattern(last: int = 0x10FFFF) -> re.Pattern[str]:
+    """Contractions, then runs of letters, numbers or other signs with at most one space before them, then white space.
+
+    For texts without code points above ``last``.
+    """
+    letters, numbers = _category("L", NEW_LETTERS, last), _category("N", NEW_NUMBERS, last)
     return re.compile(
         rf"'(?:[stmd]|re|ve|ll)| ?[{letters}]+| ?[{numbers}]+| ?[^{WHITE_SPACE}{letters}{numbers}]+"
         rf"|[{WHITE_SPACE}]+(?![^{WHITE_SPACE}])|[{WHITE_SPACE}]+"
     )
 
 
-def _category(major: str, added: list[tuple[int, int]]) -> str:
-    """The code points of a major Unicode category and those ``added``, as the inside of a regex class."""
-    known = {code for code in range(0x110000) if unicodedata.category(chr(code))[0] == major}
-    codes = np.array(sorted(known.union(*(range(first, last + 1) for first, last in added))))
+def _category(major: str, added: list[tuple[int, int]], last: int) -> str:
+    """The code points up to ``last`` of a major Unicode category and those ``added``, as the inside of a regex class."""
+    known = {code for code in range(last + 1) if unicodedata.category(chr(code))[0] == major}
+    codes = np.array(sorted(known.union(*(range(start, end + 1) for start, end in added if end <= last))))
     ends = np.flatnonzero(np.diff(codes) > 1)
     starts, stops = codes[np.r_[0, ends + 1]], codes[np.r_[ends, len(codes) - 1]]
     return "".join(f"\\U{a:08x}-\\U{b:08x}" for a, b in zip(starts, stops))

@@ -51,3 +51,5 @@ def test_every_character_splits_words_as_the_tokenizers_library_does():
         for split in (word_pattern().findall, library.pre_tokenize_str)
     )
     assert [hex(ord(c)) for c, a, b in zip(characters, ours, theirs) if a != b] == []
+    basic = word_pattern(0xFFFF).findall
+    assert all([len(basic(first + c)) for first in "a1!"] == a for c, a in zip(characters, ours) if c <= "\uffff")

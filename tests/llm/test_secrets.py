@@ -1,6 +1,7 @@
 """Secret findings: held-out accuracy on made-up credentials, and odd rows."""
 
 import random
+from collections import Counter
 
 from listing_analytics.llm.secrets import assigned_to_key, find_secrets, secret_candidates
 
@@ -50,3 +51,31 @@ def test_assigned_values_are_secrets_with_and_without_spaces(spark):
     compact = frame.where("doc_id % 9 not in (0, 4, 5)")
     scored = {(r.doc_id, r.value): r.is_secret for r in find_secrets(compact).collect()}
     assert all(scored[i, value] == (i % 9 < 6) for i, value in enumerate(values) if i % 9 not in (0, 4, 5))
+
+
+#: Made-up findings labelled by hand, in wordings that the library's own examples do not have.
+LABELLED_BY_HAND = {
+    True: [
+        "AKIA{upper}", "my account still has AKIA{upper} in it", "Authorization: Bearer {hex}", "auth header: token {hex}",
+        "DB_PASSWORD={mixed}", "config['api_key'] = '{mixed}'", "--password {mixed} --host db", "do not share {hex} with anyone",
+    ],
+    False: [
+        "token_count: sha1-{hex}", "fixed in commit {hex} yesterday", "git checkout revision {hex}", 'ETag: "{hex}"', "the checksum is {hex}",
+        "tokenization_of_everything", "password: please-choose-a-better-one", "Donaudampfschifffahrtsgesellschaft", "tel 12345678901234567890",
+    ],
+}
+
+
+def test_findings_labelled_by_hand(spark):
+    rng = random.Random(5)
+    draw = lambda letters, count: "".join(rng.choices(letters, k=count))
+    upper, mixed = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ0123456789"
+    filled = lambda form: form.format(upper=draw(upper, 16), hex=draw("0123456789abcdef", 40), mixed=draw(mixed, 32))
+    data = [(filled(form), form, label) for label, forms in LABELLED_BY_HAND.items() for form in forms for _ in range(20)]
+    frame = spark.createDataFrame([(i, text, None) for i, (text, *_) in enumerate(data)], "doc_id long, text string, source string")
+    found = {r.doc_id for r in find_secrets(frame).where("is_secret").collect()}
+    right = sum(data[i][2] for i in found)
+    wrong = Counter(form for i, (_, form, label) in enumerate(data) if label != (i in found))
+    assert right / len(found) >= 0.9, wrong
+    assert right / sum(label for *_, label in data) >= 0.9, wrong
+    assert not {"AKIA{upper}", "Authorization: Bearer {hex}", "token_count: sha1-{hex}"} & {form for form, count in wrong.items() if count > 2}

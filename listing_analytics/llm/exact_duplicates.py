@@ -37,7 +37,8 @@ def exact_duplicates(documents: DataFrame, *, id_col: str = "doc_id", text_col:
     while last_run:
         runs = _merged(runs.withColumn("run", F.floor(F.col("run") / FAN_IN)), "run")
         last_run //= FAN_IN
-    groups = _merged(runs)
+    # Both sides of the join are stored, so that Spark can split the rows of a text with very many copies.
+    groups = materialize(_merged(runs))
     return rows.join(groups, ["text_sha256", "check"]).select(
         F.col("id").alias(id_col),
         F.col("best.id").alias("keep_id"),

@@ -55,8 +55,9 @@ def near_duplicates(
     texts = texts.withColumn("content", F.xxhash64("text"))
     components = connected_components(similar_pairs(texts.select("content", "text"), similarity))
     members = texts.select("id", "content").join(components.withColumnRenamed("node", "content"), "content", "left")
-    members = members.select("id", F.coalesce("component", "content").alias("component"))
-    groups = members.groupBy("component").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size"))
+    members = materialize(members.select("id", F.coalesce("component", "content").alias("component")))
+    # Both sides of the join are stored, so that Spark can split the rows of a very large group.
+    groups = materialize(members.groupBy("component").agg(F.min("id").alias("group_id"), F.count("*").alias("group_size")))
     return members.join(groups, "component").select(
         F.col("id").alias(id_col), "group_id", "group_size", F.col("id").eqNullSafe(F.col("group_id")).alias("kept")
     )
@@ -67,7 +68,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows of ``documents`` that ``near_duplicates`` keeps, one per group, with all their columns.
 
-    Documents are told apart by id; rows that repeat an id stay or go together.
+    Documents are told apart by id; rows that repeat an id stay or go together, and rows without an id stay.
     """
     dropped = near_duplicates(documents, similarity=similarity, id_col=id_col, text_col=text_col).where("not kept")
     dropped = dropped.select(F.col(id_col).alias("__dropped_id")).distinct()
@@ -90,13 +91,29 @@ def similar_pairs(texts: DataFrame, similarity: float) -> DataFrame:
 
 
 def _between_groups(members: DataFrame, found: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
-    """Similar pairs of a bucket's members that the pairs ``found`` leave in different groups."""
+    """Similar pairs of a bucket's members that the pairs ``found`` leave in different groups.
+
+    Most members of a large bucket are in one group already.  They are compared with
+    the others only, so the work grows with the bucket's size and not with its square.
+    """
     groups = connected_components(found).withColumnRenamed("node", "content")
-    members = members.join(groups, "content", "left").select("key", "content", F.coalesce("component", "content").alias("group"))
-    open_ = members.groupBy("key").agg(F.count("*").alias("members"), (F.min("group") < F.max("group")).alias("mixed"))
-    open_ = open_.where("mixed and members > 2").select("key", F.ceil(F.col("members") / BLOCK).cast("int").alias("blocks"))
-    members = members.join(open_, "key").withColumn("own", F.pmod(F.xxhash64("content"), F.col("blocks")).cast("int"))
-    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    members = materialize(members.join(groups, "content", "left").select("key", "content", F.coalesce("component", "content").alias("group")))
+    sizes = members.groupBy("key", "group").agg(F.count("*").alias("size"))
+    open_ = sizes.groupBy("key").agg(F.count("*").alias("groups"), F.sum("size").alias("members"), F.max(F.struct("size", "group")).alias("largest"))
+    open_ = open_.where("groups > 1 and members > 2").withColumn("grouped", F.when(F.col("members") > BLOCK, F.col("largest.size")).otherwise(0))
+    blocks = lambda count: F.ceil(count / BLOCK).cast("int")
+    open_ = open_.select(
+        "key",
+        F.when(F.col("grouped") > 0, F.col("largest.group")).alias("largest"),
+        blocks(F.col("members") - F.col("grouped")).alias("others"),
+        blocks(F.col("grouped")).alias("rest"),
+    )
+    # Blocks of the other members come first, then those of the largest group, which do not meet each other.
+    in_largest = F.col("group").eqNullSafe(F.col("largest"))
+    block = lambda count: F.pmod(F.xxhash64("content"), F.col(count)).cast("int")
+    members = members.join(open_, "key").withColumn("own", F.when(in_largest, F.col("others") + block("rest")).otherwise(block("others")))
+    last = F.col("others") - 1 + F.when(in_largest, 0).otherwise(F.col("rest"))
+    members = members.withColumn("other", F.explode(F.sequence(F.lit(0), last)))
     members = compact(members.select("key", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "content", "group"))
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:

@@ -5,7 +5,9 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pytest
 
+from listing_analytics.llm import near_duplicates as near_duplicates_module
 from listing_analytics.llm.near_duplicates import band_keys, drop_near_duplicates, near_duplicates, text_similarity
 
 
@@ -41,7 +43,9 @@ def test_similarity_is_jaccard_for_sets_and_is_estimated_by_the_bands():
     assert abs(np.mean(agree) - (52 / 60) ** 5) < 0.03
 
 
-def test_groups_equal_those_of_all_pairs(spark):
+@pytest.mark.parametrize("block", [500, 7])
+def test_groups_equal_those_of_all_pairs(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", block)
     data = rows()
     group = list(range(len(data)))
     for i, j in combinations(range(len(data)), 2):
@@ -68,7 +72,9 @@ def family(seed):
     return [*copies, changed(98), changed(98, 30, 60)]
 
 
-def test_text_similar_only_to_a_less_central_one_is_grouped(spark):
+@pytest.mark.parametrize("block", [500, 3])
+def test_text_similar_only_to_a_less_central_one_is_grouped(spark, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates_module, "BLOCK", block)
     texts = family(8)
     assert [text_similarity(text, texts[-1]) >= 0.8 for text in texts] == [False] * 12 + [True] * 2
     out = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()

@@ -111,7 +111,10 @@ def mixing_plan(sized: DataFrame, weights: Sequence[float], total_share: float,
         edges = materialize(_refined(sized, edges, (LEVELS - level) * BITS))
     # One place is left per source; its documents are taken if that comes closer to the target.
     threshold = F.col("low") + F.when(F.col("words") - F.col("left") < F.col("left"), 1).otherwise(0)
-    return materialize(sources.join(edges.select("__source", threshold.alias("__threshold")), "__source", "left"))
+    # A source taken as often as allowed has no words left to find, and no document gets another copy.
+    edges = edges.select("__source", threshold.alias("__found"))
+    plan = sources.join(edges, "__source", "left").withColumn("__threshold", F.when(F.col("__whole") < most_copies, F.col("__found")))
+    return materialize(plan.drop("__found"))
 
 
 def _refined(sized: DataFrame, edges: DataFrame, shift: int) -> DataFrame:

@@ -67,7 +67,7 @@ def test_sources_come_near_their_targets(spark):
         sizes[source[r.doc_id]] += r.size
         taken[source[r.doc_id]] += r.taken
         target[source[r.doc_id]] = r.target
-        assert r.taken in (0, r.size, 2 * r.size)
+        assert r.taken == r.copies * r.size and r.copies in (0, 1, 2)
     assert len(out) == len(data) and sum(sizes.values()) == sum(len((d[1] or "").split()) for d in data)
     expected = expected_targets(sizes)
     for name in sizes:
@@ -78,3 +78,9 @@ def test_sources_come_near_their_targets(spark):
     assert repeated.columns == documents.columns
     assert Counter(r.doc_id for r in repeated.collect()) == +Counter({r.doc_id: r.copies for r in out})
     assert mix_sources(documents.where("false")).collect() == []
+
+
+def test_empty_texts_of_a_source_at_its_limit_get_no_extra_copy(spark):
+    data = [(i, "w w" if i % 2 else "", "small", "k", i) for i in range(200)] + [(1000 + i, "w " * 50, "z", "k", i) for i in range(200)]
+    out = mix_sources(spark.createDataFrame(data, SCHEMA)).where("source_size = 200").collect()
+    assert len(out) == 200 and {r.copies for r in out} == {2}

@@ -101,7 +101,9 @@ def assigned_to_key(findings: DataFrame) -> DataFrame:
 
 def example_findings(spark: SparkSession) -> DataFrame:
     """The findings of ``EXAMPLES`` with their ``label``, each with ``VALUES_PER_EXAMPLE`` made-up values."""
-    forms = spark.createDataFrame([(float(label), form) for label, of_label in EXAMPLES.items() for form in of_label], "label double, form string")
+    labelled = [(label, form) for label, forms in EXAMPLES.items() for form in forms]
+    forms = F.array(*[F.struct(F.lit(float(label)).alias("label"), F.lit(form).alias("form")) for label, form in labelled])
+    forms = spark.range(1).select(F.inline(forms))
     texts = forms.withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(VALUES_PER_EXAMPLE))))
     digest = F.sha2(F.concat_ws(":", "form", "number"), 256)
     encoded = F.base64(F.unhex(digest))

@@ -30,6 +30,16 @@ def listings_in_period(tables: ListingTables, period=DEFAULT_PERIOD) -> DataFram
     return distinct_listings(ads)
 
 
+def join_flats(listings: DataFrame, flats: DataFrame, how: str = "inner") -> DataFrame:
+    """Distinct listings joined to their flats by id, in one task per shuffle partition.
+
+    Left alone, adaptive execution merges small partitions until there is about one task per
+    core, so each task would hold more listings the larger the tables are.
+    """
+    partitions = int(flats.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return listings.join(flats.repartition(partitions, "id"), "id", how)
+
+
 def clean_flats(
     tables: ListingTables,
     kind: str | None = E.TOWN_KIND,

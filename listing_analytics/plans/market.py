@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.functions import expressions as E
-from listing_analytics.operators.listings import with_lookups
+from listing_analytics.operators.listings import join_flats, with_lookups
 from listing_analytics.operators.percentiles import aggregate_with_percentiles, median
 from listing_analytics.sources.tables import ListingTables, distinct_listings
 
@@ -58,8 +58,7 @@ def market_slice(
     if cities is not None:
         flats = flats.where(F.col("city").isin(_names(cities)))
     rows = (
-        distinct_listings(ads)
-        .join(flats, "id")
+        join_flats(distinct_listings(ads), flats)
         .withColumn("price_per_sqm", E.price_per_sqm())
         .withColumn("is_active", F.col("days_exposition").isNull())
     )
@@ -121,7 +120,7 @@ def dashboard_table(tables: ListingTables) -> DataFrame:
 def top_settlements_by_listings(tables: ListingTables, k: int = 20) -> DataFrame:
     """The ``k`` settlement names with most listings, with active share and mean unit price."""
     flats = tables.flats.select("id", "city_id", "total_area").join(tables.city, "city_id")
-    rows = tables.listings.join(flats, "id")
+    rows = join_flats(tables.listings, flats)
     per_city = rows.groupBy("city").agg(
         F.count(F.lit(1)).alias("listing_count"),
         F.count_if(F.col("days_exposition").isNull()).alias("_active"),
@@ -141,7 +140,7 @@ def top_settlements_by_listings(tables: ListingTables, k: int = 20) -> DataFrame
 def listing_counts_by_kind_and_year(tables: ListingTables) -> DataFrame:
     """Listings per settlement kind name and publication year, with the active share."""
     flats = tables.flats.select("id", "type_id").join(tables.settlement_type, "type_id", "left")
-    rows = tables.listings.join(flats, "id")
+    rows = join_flats(tables.listings, flats)
     return (
         rows.groupBy("type", F.year("first_day_exposition").cast("long").alias("publication_year"))
         .agg(
@@ -155,7 +154,7 @@ def listing_counts_by_kind_and_year(tables: ListingTables) -> DataFrame:
 def listing_counts_by_normalized_settlement(tables: ListingTables) -> DataFrame:
     """Listings and mean unit price per settlement after merging name variants."""
     flats = tables.flats.select("id", "city_id", "total_area").join(tables.city, "city_id")
-    rows = tables.listings.join(flats, "id")
+    rows = join_flats(tables.listings, flats)
     return rows.groupBy(E.normalized_name("city").alias("normalized_name")).agg(
         F.count(F.lit(1)).alias("listing_count"),
         F.count_if(F.col("days_exposition").isNull()).cast("long").alias("active_count"),

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.functions import expressions as E
+from listing_analytics.operators.listings import join_flats
 from listing_analytics.operators.percentiles import aggregate_with_percentiles, median
 from listing_analytics.plans.inventory import DEFAULT_EXTRACT_END
 from listing_analytics.sources.tables import ListingTables
@@ -38,7 +39,7 @@ def relisting_periods(tables: ListingTables, gap_days: float = 30) -> DataFrame:
     lasting = F.when(F.col("days_exposition") < 0, 0.0).otherwise(F.col("days_exposition"))
     end = F.coalesce(start + lasting, F.lit(float("inf")))
     days = (
-        tables.listings.join(flats, "id")
+        join_flats(tables.listings, flats)
         .groupBy(*FLAT_FEATURES, start.alias("start"))
         .agg(
             F.count(F.lit(1)).alias("listings"),

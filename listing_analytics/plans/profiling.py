@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions import expressions as E
 from listing_analytics.operators import outliers as O
+from listing_analytics.operators.listings import join_flats
 from listing_analytics.operators.percentiles import Percentile, aggregate_with_percentiles, median
 from listing_analytics.sources.tables import ListingTables, distinct_listings, read_table
 
@@ -30,7 +31,7 @@ def _overview(listings: DataFrame) -> DataFrame:
 
 def listing_overview(tables: ListingTables) -> DataFrame:
     """Total and still-active listings that have a flat, closed percentage and date range."""
-    listings = tables.listings.join(tables.flats.select("id"), "id", "left_semi")
+    listings = join_flats(tables.listings, tables.flats.select("id"), "left_semi")
     return _overview(listings)
 
 
@@ -39,7 +40,7 @@ def listing_overview_for_city(tables: ListingTables, city_name: str = E.CORE_CIT
     ids = tables.flats.select("id", "city_id").join(
         tables.city.where(F.col("city") == F.lit(city_name)).select("city_id"), "city_id", "left_semi"
     )
-    listings = tables.listings.join(ids.select("id"), "id", "left_semi")
+    listings = join_flats(tables.listings, ids.select("id"), "left_semi")
     return _overview(listings)
 
 

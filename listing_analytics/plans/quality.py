@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.functions import expressions as E
+from listing_analytics.operators.listings import join_flats
 from listing_analytics.operators.name_matching import similar_names
 from listing_analytics.operators.outliers import kept_condition, with_limits
 from listing_analytics.operators.percentiles import Percentile, exact_percentiles
@@ -149,7 +150,7 @@ def settlement_name_typos(tables: ListingTables, max_edits: int = 1) -> DataFram
 def price_outlier_listings(tables: ListingTables) -> DataFrame:
     """Listings whose unit price is at or beyond the exact 1st or 99th percentile."""
     rows = (
-        tables.listings.join(tables.flats.select("id", "total_area"), "id")
+        join_flats(tables.listings, tables.flats.select("id", "total_area"))
         .select("id", E.price_per_sqm().alias("price_per_sqm"))
         .where(F.col("price_per_sqm").isNotNull())
     )

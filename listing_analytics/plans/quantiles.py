@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listing_analytics.functions import expressions as E
+from listing_analytics.operators.listings import join_flats
 from listing_analytics.operators.percentiles import Percentile, aggregate_with_percentiles, approx_percentiles
 from listing_analytics.sources.tables import ListingTables, distinct_listings
 
@@ -25,7 +26,7 @@ def regional_unit_prices(tables: ListingTables) -> DataFrame:
     """Distinct listings with a flat in a known settlement: region and defined unit price."""
     flats = tables.flats.select("id", "city_id", "total_area").join(tables.city, "city_id")
     return (
-        tables.listings.join(flats, "id")
+        join_flats(tables.listings, flats)
         .select("id", E.region("city").alias("region"), E.price_per_sqm().alias("price_per_sqm"))
         .where(F.col("price_per_sqm").isNotNull())
     )

@@ -50,6 +50,13 @@ def test_lookups_are_broadcast(spark):
     assert "BroadcastHashJoin" in text
 
 
+@pytest.mark.parametrize("report", [profiling.listing_overview_for_city, profiling.listing_overview])
+def test_listings_meet_their_flats_in_every_shuffle_partition(spark, report):
+    """Merged partitions would leave each task ever more listings to hold."""
+    text = plan_text(report(build_tables(spark, [listing(1)], [flat(1)])))
+    assert "REPARTITION_BY_NUM" in text
+
+
 def test_one_id_with_a_third_of_all_rows(spark):
     # Made-up extract: listing 1 is copied 2,000 times among 6,000 rows.
     listings = [listing(1, "2016-02-01", None)] * 2000 + [listing(i, "2016-02-01", 5.0) for i in range(2, 4002)]

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.functions import expressions as E
-from listing_analytics.operators.listings import DEFAULT_PERIOD, clean_listing_rows
+from listing_analytics.operators.listings import DEFAULT_PERIOD, clean_listing_rows, join_flats
 from listing_analytics.operators.outliers import kept_condition, with_limits
 from listing_analytics.operators.percentiles import Percentile, aggregate_with_percentiles, exact_percentiles, median
 from listing_analytics.sources.tables import ListingTables
@@ -346,7 +346,7 @@ def activity_report_row_accounting(tables: ListingTables, period=DEFAULT_PERIOD)
         )
         .select("id", F.lit(True).alias("_has_flat"), "_has_city", "_has_kind", "type", "kept")
     )
-    rows = _all_listings(tables).join(flats, "id", "left")
+    rows = join_flats(_all_listings(tables), flats, "left")
     conditions = [
         F.lit(True),
         F.coalesce(F.col("_has_flat"), F.lit(False)),

@@ -10,7 +10,7 @@ import pytest
 from listing_analytics import jobs
 from listing_analytics.operators import percentiles
 from listing_analytics.operators.checkpoints import materialize
-from listing_analytics.plans import profiling, quality
+from listing_analytics.plans import activity, profiling, quality
 from tests.conftest import location
 from tests.helpers import build_tables, flat, listing
 
@@ -50,7 +50,9 @@ def test_lookups_are_broadcast(spark):
     assert "BroadcastHashJoin" in text
 
 
-@pytest.mark.parametrize("report", [profiling.listing_overview_for_city, profiling.listing_overview])
+@pytest.mark.parametrize(
+    "report", [profiling.listing_overview_for_city, profiling.listing_overview, activity.activity_report_row_accounting]
+)
 def test_listings_meet_their_flats_in_every_shuffle_partition(spark, report):
     """Merged partitions would leave each task ever more listings to hold."""
     text = plan_text(report(build_tables(spark, [listing(1)], [flat(1)])))

@@ -77,7 +77,7 @@ def clean_listing_rows(
     """Listings of the period joined to their clean flat (one row per listing id)."""
     listings = listings_in_period(tables, period)
     flats = clean_flats(tables, kind=kind, require_kind=require_kind, require_city=require_city)
-    return listings.join(flats, "id")
+    return join_flats(listings, flats)
 
 
 def with_lookups(df: DataFrame, tables: ListingTables) -> DataFrame:

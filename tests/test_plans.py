@@ -51,7 +51,13 @@ def test_lookups_are_broadcast(spark):
 
 
 @pytest.mark.parametrize(
-    "report", [profiling.listing_overview_for_city, profiling.listing_overview, activity.activity_report_row_accounting]
+    "report",
+    [
+        profiling.listing_overview_for_city,
+        profiling.listing_overview,
+        activity.activity_report_row_accounting,
+        activity.activity_rows,
+    ],
 )
 def test_listings_meet_their_flats_in_every_shuffle_partition(spark, report):
     """Merged partitions would leave each task ever more listings to hold."""

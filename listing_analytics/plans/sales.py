@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from listing_analytics.functions import expressions as E
+from listing_analytics.operators.checkpoints import materialize
+from listing_analytics.operators.listings import join_flats
 from listing_analytics.operators.percentiles import aggregate_with_percentiles, median
 from listing_analytics.plans.activity import activity_rows
 from listing_analytics.plans.offers import FLAT_FEATURES, all_present
-from listing_analytics.sources.tables import ListingTables
+from listing_analytics.sources.tables import ListingTables, distinct_listings
 
 
 def match_sales_to_listings(sales: DataFrame, tables: ListingTables, max_days: int = 90) -> DataFrame:
@@ -22,7 +24,7 @@ def match_sales_to_listings(sales: DataFrame, tables: ListingTables, max_days: i
     day can match, and each flat's history is one row per day, however many equal flats there are.
     """
     flats = tables.flats.where(all_present(FLAT_FEATURES)).select("id", *FLAT_FEATURES)
-    removals = tables.advertisement.where(F.col("days_exposition").isNotNull()).dropDuplicates(["id"]).join(flats, "id")
+    removals = join_flats(distinct_listings(tables.advertisement.where(F.col("days_exposition").isNotNull())), flats)
     none = F.lit(None)
     removals = removals.select(*FLAT_FEATURES, E.removal_date().alias("day"), "id", "last_price", none.cast("long").alias("sale_id"))
     sold = sales.where(all_present(FLAT_FEATURES)).select(
@@ -46,12 +48,13 @@ def realised_price_by_band(sales: DataFrame, tables: ListingTables) -> DataFrame
     """How many removed listings ended in a registered sale, and at what discount, per region and time on the market.
 
     Over clean town listings of 2015-2018; sales are matched among all listings first.
+    The median reads its rows twice, so the few columns it needs are kept and sales are matched once.
     """
     keys = ["region", "activity_category"]
     matched = match_sales_to_listings(sales, tables).where("id IS NOT NULL").select("id", F.lit(True).alias("sold"), "discount_pct")
     rows = activity_rows(tables).where(F.col("days_exposition").isNotNull()).join(matched, "id", "left")
     counts = aggregate_with_percentiles(
-        rows,
+        materialize(rows.select(*keys, "sold", "discount_pct")),
         keys,
         [F.count(F.lit(1)).alias("removed_count"), F.count("sold").alias("sold_count")],
         {"median_discount_pct": median("discount_pct")},

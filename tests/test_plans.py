@@ -10,9 +10,10 @@ import pytest
 from listing_analytics import jobs
 from listing_analytics.operators import percentiles
 from listing_analytics.operators.checkpoints import materialize
-from listing_analytics.plans import activity, profiling, quality
+from listing_analytics.plans import activity, profiling, quality, sales
+from listing_analytics.sources.tables import SALE_REGISTRY_SCHEMA
 from tests.conftest import location
-from tests.helpers import build_tables, flat, listing
+from tests.helpers import build_tables, day, flat, listing
 
 
 def plan_text(df) -> str:
@@ -65,6 +66,18 @@ def test_listings_meet_their_flats_in_every_shuffle_partition(spark, report):
     assert "REPARTITION_BY_NUM" in text
 
 
+def test_sales_are_matched_once_for_counts_and_median(spark, monkeypatch):
+    plans = []
+    for module in (percentiles, sales):
+        monkeypatch.setattr(module, "materialize", lambda df: plans.append(plan_text(df)) or materialize(df))
+    # The outlier rules drop the flat with the highest values.
+    tables = build_tables(spark, [listing(1, days=10.0, price=100.0), listing(2)], [flat(1), flat(2, floor=4), flat(3, total_area=90, rooms=5, balcony=3)])
+    sale = (7, day("2016-05-25"), 90.0, "SPB", 50.0, 2, 3, 9)
+    result = sales.realised_price_by_band(spark.createDataFrame([sale], SALE_REGISTRY_SCHEMA), tables).collect()
+    assert [(r.removed_count, r.sold_count, round(r.median_discount_pct, 9)) for r in result] == [(2, 1, 10.0)]
+    assert sum("lag(" in text for text in plans) == 1
+
+
 def test_one_id_with_a_third_of_all_rows(spark):
     # Made-up extract: listing 1 is copied 2,000 times among 6,000 rows.
     listings = [listing(1, "2016-02-01", None)] * 2000 + [listing(i, "2016-02-01", 5.0) for i in range(2, 4002)]

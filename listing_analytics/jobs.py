@@ -296,9 +296,7 @@ def listing_counts_by_normalized_settlement(spark, location):
 def dashboard_extract(spark, location, output: str | None = None):
     """Writes the dashboard listing table partitioned by publication month; returns it read back."""
     out = _output(spark, "dashboard_extract", location, output)
-    table = market.dashboard_table(_tables(spark, location))
-    # Few files per month, and large months in several tasks.
-    table = table.repartitionByRange("publish_month", "id")
+    table = market.dashboard_table_by_month(_tables(spark, location))
     return sinks.publish_table(table, out, partition_by=["publish_month"])
 
 

@@ -57,12 +57,12 @@ def market_slice(
         flats = flats.where(F.col("room_class").isin(_names(room_classes)))
     if cities is not None:
         flats = flats.where(F.col("city").isin(_names(cities)))
-    rows = (
-        join_flats(distinct_listings(ads), flats)
-        .withColumn("price_per_sqm", E.price_per_sqm())
-        .withColumn("is_active", F.col("days_exposition").isNull())
-    )
-    return rows.select(*SLICE_COLUMNS)
+    return _with_derived(join_flats(distinct_listings(ads), flats)).select(*SLICE_COLUMNS)
+
+
+def _with_derived(rows: DataFrame) -> DataFrame:
+    rows = rows.withColumn("price_per_sqm", E.price_per_sqm())
+    return rows.withColumn("is_active", F.col("days_exposition").isNull())
 
 
 def market_summary(slice_rows: DataFrame, keys: list[str]) -> DataFrame:
@@ -117,6 +117,20 @@ def dashboard_table(tables: ListingTables) -> DataFrame:
     return market_slice(tables).withColumn("publish_month", E.month_start("first_day_exposition"))
 
 
+def dashboard_table_by_month(tables: ListingTables, months: list | None = None) -> DataFrame:
+    """The dashboard listing table, or only some publication months of it, arranged for saving by month.
+
+    That leaves few files per month, and large months in several tasks.  Names and derived
+    columns are added last, so that the rows are narrow while they are shuffled.
+    """
+    flats = tables.flats.select("id", "city_id", "type_id", "total_area", "rooms")
+    rows = join_flats(tables.listings, flats).withColumn("publish_month", E.month_start("first_day_exposition"))
+    if months is not None:
+        rows = rows.where(F.col("publish_month").isin(months))
+    rows = with_lookups(rows.repartitionByRange("publish_month", "id"), tables)
+    return _with_derived(rows.withColumn("room_class", E.room_class())).select(*SLICE_COLUMNS, "publish_month")
+
+
 def top_settlements_by_listings(tables: ListingTables, k: int = 20) -> DataFrame:
     """The ``k`` settlement names with most listings, with active share and mean unit price."""
     flats = tables.flats.select("id", "city_id", "total_area").join(tables.city, "city_id")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from listing_analytics.functions import expressions as E
 from listing_analytics.operators.checkpoints import materialize
-from listing_analytics.plans.market import dashboard_table
+from listing_analytics.plans.market import dashboard_table, dashboard_table_by_month
 from listing_analytics.sources import sinks
 from listing_analytics.sources.tables import ADVERTISEMENT_SCHEMA, ListingTables, distinct_listings, load_tables, read_table
 
@@ -80,8 +80,7 @@ def update_dashboard_months(spark: SparkSession, location: str, tables: ListingT
     months = months.agg(F.count_if(new).alias("new_count"), F.count_if(changed).alias("changed_count"))
     months = materialize(months.withColumn("rewritten", (F.col("new_count") > 0) | (F.col("changed_count") > 0)))
     rewritten = [row.publish_month for row in months.where("rewritten").select("publish_month").collect()]
-    rows = current.where(F.col("publish_month").isin(rewritten)).repartitionByRange("publish_month", "id")
-    sinks.replace_partitions(rows, path, "publish_month", rewritten)
+    sinks.replace_partitions(dashboard_table_by_month(tables, rewritten), path, "publish_month", rewritten)
     updated = sinks.read_snapshot(spark, path, current.schema)
     counts = updated.groupBy("publish_month").agg(F.count("*").alias("listing_count"))
     return counts.join(months, "publish_month").select("publish_month", "listing_count", "new_count", "changed_count", "rewritten")
@@ -91,6 +90,5 @@ def refresh_dashboard_months(spark: SparkSession, source: str, output: str, as_o
     """Saves the dashboard table as of a day at ``output``, then updates the months that the whole extract changes."""
     tables = load_tables(spark, source)
     stored = dataclasses.replace(tables, advertisement=listings_as_of(tables.advertisement, as_of))
-    before = dashboard_table(stored).repartitionByRange("publish_month", "id")
-    sinks.publish_table(before, output, partition_by=["publish_month"])
+    sinks.publish_table(dashboard_table_by_month(stored), output, partition_by=["publish_month"])
     return update_dashboard_months(spark, output, tables)

@@ -33,7 +33,7 @@ def refresh_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replaces the seven tables under ``output``; returns each one's name and number of rows as read back."""
     check_source(spark, source)
     tables = load_tables(spark, source)
-    dashboard = market.dashboard_table(tables).repartitionByRange("publish_month", "id")
+    dashboard = market.dashboard_table_by_month(tables)
     results = {
         "listings": tables.listings,
         "flats": tables.flats,

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
 from listing_analytics import jobs
 from listing_analytics.operators import percentiles
 from listing_analytics.operators.checkpoints import materialize
-from listing_analytics.plans import activity, profiling, quality, sales
+from listing_analytics.plans import activity, market, profiling, quality, sales
 from listing_analytics.sources.tables import SALE_REGISTRY_SCHEMA
 from tests.conftest import location
 from tests.helpers import build_tables, day, flat, listing
@@ -66,6 +67,13 @@ def test_listings_meet_their_flats_in_every_shuffle_partition(spark, report):
     assert "REPARTITION_BY_NUM" in text
 
 
+def test_saved_dashboard_rows_are_narrow_while_they_are_shuffled(spark):
+    text = plan_text(market.dashboard_table_by_month(build_tables(spark, [listing(1)], [flat(1)])))
+    shuffled = re.search(r"Input \[\d+\]: \[(.*)\]\nArguments: rangepartitioning", text)[1]
+    columns = {column.split("#")[0] for column in shuffled.split(", ")}
+    assert columns >= {"id", "publish_month"} and not columns & {"city", "type", "room_class", "price_per_sqm"}
+
+
 def test_sales_are_matched_once_for_counts_and_median(spark, monkeypatch):
     plans = []
     for module in (percentiles, sales):
